@@ -6,13 +6,13 @@ from pyspark.sql import functions as F
 from cohortlens.domain import ENROLMENT
 from cohortlens.functions.encoding import is_running
 from cohortlens.functions.numeric import add_up
-from cohortlens.jobs.outputs import RISK_FEATURES, RISK_MODEL, RUNNING_RISKS, Outputs
+from cohortlens.jobs.outputs import RISK_FEATURES, RISK_MODEL, RUNNING_RISKS, Outputs, Results
 from cohortlens.operators import alerts, early_features, explain, metrics, risk_models, splits
 from cohortlens.operators.boosting import BoostingSettings
 from cohortlens.operators.joins import stack
 from cohortlens.runtime.arrow import small_table
 from cohortlens.runtime.concurrency import run_together
-from cohortlens.runtime.scratch import materialize
+from cohortlens.runtime.scratch import materialize, scratch_scope
 from cohortlens.sources.tables import Tables
 
 INPUTS = (
@@ -45,49 +45,9 @@ def run(
 ) -> DataFrame:
     """Run the training job, and return each model's test results at both thresholds."""
     tables, outputs = Tables(spark, input_dir, input_format), Outputs(spark, output_dir)
-    features = materialize(build_features(tables))
-    train, test = splits.temporal_split(features)
-
-    calibrated, boosted, forest = run_together(
-        spark,
-        [
-            lambda: risk_models.fit_calibrated(train, settings=settings),
-            lambda: risk_models.fit_boosted(train, settings=settings),
-            lambda: risk_models.fit_forest(train),
-        ],
-    )
-    calibrated.save(spark, outputs.path(RISK_MODEL), mode="overwrite")
-
-    predicted = materialize(test.withColumn("risk", calibrated.risk()))
-    by_model = {"boosted_calibrated": predicted, "forest": forest.with_risk(test)}
-    scored = materialize(
-        stack(
-            rows.select(F.lit(name).alias("model"), "target", "risk")
-            for name, rows in by_model.items()
-        )
-    )
-    sweep = metrics.threshold_sweep(scored)
-    summary = _summarize(list(by_model), train.count(), scored, sweep)
-
-    outputs.write(
-        {
-            RISK_FEATURES: lambda: features,
-            SUMMARY: lambda: summary,
-            "reports/contribution_summary": lambda: explain.contribution_summary(
-                explain.contributions(test, boosted)
-            ),
-            "reports/advisor_alerts": lambda: alerts.alert_feed(predicted, boosted),
-            "reports/feature_importance": lambda: explain.feature_importance(spark, boosted),
-            "reports/split_summary": lambda: splits.split_summary(
-                *splits.temporal_split(tables.enrolments)
-            ),
-            "reports/class_report": lambda: metrics.class_report(scored),
-            "reports/roc_curve": lambda: metrics.roc_curve(sweep),
-            "reports/precision_recall_curve": lambda: metrics.precision_recall_curve(sweep),
-            "reports/calibration_bins": lambda: metrics.calibration_bins(scored),
-        }
-    )
-    return outputs.read(SUMMARY, dict(summary.dtypes))
+    with scratch_scope(spark):
+        outputs.write(_results(tables, outputs.path(RISK_MODEL), settings))
+    return outputs.read(SUMMARY)
 
 
 def train_model(
@@ -115,12 +75,58 @@ def score_running(
     """Score the enrolments without an outcome by a saved model, and return the written table."""
     tables, outputs = Tables(spark, input_dir, input_format), Outputs(spark, output_dir)
     model = risk_models.CalibratedModel.load(spark, model_dir)
-    features = build_features(tables, tables.enrolments.where(is_running()))
-    risks = features.withColumn("risk", model.risk()).select(
-        *ENROLMENT, "active_days_w6", "risk", alerts.risk_tier()
+    with scratch_scope(spark):
+        features = build_features(tables, tables.enrolments.where(is_running()))
+        risks = features.withColumn("risk", model.risk()).select(
+            *ENROLMENT, "active_days_w6", "risk", alerts.risk_tier()
+        )
+        outputs.write({RUNNING_RISKS: lambda: risks})
+    return outputs.read(RUNNING_RISKS)
+
+
+def _results(tables: Tables, model_dir: str, settings: BoostingSettings) -> Results:
+    """Fit the three models side by side, save the calibrated one, and prepare the tables."""
+    spark = tables.spark
+    features = materialize(build_features(tables))
+    train, test = splits.temporal_split(features)
+
+    calibrated, boosted, forest = run_together(
+        spark,
+        [
+            lambda: risk_models.fit_calibrated(train, settings=settings),
+            lambda: risk_models.fit_boosted(train, settings=settings),
+            lambda: risk_models.fit_forest(train),
+        ],
     )
-    outputs.write({RUNNING_RISKS: lambda: risks})
-    return outputs.read(RUNNING_RISKS, dict(risks.dtypes))
+    calibrated.save(spark, model_dir, mode="overwrite")
+
+    predicted = materialize(test.withColumn("risk", calibrated.risk()))
+    by_model = {"boosted_calibrated": predicted, "forest": forest.with_risk(test)}
+    scored = materialize(
+        stack(
+            rows.select(F.lit(name).alias("model"), "target", "risk")
+            for name, rows in by_model.items()
+        )
+    )
+    sweep = metrics.threshold_sweep(scored)
+    summary = _summarize(list(by_model), train.count(), scored, sweep)
+
+    return {
+        RISK_FEATURES: lambda: features,
+        SUMMARY: lambda: summary,
+        "reports/contribution_summary": lambda: explain.contribution_summary(
+            explain.contributions(test, boosted)
+        ),
+        "reports/advisor_alerts": lambda: alerts.alert_feed(predicted, boosted),
+        "reports/feature_importance": lambda: explain.feature_importance(spark, boosted),
+        "reports/split_summary": lambda: splits.split_summary(
+            *splits.temporal_split(tables.enrolments)
+        ),
+        "reports/class_report": lambda: metrics.class_report(scored),
+        "reports/roc_curve": lambda: metrics.roc_curve(sweep),
+        "reports/precision_recall_curve": lambda: metrics.precision_recall_curve(sweep),
+        "reports/calibration_bins": lambda: metrics.calibration_bins(scored),
+    }
 
 
 def _summarize(
@@ -129,7 +135,8 @@ def _summarize(
     """One row per model and threshold, even without test rows."""
     cells = ["tp", "fp", "fn", "tn"]
     rows = [(model, threshold, train_rows) for model in models for threshold in metrics.THRESHOLDS]
-    frame = small_table(scored.sparkSession, rows, "model string, threshold double, train_rows long")
+    schema = "model string, threshold double, train_rows bigint"
+    frame = small_table(scored.sparkSession, rows, schema)
     return (
         frame.join(metrics.confusion_counts(scored), ["model", "threshold"], "left")
         .join(metrics.roc_auc(sweep), "model", "left")

@@ -33,20 +33,21 @@ def with_activity_types(clicks: DataFrame, sites: DataFrame) -> TypedClicks:
     so are streams, whose saved state must stay valid when new types appear.
     """
     typed_sites = sites.where(F.col("activity_type").isNotNull())
-    site_types = typed_sites.groupBy("id_site").agg(F.max("activity_type").alias("activity"))
+
+    def joined(activity: Column) -> DataFrame:
+        site_types = typed_sites.groupBy("id_site").agg(F.max(activity).alias("activity"))
+        return lookup(clicks, site_types, ["id_site"])
+
     names = None if clicks.isStreaming else _few_type_names(typed_sites)
     if names is None:
         seen = F.collect_set("activity")
-        return TypedClicks(lookup(clicks, site_types, ["id_site"]), F.size(seen).cast("long"), seen)
+        return TypedClicks(joined(F.col("activity_type")), F.size(seen).cast("bigint"), seen)
 
-    listed = F.lit(names).cast("array<string>")
-    position = (F.array_position(listed, F.col("activity")) - 1).cast("int")
+    ascending = F.lit(names).cast("array<string>")
+    position = (F.array_position(ascending, F.col("activity_type")) - 1).cast("int")
     seen = bit_set(F.col("activity"))
-    return TypedClicks(
-        lookup(clicks, site_types.withColumn("activity", position), ["id_site"]),
-        set_size(seen),
-        F.filter(listed, lambda _, index: F.getbit(seen, index) == 1),
-    )
+    seen_names = F.filter(ascending, lambda _, index: F.getbit(seen, index) == 1)
+    return TypedClicks(joined(position), set_size(seen), seen_names)
 
 
 def course_submissions(submissions: DataFrame, assessments: DataFrame) -> DataFrame:

@@ -19,16 +19,16 @@ from dataclasses import dataclass
 import numpy as np
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortlens.domain import ENROLMENT, SEED
 from cohortlens.functions.numeric import sigmoid
 from cohortlens.operators.trees import ROOT, Node, TreeEnsemble, feature_array
-from cohortlens.runtime.scratch import scratch_folder
+from cohortlens.runtime.scratch import scratch_scope
 
-_MIN_ROWS_PER_TASK = 2_000
-_MAX_ROWS_PER_TASK = 500_000
+_MIN_TREE_ROWS_PER_TASK = 25_000
+_MAX_TREE_ROWS_PER_TASK = 10_000_000
 _MIN_CURVATURE = 1e-12
 
 # A split or a leaf in Spark ML's description of a forest, which lists nodes depth first.
@@ -50,15 +50,17 @@ class BoostingSettings:
     seed: int = SEED
 
 
-def training_vectors(training: DataFrame, features: Sequence[str], count: int) -> DataFrame:
-    """The ``count`` training rows as vectors, laid out so that a seed draws the same samples."""
+def training_vectors(training: DataFrame, features: Sequence[str], tree_rows: int) -> DataFrame:
+    """The training rows as vectors, laid out so that a seed always draws the same samples.
+
+    ``tree_rows``, the rows times the trees grown at once, measures the work of one pass.
+    """
     cores = training.sparkSession.sparkContext.defaultParallelism
-    tasks = max(min(count // _MIN_ROWS_PER_TASK + 1, cores), math.ceil(count / _MAX_ROWS_PER_TASK))
-    return (
-        training.repartition(tasks, *ENROLMENT)
-        .sortWithinPartitions(*ENROLMENT)
-        .select(array_to_vector(feature_array(features)).alias("features"), "target", "class_weight")
-    )
+    worthwhile = min(math.ceil(tree_rows / _MIN_TREE_ROWS_PER_TASK), cores)
+    tasks = max(worthwhile, math.ceil(tree_rows / _MAX_TREE_ROWS_PER_TASK))
+    ordered = training.repartition(tasks, *ENROLMENT).sortWithinPartitions(*ENROLMENT)
+    vector = array_to_vector(feature_array(features)).alias("features")
+    return ordered.select(vector, "target", "class_weight")
 
 
 def fit_boosted_trees(
@@ -72,21 +74,22 @@ def fit_boosted_trees(
     count = training.count()
     if count == 0:
         return TreeEnsemble(tuple(features), ())
-    folder = scratch_folder(training.sparkSession, "boosting")
-    rows = training_vectors(training, features, count).withColumn("margin", F.lit(0.0))
+    rows = training_vectors(training, features, count * settings.trees_per_stage)
+    rows = rows.withColumn("margin", F.lit(0.0))
     nodes: list[Node] = []
-    for stage, first_tree in enumerate(range(0, settings.trees, settings.trees_per_stage)):
-        rows, total_hessian = _store_with_gradients(rows, f"{folder}/{stage % 2}")
-        forest = _grow_trees(rows, total_hessian, first_tree, settings)
-        routed = forest.transform(rows).withColumn("leaves", vector_to_array("leaves"))
-        trees = _weigh_trees(routed, _read_trees(forest, first_tree), settings)
-        nodes += [node for tree in trees for node in tree]
-        rows = routed.withColumn("margin", F.col("margin") + _leaf_value_sum(trees))
-    return TreeEnsemble(tuple(features), tuple(nodes))
-
-
-def _store_with_gradients(rows: DataFrame, path: str) -> tuple[DataFrame, float]:
-    """Write the rows with their ``hessian`` and Newton ``step``; also gives the hessian sum."""
+    with scratch_scope(training.sparkSession) as folder:
+        for stage, first_tree in enumerate(range(0, settings.trees, settings.trees_per_stage)):
+            rows = _store_with_gradients(rows, f"{folder}/{stage % 2}")
+            forest = _grow_trees(rows, first_tree, settings)
+            routed = forest.transform(rows).withColumn("leaves", vector_to_array("leaves"))
+            trees = _weigh_trees(routed, _read_trees(forest, first_tree), settings)
+            nodes += [node for tree in trees for node in tree]
+            rows = routed.withColumn("margin", F.col("margin") + _leaf_value_sum(trees))
+    return TreeEnsemble(tuple(features), tuple(sorted(nodes)))
+
+
+def _store_with_gradients(rows: DataFrame, path: str) -> DataFrame:
+    """Write the rows with their ``hessian`` and Newton ``step``, and read them back."""
     risk = sigmoid(F.col("margin"))
     curvature = F.greatest(risk * (1 - risk), F.lit(_MIN_CURVATURE))
     stored = rows.select(
@@ -97,15 +100,14 @@ def _store_with_gradients(rows: DataFrame, path: str) -> tuple[DataFrame, float]
         (curvature * F.col("class_weight")).alias("hessian"),
         ((F.col("target") - risk) / curvature).alias("step"),
     )
-    totals = Observation()
-    stored.observe(totals, F.sum("hessian").alias("hessian")).write.mode("overwrite").parquet(path)
-    return rows.sparkSession.read.schema(stored.schema).parquet(path), totals.get["hessian"]
+    stored.write.mode("overwrite").parquet(path)
+    return rows.sparkSession.read.schema(stored.schema).parquet(path)
 
 
 def _grow_trees(
-    rows: DataFrame, total_hessian: float, first_tree: int, settings: BoostingSettings
+    rows: DataFrame, first_tree: int, settings: BoostingSettings
 ) -> RandomForestRegressionModel:
-    least_share = settings.min_child_weight / total_hessian
+    least_share = settings.min_child_weight / rows.agg(F.sum("hessian")).first()[0]
     can_split = least_share < 0.5
     learner = RandomForestRegressor(
         labelCol="step",

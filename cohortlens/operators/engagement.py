@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from cohortlens.domain import ENROLMENT
 from cohortlens.functions.encoding import flag, is_success
 from cohortlens.functions.numeric import add_up, clip, to_decimals
-from cohortlens.operators.running_totals import approximate_quantiles
+from cohortlens.operators.quantiles import approximate_quantiles
 from cohortlens.operators.scaling import cohort_zscore, quantile_scale, standardize
 from cohortlens.operators.weekly import WEEKLY_FEATURES
 from cohortlens.runtime.arrow import small_table

@@ -7,8 +7,8 @@ The search compares only students who lie near each other, and still finds the t
 3. The worst match found there bounds how far off a better one can be, so a direction visits
    only the other cells within that distance.
 
-Where different directions are equally similar to nine decimals, any of them may take the last
-place of a list.
+Cosines that agree to nine decimals go by the smaller id, with one exception: a list that is
+already full of matches with a cosine of 1 is not searched further.
 """
 
 from collections.abc import Iterator, Sequence
@@ -39,6 +39,7 @@ _SAMPLE_PER_CELL = 32
 
 # Stands in for a missing match: worse than any cosine.
 _NO_MATCH = -2.0
+_TIE_UNITS = 10**TIE_DECIMALS
 _MATCHES = "id bigint, direction array<double>, ids array<bigint>, cosines array<double>"
 
 
@@ -64,7 +65,7 @@ def neighbour_recommendations(
 ) -> DataFrame:
     """Modules not yet taken, scored by the similarity-weighted share of neighbours who passed."""
     passes = histories.select(F.col("id_student").alias("neighbour_id"), "passed")
-    alike = similar.where(F.col("similarity") > 10.0**-TIE_DECIMALS)
+    alike = similar.where(F.col("similarity") > 1 / _TIE_UNITS)
     student = Window.partitionBy("id_student")
     votes = (
         lookup(alike, passes, ["neighbour_id"])
@@ -140,39 +141,45 @@ def _fit_cells(points: DataFrame, width: int) -> Cells:
     return Cells.fit(to_matrix(sample["direction"], width), count)
 
 
+def _in_tie_units(cosines: np.ndarray) -> np.ndarray:
+    return np.rint(cosines * _TIE_UNITS).astype(np.int64)
+
+
 def _squared_radius(floors: np.ndarray) -> np.ndarray:
-    """How far off, squared, a unit vector can be if its cosine is to beat the floor."""
-    return 2 - 2 * (floors + 10.0**-TIE_DECIMALS / 2)
+    """How far off, squared, a unit vector can be if its cosine is to reach the floor."""
+    units = _in_tie_units(floors)
+    return np.where(units < _TIE_UNITS, 2 - 2 * (units - 1) / _TIE_UNITS, 0.0)
 
 
 def _search_cell(queries: pa.Table, residents: pa.Table, width: int, count: int) -> pa.Table:
-    """The best matches among one cell's residents, for the queries that beat their ``floor``.
+    """The best matches among one cell's residents, for the queries that reach their ``floor``.
 
     The cell is divided into blocks and searched just as the whole space is: own block first.
     """
     wanted, floors = to_matrix(queries["direction"], width), queries["floor"].to_numpy()
     residents = residents.sort_by("id")
-    points, point_ids = to_matrix(residents["direction"], width), residents["id"].to_numpy()
+    points = to_matrix(residents["direction"], width)
     blocks = Cells.fit(points, len(points) / BLOCK_POINTS)
     members = _group_rows(np.arange(len(points)), blocks.locate(points))
-    ids = np.zeros((len(wanted), count), dtype=np.int64)
+    matched = np.full((len(wanted), count), len(points))
     cosines = np.full((len(wanted), count), _NO_MATCH)
 
     def compare(query_rows: np.ndarray, visited: np.ndarray) -> None:
         for block, rows in _group_rows(query_rows, visited).items():
             inside = members.get(block, np.arange(0))
             pool = np.hstack([cosines[rows], np.einsum("qd,pd->qp", wanted[rows], points[inside])])
-            pool_ids = np.hstack([ids[rows], np.tile(point_ids[inside], (len(rows), 1))])
-            cost = np.arange(pool.shape[1]) - np.rint(pool * 10.0**TIE_DECIMALS) * pool.shape[1]
-            best = np.argpartition(cost, range(count), axis=1)[:, :count]
+            candidates = np.hstack([matched[rows], np.tile(inside, (len(rows), 1))])
+            cost = candidates - _in_tie_units(pool) * len(points)
+            best = np.argpartition(cost, count - 1, axis=1)[:, :count]
             cosines[rows] = np.take_along_axis(pool, best, axis=1)
-            ids[rows] = np.take_along_axis(pool_ids, best, axis=1)
+            matched[rows] = np.take_along_axis(candidates, best, axis=1)
 
     compare(np.arange(len(wanted)), blocks.locate(wanted))
     compare(*blocks.nearby(wanted, _squared_radius(np.maximum(floors, cosines.min(axis=1)))))
+    ids = np.append(residents["id"].to_numpy(), 0)[matched]
     found = [queries["id"], queries["direction"], from_matrix(ids), from_matrix(cosines)]
     matches = pa.table(found, names=["id", "direction", "ids", "cosines"])
-    return matches.filter(pa.array(cosines.max(axis=1) > floors))
+    return matches.filter(pa.array(_in_tie_units(cosines.max(axis=1)) >= _in_tie_units(floors)))
 
 
 def _group_rows(rows: np.ndarray, groups: np.ndarray) -> dict[int, np.ndarray]:

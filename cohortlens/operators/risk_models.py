@@ -50,9 +50,9 @@ class CalibratedModel:
         for fold, (trees, curve) in enumerate(self.folds):
             nodes += [(fold, *node) for node in trees.nodes]
             folds.append((fold, curve.slope, curve.intercept, len(trees.nodes), trees.features))
-        node_table = small_table(spark, nodes, f"fold int, {NODE_SCHEMA}")
-        node_table.write.mode(mode).parquet(f"{path}/nodes")
-        small_table(spark, folds, _FOLD_SCHEMA).write.mode(mode).parquet(f"{path}/folds")
+        tables = {"nodes": (nodes, f"fold int, {NODE_SCHEMA}"), "folds": (folds, _FOLD_SCHEMA)}
+        for name, (rows, schema) in tables.items():
+            small_table(spark, rows, schema).coalesce(1).write.mode(mode).parquet(f"{path}/{name}")
 
     @classmethod
     def load(
@@ -64,7 +64,7 @@ class CalibratedModel:
             nodes.setdefault(record.pop("fold"), []).append(Node(**record))
         folds = []
         for saved in sorted(spark.read.parquet(f"{path}/folds").collect()):
-            trees = TreeEnsemble(tuple(saved.features), tuple(nodes.get(saved.fold, ())))
+            trees = TreeEnsemble(tuple(saved.features), tuple(sorted(nodes.get(saved.fold, ()))))
             if trees.features != tuple(features):
                 raise ValueError(f"{path} was trained on other features: {saved.features}")
             if len(trees.nodes) != saved.node_count:
@@ -134,8 +134,10 @@ def fit_forest(
         seed=seed,
     )
     two_classes = {"ml_attr": {"type": "nominal", "num_vals": 2}}
-    vectors = training_vectors(_training_rows(train, features), features, count)
-    return ForestModel(tuple(features), learner.fit(vectors.withMetadata("target", two_classes)))
+    vectors = training_vectors(_training_rows(train, features), features, count * trees)
+    forest = learner.fit(vectors.withMetadata("target", two_classes))
+    # A copy leaves behind the training summary, whose session cannot always be sent to executors.
+    return ForestModel(tuple(features), forest.copy())
 
 
 def scorecard_risks(enrolments: DataFrame, totals: DataFrame) -> DataFrame:

@@ -1,6 +1,6 @@
-"""Cumulative sums and exact quantiles over groups too large for one task."""
+"""Cumulative sums over groups too large for one task."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -40,60 +40,3 @@ def running_totals(
     }
     summed = attach_summary(ranged, offsets, [*by, "_range"]).withColumns(so_far)
     return summed.drop("_range", *[f"_{name}_before" for name in amounts])
-
-
-def exact_quantiles(
-    rows: DataFrame, columns: Sequence[str], by: Sequence[str], levels: Mapping[str, float]
-) -> DataFrame:
-    """One row per group, with ``<column>_<level name>`` for each column and quantile level.
-
-    The q-quantile of n values lies at the zero-based position ``q * (n - 1)`` and is interpolated
-    linearly. Nulls are skipped. Equal values are counted before the shuffle, and no task holds
-    all values of a group, as it would for Spark's ``percentile``.
-    """
-    values = F.array(*[F.col(name).cast("double") for name in columns])
-    counts = (
-        rows.select(*by, F.posexplode(values).alias("column_no", "value"))
-        .where(F.col("value").isNotNull())
-        .groupBy(*by, "column_no", "value")
-        .agg(F.count("*").alias("copies"))
-    )
-    ranked = running_totals(counts, [*by, "column_no"], F.col("value"), ["copies"])
-
-    def value_at(position: Column) -> Column:
-        return F.min(F.when(F.col("copies_so_far") > position, F.col("value")))
-
-    def quantile(level: float) -> Column:
-        position = (F.col("copies_total") - 1) * level
-        below, above = value_at(F.floor(position)), value_at(F.ceil(position))
-        return below + (above - below) * F.max(position - F.floor(position))
-
-    per_column = ranked.groupBy(*by, "column_no").agg(
-        *[quantile(level).alias(f"_{label}") for label, level in levels.items()]
-    )
-    return per_column.groupBy(*by).agg(
-        *[
-            F.max(F.when(F.col("column_no") == index, F.col(f"_{label}"))).alias(f"{name}_{label}")
-            for index, name in enumerate(columns)
-            for label in levels
-        ]
-    )
-
-
-def approximate_quantiles(
-    rows: DataFrame,
-    columns: Sequence[str],
-    by: Sequence[str],
-    levels: Mapping[str, float],
-    rank_error: float = 1e-4,
-) -> DataFrame:
-    """Like :func:`exact_quantiles`, from mergeable sketches, and with ``<column>_count``.
-
-    Each estimate is a value whose rank is within ``rank_error * n`` of the wanted one.
-    """
-    measures = []
-    for name in columns:
-        sketch = F.percentile_approx(name, list(levels.values()), int(1 / rank_error))
-        measures.append(F.count(name).alias(f"{name}_count"))
-        measures += [sketch[index].alias(f"{name}_{label}") for index, label in enumerate(levels)]
-    return rows.groupBy(*by).agg(*measures)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from cohortlens.functions.numeric import clip
 from cohortlens.operators.joins import attach_summary
-from cohortlens.operators.running_totals import approximate_quantiles, exact_quantiles
+from cohortlens.operators.quantiles import approximate_quantiles, exact_quantiles
 
 # Values that differ by less than this share of their size differ by floating-point noise only.
 _NOISE = 1e-13
@@ -73,7 +73,8 @@ def _zscore(
 
         spread = F.col(f"{name}_spread")
         distance = F.col(name) - F.col(f"{name}_mean")
-        zscore = F.when(spread == 0, 0.0).otherwise(F.try_divide(distance, spread))
+        is_constant = (spread == 0) & F.isnotnull(name)
+        zscore = F.when(is_constant, 0.0).otherwise(F.try_divide(distance, spread))
         zscores.append(zscore.alias(result))
     summary = rows.groupBy(*by).agg(*statistics)
     return attach_summary(rows, summary, by).select(*rows.columns, *zscores)

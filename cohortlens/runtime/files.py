@@ -1,45 +1,41 @@
 """The few file operations that the jobs need, on any file system that Spark can reach."""
 
-import uuid
-
 from pyspark.sql import SparkSession
 
 
-def _locate(spark: SparkSession, path: str):
+def locate(spark: SparkSession, path: str) -> tuple:
+    """The Hadoop file system that holds ``path``, and the path as that system takes it."""
     location = spark._jvm.org.apache.hadoop.fs.Path(str(path))
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at ``path``."""
-    system, location = _locate(spark, path)
+    system, location = locate(spark, path)
     return system.exists(location)
 
 
 def same_location(spark: SparkSession, path: str, other: str) -> bool:
     """Whether two paths are the same once they are spelled out in full."""
-    (system, location), (other_system, other_location) = _locate(spark, path), _locate(spark, other)
+    (system, location), (other_system, other_location) = locate(spark, path), locate(spark, other)
     return system.makeQualified(location).equals(other_system.makeQualified(other_location))
 
 
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """Sorted names of a folder's entries; none if the folder does not exist."""
-    system, location = _locate(spark, folder)
+    system, location = locate(spark, folder)
     if not system.exists(location):
         return []
     return sorted(status.getPath().getName() for status in system.listStatus(location))
 
 
+def make_folder(spark: SparkSession, folder: str) -> None:
+    """Create a folder, along with its parents, unless it exists."""
+    system, location = locate(spark, folder)
+    system.mkdirs(location)
+
+
 def touch(spark: SparkSession, path: str) -> None:
     """Create an empty marker file, along with its parent folders, unless it exists."""
-    system, location = _locate(spark, path)
+    system, location = locate(spark, path)
     system.createNewFile(location)
-
-
-def make_temporary_folder(spark: SparkSession, parent: str, prefix: str) -> str:
-    """Create a uniquely named folder in ``parent`` that lasts until the application exits."""
-    path = f"{parent.rstrip('/')}/{prefix}-{uuid.uuid4().hex}"
-    system, location = _locate(spark, path)
-    system.mkdirs(location)
-    system.deleteOnExit(location)
-    return path

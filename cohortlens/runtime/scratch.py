@@ -1,36 +1,72 @@
 """Intermediate results on shared storage, where they outlive any executor."""
 
 import tempfile
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cohortlens.runtime import files
+from cohortlens.runtime.files import locate
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_current_scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
 
-def ensure_checkpoint_folder(spark: SparkSession) -> str:
-    """The shared folder named by ``spark.checkpoint.dir``, made ready for checkpoints.
+
+def shared_folder(spark: SparkSession) -> str:
+    """The folder named by ``spark.checkpoint.dir``.
 
     Only a local session may leave the setting out; it then gets a temporary folder.
     """
     context = spark.sparkContext
     folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
-    if folder is None:
-        if not context.master.startswith("local"):
-            raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
-        folder = tempfile.mkdtemp(prefix="cohortlens-")
-    if context.getCheckpointDir() is None:
-        context.setCheckpointDir(folder)
-    return folder
+    if folder:
+        return folder.rstrip("/")
+    if not context.master.startswith("local"):
+        raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
+    context.setCheckpointDir(tempfile.mkdtemp(prefix="cohortlens-"))
+    return context.getCheckpointDir()
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """A new, empty folder on shared storage that lasts as long as the application."""
-    return files.make_temporary_folder(spark, ensure_checkpoint_folder(spark), purpose)
+    """A new, empty folder on shared storage.
+
+    It lasts until the enclosing :func:`scratch_scope` ends, or else as long as the application.
+    """
+    scope = _current_scope.get()
+    folder = f"{scope or shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
+    system, location = locate(spark, folder)
+    system.mkdirs(location)
+    if scope is None:
+        system.deleteOnExit(location)
+    return folder
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[str]:
+    """A new folder that takes all scratch data of the block and is removed when the block ends.
+
+    DataFrames materialized within the block must not be used after it.
+    """
+    folder = scratch_folder(spark, "scope")
+    token = _current_scope.set(folder)
+    try:
+        yield folder
+    finally:
+        _current_scope.reset(token)
+        system, location = locate(spark, folder)
+        system.delete(location, True)
+        system.cancelDeleteOnExit(location)
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once and keep them on shared storage, for plans that read them again."""
-    ensure_checkpoint_folder(rows.sparkSession)
-    return rows.checkpoint()
+    """Compute ``rows`` once and keep them on shared storage, for plans that read them again.
+
+    As Parquet they take about a third of the space of a checkpoint, later reads prune columns
+    and skip rows, and Spark knows their true size when it plans a join.
+    """
+    path = f"{scratch_folder(rows.sparkSession, 'table')}/rows"
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)

@@ -13,7 +13,8 @@ DEFAULT_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Click files hold about four bytes a row, so even small ones are worth splitting.
     "spark.sql.files.openCostInBytes": "512k",
-    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # The jobs run many small plans side by side, which would evict each other's compiled code.
+    "spark.sql.codegen.cache.maxEntries": "1000",
     # Recording a Python call site for every column expression slows down wide plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -58,7 +58,7 @@ def parse_export_lines(lines: DataFrame, schema: Schema, required: Collection[st
 
 def _layouts(lines: DataFrame, schema: Schema) -> DataFrame:
     """For each file with a sound header: its number of fields and the index of each column."""
-    without_mark = F.regexp_replace("line_text", r"\A﻿", "")
+    without_mark = F.regexp_replace("line_text", r"\A\x{FEFF}", "")
     headers = lines.where(F.col("line_no") == 1).withColumn("names", _split_fields(without_mark))
     indexes = [
         (F.nullifzero(F.array_position("names", EXTRACT_HEADERS.get(name, name))) - 1)

@@ -7,6 +7,8 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from cohortlens.runtime import files
+from cohortlens.runtime.scratch import scratch_scope
 from cohortlens.sources.batch_tables import UpsertTable
 from cohortlens.sources.schemas import SCHEMAS, ddl
 from cohortlens.sources.tables import Tables
@@ -52,12 +54,19 @@ class LiveJob(ABC):
 
     def stream(self, table: str) -> DataFrame:
         """The records of a table as they arrive, under its declared schema."""
-        return self.spark.readStream.schema(ddl(SCHEMAS[table])).parquet(f"{self.inbox}/{table}")
+        folder = f"{self.inbox}/{table}"
+        files.make_folder(self.spark, folder)
+        return self.spark.readStream.schema(ddl(SCHEMAS[table])).parquet(folder)
 
     def writers(self) -> dict[str, DataStreamWriter]:
         """The job's streaming queries, by the name of their checkpoint."""
+
+        def process_and_tidy(changed: DataFrame, batch: int) -> None:
+            with scratch_scope(self.spark):
+                self.process(changed, batch)
+
         writer = self.changes().writeStream.outputMode(self.output_mode)
-        return {"changes": writer.foreachBatch(self.process)}
+        return {"changes": writer.foreachBatch(process_and_tidy)}
 
     def start(self, interval: str | None = None) -> list[StreamingQuery]:
         """Process new files every ``interval``; without one, process what is there and stop."""
