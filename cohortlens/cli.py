@@ -94,12 +94,7 @@ def _stream(tables: Tables, options: argparse.Namespace) -> None:
         if not options.model:
             raise SystemExit(f"{options.name} needs --model")
         folders.append(options.model)
-    job = job_type(tables, *folders)
-    if options.every:
-        job.start(options.every)
-        tables.spark.streams.awaitAnyTermination()
-    else:
-        job.catch_up()
+    job_type(tables, *folders).start(options.every, options.max_files).awaitTermination()
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -133,4 +128,5 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("--inbox", required=True, help="folder with a subfolder per streamed table")
     stream.add_argument("--model", help="saved risk model")
     stream.add_argument("--every", help="keep running, with a batch every '10 minutes' or the like")
+    stream.add_argument("--max-files", type=int, help="most files per table in one batch")
     return parser

@@ -1,6 +1,6 @@
 """Move source data in and out: load raw CSV deliveries, and export the tables."""
 
-from collections.abc import Iterator
+from collections.abc import Collection
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,15 +10,12 @@ from cohortlens.domain import ENROLMENT
 from cohortlens.operators.joins import lookup, stack
 from cohortlens.runtime import files
 from cohortlens.runtime.concurrency import run_together
-from cohortlens.runtime.scratch import materialize
+from cohortlens.runtime.scratch import materialize, scratch_scope
 from cohortlens.sources.batch_tables import AppendTable, UpsertTable
 from cohortlens.sources.export_lines import LOADED, parse_export_lines
-from cohortlens.sources.schemas import CORE_TABLES, SCHEMAS
+from cohortlens.sources.schemas import CLICK_FILE_FIELDS, CORE_TABLES, SCHEMAS, Schema
 from cohortlens.sources.tables import Tables, table_path, write_table
 
-CLICK_FIELDS = {name: kind for name, kind in SCHEMAS["student_vle"].items() if name != "received_at"}
-ENROLMENT_FIELDS = SCHEMAS["student_info"]
-
 
 def export_tables(tables: Tables, folder: str, file_format: str = "csv") -> Tables:
     """Write the seven source tables to ``folder``, replacing an earlier export, and open them."""
@@ -39,22 +36,26 @@ class _FileLoader:
     A restart finds the batch unfinished and loads the very same files again.
     """
 
+    fields: Schema
+    required: Collection[str]
+
     def __init__(self, spark: SparkSession, folder: str):
         self.ledger = AppendTable(spark, f"{folder}/files")
         self.quarantine = AppendTable(spark, f"{folder}/quarantine")
 
-    def _open_batches(self, lines: DataFrame, target: AppendTable) -> Iterator[tuple[int, DataFrame]]:
-        """The number and the lines of each batch that ``target`` does not hold yet."""
+    def _open_batches(self, lines: DataFrame, target: AppendTable) -> list[int]:
+        """Enter the new files in the ledger, and list the batches that ``target`` still lacks."""
         entered, unseen = self.ledger.batches(), lines.select("file_name").distinct()
         if entered:
             unseen = unseen.join(self.ledger.read(), "file_name", "left_anti")
         if not entered or not unseen.isEmpty():
             self.ledger.write(unseen, len(entered) + 1)
-        for batch in sorted(set(self.ledger.batches()) - set(target.batches())):
-            yield batch, lookup(lines, self.ledger.read_batch(batch), ["file_name"], "left_semi")
+        return sorted(set(self.ledger.batches()) - set(target.batches()))
 
-    def _accepted(self, parsed: DataFrame, batch: int) -> DataFrame:
-        """Quarantine the rejected lines with their text and reason, and return the others."""
+    def _accepted(self, lines: DataFrame, batch: int) -> DataFrame:
+        """Quarantine a batch's rejected lines with their text and reason, and return the others."""
+        lines = lookup(lines, self.ledger.read_batch(batch), ["file_name"], "left_semi")
+        parsed = parse_export_lines(lines, self.fields, self.required)
         accepted = F.col("status") == LOADED
         parsed = materialize(parsed.withColumn("line_text", F.when(~accepted, F.col("line_text"))))
         rejected = parsed.where(~accepted).select("file_name", "line_no", "status", "line_text")
@@ -65,26 +66,31 @@ class _FileLoader:
 class ClickLoader(_FileLoader):
     """Appends the lines of click files to a typed click table in ``folder``."""
 
+    fields = required = CLICK_FILE_FIELDS
+
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         self.clicks = AppendTable(spark, f"{folder}/clicks")
 
     def load(self, lines: DataFrame) -> None:
         """Load the files that have not been loaded before. Repeated lines all stay."""
-        for batch, new_lines in self._open_batches(lines, self.clicks):
-            parsed = parse_export_lines(new_lines, CLICK_FIELDS, required=CLICK_FIELDS)
-            self.clicks.write(self._accepted(parsed, batch), batch)
+        for batch in self._open_batches(lines, self.clicks):
+            with scratch_scope(lines.sparkSession):
+                self.clicks.write(self._accepted(lines, batch), batch)
 
     def line_statuses(self) -> DataFrame:
         """What became of every line so far, with the values of those that were loaded."""
         loaded = self.clicks.read().withColumn("status", F.lit(LOADED))
         lines = stack([loaded, self.quarantine.read()])
-        return lines.select("file_name", "line_no", "status", *CLICK_FIELDS)
+        return lines.select("file_name", "line_no", "status", *self.fields)
 
 
 class EnrolmentMerger(_FileLoader):
     """Upserts the corrections and sign-ups of enrolment files into a table in ``folder``."""
 
+    fields = SCHEMAS["student_info"]
+    required = ENROLMENT
+
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         self.enrolments = UpsertTable(spark, f"{folder}/enrolments", ENROLMENT)
@@ -99,19 +105,20 @@ class EnrolmentMerger(_FileLoader):
             no_file, no_line = F.lit(None).cast("string"), F.lit(None).cast("bigint")
             copy = initial.withColumns({"source_file": no_file, "source_line": no_line})
             self.enrolments.write(copy, 0)
-        origin = F.struct("source_file", "source_line")
-        for batch, new_lines in self._open_batches(lines, self.enrolments):
-            parsed = parse_export_lines(new_lines, ENROLMENT_FIELDS, required=ENROLMENT)
-            accepted = self._accepted(parsed, batch).withColumnsRenamed(
-                {"file_name": "source_file", "line_no": "source_line"}
-            )
-            row = F.struct(*ENROLMENT_FIELDS, "source_file", "source_line")
-            latest = accepted.groupBy(*ENROLMENT).agg(F.max_by(row, origin).alias("row"))
-            stored = self.enrolments.read().select(*ENROLMENT, origin.alias("stored"))
-            compared = latest.select("row.*").join(stored, ENROLMENT, "left")
-            newer = compared.where(F.isnull("stored") | (origin > F.col("stored")))
-            self.enrolments.write(newer.drop("stored"), batch)
+        for batch in self._open_batches(lines, self.enrolments):
+            with scratch_scope(lines.sparkSession):
+                self.enrolments.write(self._winners(self._accepted(lines, batch)), batch)
 
     def merged(self) -> DataFrame:
         """The current enrolments, each with the ``source_file`` that last changed it."""
         return self.enrolments.read().drop("source_line")
+
+    def _winners(self, accepted: DataFrame) -> DataFrame:
+        """Each enrolment's latest accepted line, if it is later than the one behind its row."""
+        source = {"file_name": "source_file", "line_no": "source_line"}
+        origin, row = F.struct(*source.values()), F.struct(*self.fields, *source.values())
+        sourced = accepted.withColumnsRenamed(source)
+        latest = sourced.groupBy(*ENROLMENT).agg(F.max_by(row, origin).alias("row"))
+        stored = self.enrolments.read().select(*ENROLMENT, origin.alias("stored"))
+        compared = latest.select("row.*").join(stored, ENROLMENT, "left")
+        return compared.where(F.isnull("stored") | (origin > F.col("stored"))).drop("stored")

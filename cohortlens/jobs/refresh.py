@@ -6,7 +6,9 @@ from pyspark.sql import functions as F
 from cohortlens.domain import ENROLMENT_WEEK
 from cohortlens.functions.bitsets import set_size
 from cohortlens.operators.activity import with_activity_types
+from cohortlens.operators.joins import within_presentations
 from cohortlens.operators.weekly import active_weekdays, clicks_by_week
+from cohortlens.runtime.scratch import materialize, scratch_scope
 from cohortlens.sources.batch_tables import UpsertTable
 
 
@@ -38,7 +40,8 @@ class WeeklyActivityStore:
             F.lit(load).alias("first_load"),
             F.lit(load).alias("last_load"),
         )
-        self.table.write(self._add_stored(weeks, clicks) if merged else weeks, load)
+        with scratch_scope(clicks.sparkSession):
+            self.table.write(self._add_stored(materialize(weeks)) if merged else weeks, load)
 
     def read(self) -> DataFrame:
         """The activity over all merged loads, with the first and last load behind each row."""
@@ -52,11 +55,9 @@ class WeeklyActivityStore:
             "last_load",
         )
 
-    def _add_stored(self, weeks: DataFrame, clicks: DataFrame) -> DataFrame:
-        """Combine a load's weeks with the stored ones, reading only the load's presentations."""
-        presentation = F.col("code_presentation")
-        earliest, latest = clicks.agg(F.min(presentation), F.max(presentation)).first()
-        stored = self.table.read().where(presentation.between(earliest, latest))
+    def _add_stored(self, weeks: DataFrame) -> DataFrame:
+        """Combine a load's weeks with what is stored for them."""
+        stored = within_presentations(self.table.read(), weeks)
         stored = stored.select(*ENROLMENT_WEEK, F.struct("*").alias("stored"))
         combiners = {
             "total_clicks": lambda old, new: old + new,

@@ -23,22 +23,24 @@ class Catalog:
         self.modules, self.size = evaluate_summary(modules)
         self._shelf_count = max(1, math.ceil(self.size / SHELF_SIZE))
 
-    def lookup(self, rows: DataFrame) -> DataFrame:
-        """Add ``module``, the attributes of each row's ``code_module``; null if it is unknown."""
+    def summarize(self, rows: DataFrame, codes: str, *aggregates: Column) -> DataFrame:
+        """Add to each distinct row aggregates over every ``module`` listed in its ``codes``.
+
+        The module is null for an unknown code, and once for an empty list.
+        """
         modules = self.modules.select("code_module", F.struct("*").alias("module"))
-        return lookup(rows, self._sized(modules), ["code_module"])
+        listed = rows.withColumn("code_module", F.explode_outer(codes))
+        described = lookup(listed, self._sized(modules), ["code_module"])
+        return described.groupBy(*rows.columns).agg(*aggregates)
 
     def unfold(self, rows: DataFrame) -> DataFrame:
         """One row per input row and ``module``, for results that list the whole catalog."""
         return self._with_shelves(rows).select(*rows.columns, F.explode("shelf").alias("module"))
 
-    def shortlist(
-        self, requests: DataFrame, key: str, rate: Callable[[Column], Column]
-    ) -> DataFrame:
-        """Add ``picks``: the ``list_size`` smallest ratings of each request, in ascending order.
+    def shortlist(self, requests: DataFrame, rate: Callable[[Column], Column]) -> DataFrame:
+        """Add ``picks`` to distinct requests: their ``list_size`` smallest ratings, ascending.
 
         ``rate`` turns a module into a struct that sorts best first, or into null to rule it out.
-        ``key`` must identify a request.
         """
 
         def best(ratings: Column) -> Column:
@@ -49,11 +51,7 @@ class Catalog:
         picked = self._with_shelves(requests).select(*requests.columns, best(ratings))
         if self._shelf_count == 1:
             return picked
-        merged = picked.groupBy(key).agg(
-            F.first(F.struct(*requests.columns)).alias("request"),
-            F.flatten(F.collect_list("picks")).alias("picks"),
-        )
-        return merged.select("request.*", "picks").withColumn("picks", best(F.col("picks")))
+        return picked.groupBy(*requests.columns).agg(best(F.flatten(F.collect_list("picks"))))
 
     def _with_shelves(self, rows: DataFrame) -> DataFrame:
         shelf_no = F.pmod(F.hash("code_module"), F.lit(self._shelf_count)).alias("shelf_no")
@@ -64,12 +62,3 @@ class Catalog:
 
     def _sized(self, table: DataFrame) -> DataFrame:
         return broadcast_if_small(table, self.size * len(self.modules.columns))
-
-
-def ranked_picks(shortlists: DataFrame) -> DataFrame:
-    """One row per ``pick`` of a shortlist, with its ``rec_rank``.
-
-    An inner explode would make Spark add a filter for empty lists that ranks each request again.
-    """
-    picks = shortlists.select("*", F.posexplode_outer("picks").alias("place", "pick"))
-    return picks.where(F.col("place").isNotNull()).withColumn("rec_rank", F.col("place") + 1)

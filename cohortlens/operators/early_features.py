@@ -235,18 +235,21 @@ def _activity_events(
 ) -> tuple[DataFrame, list[Column]]:
     """The rows to group by enrolment, and the aggregates that give the activity features.
 
-    Sites are counted through one extra row per distinct enrolment and site. Those rows are narrow
-    and spread evenly, and no enrolment's sites are ever gathered into a set.
+    Sites are counted through one extra row per distinct enrolment and site. A stream could only
+    form such rows by shuffling every click, so there the distinct sites are kept in the state.
     """
     early = early_clicks(clicks, cutoff_day)
     typed = with_activity_types(early, sites)
-    visits = early.select(*ENROLMENT, F.col("id_site").alias("visited_site")).dropDuplicates()
-    measures = [
+    if clicks.isStreaming:
+        events, site_count = typed.rows, F.size(F.collect_set("id_site")).cast("bigint")
+    else:
+        visits = early.select(*ENROLMENT, F.col("id_site").alias("visited_site")).distinct()
+        events, site_count = stack([typed.rows, visits]), F.count("visited_site")
+    return events, [
         *_click_measures(cutoff_day),
         typed.type_count.alias("activity_diversity_w6"),
-        F.count("visited_site").alias("num_sessions_w6"),
+        site_count.alias("num_sessions_w6"),
     ]
-    return stack([typed.rows, visits]), measures
 
 
 def _click_measures(cutoff_day: int) -> list[Column]:

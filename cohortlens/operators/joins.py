@@ -1,6 +1,6 @@
 """Joins and unions that stay balanced when one key holds a large share of the rows."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -23,6 +23,16 @@ def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "lef
     return rows.join(table.withColumns(recomputed), list(on), how)
 
 
+def once_per_key(
+    rows: DataFrame, key: Sequence[str], compute: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """Add costly columns that depend only on ``key``, computing them for each distinct key once.
+
+    The key columns must not be null. ``rows`` is read twice.
+    """
+    return lookup(rows, compute(rows.select(*key).distinct()), key)
+
+
 def evaluate_summary(summary: DataFrame) -> tuple[DataFrame, int]:
     """Compute a table of scalar columns once, and return it with its number of rows.
 
@@ -56,6 +66,13 @@ def attach_summary(rows: DataFrame, summary: DataFrame, by: Sequence[str]) -> Da
     )
 
 
+def within_presentations(stored: DataFrame, changes: DataFrame) -> DataFrame:
+    """The stored rows in the span of presentations that changed, so that a scan skips the rest."""
+    presentation = F.col("code_presentation")
+    earliest, latest = changes.agg(F.min(presentation), F.max(presentation)).first()
+    return stored.where(presentation.between(earliest, latest))
+
+
 def stack(parts: Iterable[DataFrame]) -> DataFrame:
     """All rows of all parts. A column that a part lacks is null in its rows."""
     return reduce(lambda top, rest: top.unionByName(rest, allowMissingColumns=True), parts)

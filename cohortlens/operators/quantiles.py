@@ -60,7 +60,7 @@ def approximate_quantiles(
     columns: Sequence[str],
     by: Sequence[str],
     levels: Mapping[str, float],
-    rank_error: float = 1e-4,
+    rank_error: float = 4e-4,
 ) -> DataFrame:
     """Like :func:`exact_quantiles`, from mergeable sketches, and with ``<column>_count``.
 

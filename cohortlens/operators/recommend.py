@@ -9,7 +9,8 @@ the modules passed, and score a module against that taste. They answer whole tab
 * ``known_modules``: replaces the passed modules for the content recommender, unless null
 * ``ability`` and ``passed``, from the student's history
 
-:func:`open_requests` and :func:`requests_for_all` build such tables.
+:func:`open_requests` and :func:`requests_for_all` build such tables. Most students share their
+situation with many others, so each distinct situation is ranked once and its list joined back.
 """
 
 from abc import ABC, abstractmethod
@@ -21,9 +22,9 @@ from pyspark.sql import functions as F
 from cohortlens.functions.numeric import TIE_DECIMALS, clip, to_decimals
 from cohortlens.functions.vectors import dot, inverse_length
 from cohortlens.operators import profiles
-from cohortlens.operators.catalog import Catalog, ranked_picks
+from cohortlens.operators.catalog import Catalog
 from cohortlens.operators.factors import CourseFactors, fit_course_factors
-from cohortlens.operators.joins import evaluate_summary
+from cohortlens.operators.joins import evaluate_summary, once_per_key
 from cohortlens.operators.scaling import standardize
 from cohortlens.runtime.arrow import small_table
 
@@ -32,6 +33,9 @@ DIVERSITY_PENALTY = 0.3
 SCORE_DECIMALS = 4
 COLD_START = "cold_start"
 
+# All that a personal list depends on.
+_SITUATION = ["history", "exclude_modules", "list_size", "ability"]
+
 
 def open_requests(requests: DataFrame, histories: DataFrame) -> DataFrame:
     """Logged requests, each retry dropped, with their default size and their student's history."""
@@ -113,7 +117,7 @@ class Recommender(ABC):
 
     @abstractmethod
     def history(self) -> Column:
-        """The distinct modules from which a request's taste is formed."""
+        """The modules from which a request's taste is formed."""
 
     @abstractmethod
     def taste(self) -> Column:
@@ -127,61 +131,67 @@ class Recommender(ABC):
         """The cosine of two vectors."""
         return dot(vector, other, self.axes) * (vector["to_unit"] * other["to_unit"])
 
-    def with_taste(self, requests: DataFrame, key: str, column: str = "taste") -> DataFrame:
-        """Add each request's taste."""
-        studied = requests.withColumn("code_module", F.explode_outer(self.history()))
-        request = F.first(F.struct(*requests.columns)).alias("request")
-        tastes = self.catalog.lookup(studied).groupBy(key).agg(request, self.taste().alias(column))
-        return tastes.select("request.*", column)
-
     def scores(self, requests: DataFrame, key: str = "id_student") -> DataFrame:
         """The raw score of every module, for each request that is not a cold start."""
         taste, module = F.col("taste"), F.col("module")
-        pairs = self.catalog.unfold(self.with_taste(requests, key).where(taste.isNotNull()))
+        asked = requests.select(key, "ability", _as_set(self.history()).alias("history"))
+        tasted = self.catalog.summarize(asked, "history", self.taste().alias("taste"))
+        pairs = self.catalog.unfold(tasted.where(taste.isNotNull()))
         return pairs.select(key, "module.code_module", self.affinity(taste, module).alias("score"))
 
-    def shortlist(self, requests: DataFrame, key: str = "id_student") -> DataFrame:
-        """Add ``picks``: each request's best modules in order.
+    def with_suggestions(
+        self, requests: DataFrame, penalty: float = DIVERSITY_PENALTY
+    ) -> DataFrame:
+        """Add ``suggestions``: each request's modules in order, with their score and method.
 
-        Without a taste, or without any eligible module, the picks go by the fallback score and
-        are marked ``cold``. A short list is not topped up. Ties go to the smaller module code.
+        Without a taste, or without any suitable module, a request is a cold start and goes by the
+        fallback score. A short list is not topped up. Ties go to the smaller module code.
         """
-        taste = F.col("taste")
 
-        def rate(module: Column) -> Column:
-            cold = taste.isNull() | ~suits_ability(module)
-            score = F.when(cold, module["fallback"]).otherwise(self.affinity(taste, module))
-            rating = F.struct(
-                cold.alias("cold"), to_decimals(-score, TIE_DECIMALS), module.alias("module")
-            )
-            return F.when(~is_excluded(module), rating)
+        def answer(situations: DataFrame) -> DataFrame:
+            tasted = self.catalog.summarize(situations, "history", self.taste().alias("taste"))
+            picked = self.catalog.shortlist(tasted, self._rate)
+            return picked.select(*_SITUATION, self._suggestions(penalty).alias("suggestions"))
 
-        picked = self.catalog.shortlist(self.with_taste(requests, key), key, rate)
-        is_cold_start = F.get("picks", 0)["cold"]
-        of_one_kind = F.filter("picks", lambda pick: pick["cold"] == is_cold_start)
-        return picked.withColumn("picks", of_one_kind)
+        return once_per_key(_with_situation(requests, self.history()), _SITUATION, answer)
 
     def recommend(
         self, requests: DataFrame, key: str = "id_student", penalty: float = DIVERSITY_PENALTY
     ) -> DataFrame:
-        """One row per request and suggested module, with its rank, score and method.
+        """One row per request and suggested module, with its rank, score and method."""
+        return _ranked_rows(self.with_suggestions(requests, penalty), key)
+
+    def _rate(self, module: Column) -> Column:
+        """Modules that can be suggested personally sort before those left for a cold start."""
+        taste = F.col("taste")
+        cold = taste.isNull() | ~suits_ability(module)
+        score = F.when(cold, module["fallback"]).otherwise(self.affinity(taste, module))
+        cost = to_decimals(-score, TIE_DECIMALS)
+        rating = F.struct(cold.alias("cold"), cost, module.alias("module"))
+        return F.when(~is_excluded(module), rating)
+
+    def _suggestions(self, penalty: float) -> Column:
+        """The picks of the same kind as the first, with their reported scores.
 
         From rank 2 on, a score is discounted by the module's greatest similarity to those above
         it. This marks repetitive lists and never reorders them. Cold starts have no discount.
         """
-        module, cold = F.col("pick.module"), F.col("pick.cold")
-        above = F.slice("picks", 1, F.col("rec_rank") - 1)["module"]
-        closest = F.array_max(F.transform(above, lambda other: self.similarity(module, other)))
-        discount = 1 - penalty * F.coalesce(closest, F.lit(0.0))
-        personal = self.affinity(F.col("taste"), module) * discount
-        score = F.when(cold, module["fallback"]).otherwise(personal)
-        return ranked_picks(self.shortlist(requests, key)).select(
-            *dict.fromkeys([key, "id_student"]),
-            "rec_rank",
-            "pick.module.code_module",
-            to_decimals(score, SCORE_DECIMALS).alias("score"),
-            F.when(cold, COLD_START).otherwise(self.name).alias("method"),
-        )
+
+        def describe(pick: Column, place: Column) -> Column:
+            module, cold = pick["module"], pick["cold"]
+            above = F.slice("picks", 1, place)["module"]
+            closest = F.array_max(F.transform(above, lambda other: self.similarity(module, other)))
+            discount = 1 - penalty * F.coalesce(closest, F.lit(0.0))
+            personal = self.affinity(F.col("taste"), module) * discount
+            score = F.when(cold, module["fallback"]).otherwise(personal)
+            return F.struct(
+                module["code_module"].alias("code_module"),
+                to_decimals(score, SCORE_DECIMALS).alias("score"),
+                F.when(cold, COLD_START).otherwise(self.name).alias("method"),
+            )
+
+        is_cold_start = F.get("picks", 0)["cold"]
+        return F.transform(F.filter("picks", lambda pick: pick["cold"] == is_cold_start), describe)
 
 
 class ContentRecommender(Recommender):
@@ -204,8 +214,8 @@ class ContentRecommender(Recommender):
         return cls(profiles.course_profiles(enrolments, courses))
 
     def history(self) -> Column:
-        """The stated modules if there are any, else the passed ones."""
-        return F.array_distinct(F.coalesce("known_modules", "passed"))
+        """The modules that the request states, even if none; otherwise the passed ones."""
+        return F.coalesce("known_modules", "passed")
 
     def taste(self) -> Column:
         """The mean vector of the history's modules that are in the catalog."""
@@ -275,42 +285,65 @@ def hybrid_recommendations(
 
     Cosines spread several times as widely as collaborative scores, hence their smaller weight.
     """
-    recommenders = (content, collaborative)
-    sides = [
-        part.catalog.modules.select("code_module", "difficulty", F.struct("*").alias(part.name))
-        for part in recommenders
-    ]
-    catalog = Catalog(sides[0].join(sides[1].drop("difficulty"), "code_module"))
-    requests = requests_for_all(histories.where(F.size("passed") > 0), list_size, exclude="passed")
-    for part in recommenders:
-        requests = part.with_taste(requests, "id_student", part.name)
+    factors = collaborative.catalog.modules.select("code_module", *collaborative.axes)
+    catalog = Catalog(content.catalog.modules.join(factors, "code_module"))
 
     def rate(module: Column) -> Column:
-        alike, together = [
-            part.affinity(F.col(part.name), module[part.name]) for part in recommenders
-        ]
-        blended = content_weight * alike + (1 - content_weight) * together
+        alike = content.affinity(F.col("content"), module)
+        together = collaborative.affinity(F.col("collaborative"), module)
         rating = F.struct(
-            (-blended).alias("cost"),
+            (-content_weight * alike - (1 - content_weight) * together).alias("cost"),
             module["code_module"].alias("code_module"),
             alike.alias("content_score"),
             together.alias("collaborative_score"),
         )
         return F.when(~is_excluded(module) & suits_ability(module), rating)
 
-    picks = ranked_picks(catalog.shortlist(requests, "id_student", rate))
-    ranked = picks.select("id_student", "rec_rank", "pick.*")
+    def answer(situations: DataFrame) -> DataFrame:
+        tastes = content.taste().alias("content"), collaborative.taste().alias("collaborative")
+        picked = catalog.shortlist(catalog.summarize(situations, "history", *tastes), rate)
+        return picked.select(*_SITUATION, F.col("picks").alias("suggestions"))
+
+    requests = requests_for_all(histories.where(F.size("passed") > 0), list_size, exclude="passed")
+    answered = once_per_key(_with_situation(requests, F.col("passed")), _SITUATION, answer)
+    ranked = _ranked_rows(answered, "id_student")
     return ranked.withColumn("blended_score", -F.col("cost")).drop("cost")
 
 
 def _cold_start_lists(requests: DataFrame, scores: DataFrame, key: str) -> DataFrame:
     def rate(module: Column) -> Column:
-        rating = F.struct(to_decimals(-module["score"], TIE_DECIMALS), module.alias("module"))
+        rating = F.struct(
+            to_decimals(-module["score"], TIE_DECIMALS).alias("cost"),
+            module["code_module"].alias("code_module"),
+            to_decimals(module["score"], SCORE_DECIMALS).alias("score"),
+        )
         return F.when(~is_excluded(module), rating)
 
-    return ranked_picks(Catalog(scores).shortlist(requests, key, rate)).select(
-        *dict.fromkeys([key, "id_student"]),
-        "rec_rank",
-        "pick.module.code_module",
-        to_decimals(F.col("pick.module.score"), SCORE_DECIMALS).alias("score"),
+    def answer(situations: DataFrame) -> DataFrame:
+        return Catalog(scores).shortlist(situations, rate).withColumnRenamed("picks", "suggestions")
+
+    asked = requests.withColumn("exclude_modules", _as_set(F.col("exclude_modules")))
+    answered = once_per_key(asked, ["exclude_modules", "list_size"], answer)
+    return _ranked_rows(answered, key).drop("cost")
+
+
+def _as_set(codes: Column) -> Column:
+    """A list of module codes in a form that is never null and equal for equal sets."""
+    return F.sort_array(F.array_distinct(F.array_compact(F.coalesce(codes, F.array()))))
+
+
+def _with_situation(requests: DataFrame, history: Column) -> DataFrame:
+    return requests.withColumns(
+        {"history": _as_set(history), "exclude_modules": _as_set(F.col("exclude_modules"))}
     )
+
+
+def _ranked_rows(answered: DataFrame, key: str) -> DataFrame:
+    """One row per suggestion, with its ``rec_rank``.
+
+    An inner explode would make Spark add a filter for empty lists that ranks everything again.
+    """
+    ids = list(dict.fromkeys([key, "id_student"]))
+    rows = answered.select(*ids, F.posexplode_outer("suggestions").alias("place", "suggestion"))
+    rank = (F.col("place") + 1).alias("rec_rank")
+    return rows.where(F.isnotnull("place")).select(*ids, rank, "suggestion.*")

@@ -27,9 +27,11 @@ SELECT {KEY},
 FROM ({TYPED_CLICKS}) WHERE date_clicked <= 42 GROUP BY ALL
 """
 
+_WEEK_CLICKS = "sum(IF(date_clicked // 7 + 1 = @, sum_click, 0))::BIGINT AS clicks_week_@"
+
 EARLY_WEEKLY_CLICKS = f"""
 SELECT {KEY},
-       {each("sum(IF(date_clicked // 7 + 1 = @, sum_click, 0))::BIGINT AS clicks_week_@", range(1, 7))},
+       {each(_WEEK_CLICKS, range(1, 7))},
        ({each("(@ - 3.5) * clicks_week_@", range(1, 7), " + ")}) / 17.5 AS click_trend_w6
 FROM student_vle WHERE date_clicked BETWEEN 0 AND 42 GROUP BY {KEY}
 """

@@ -110,6 +110,8 @@ SELECT {KEY}, final_result, count(*) AS scored_weeks, {each(_STEP, range(10))}
 FROM placed JOIN student_info USING ({KEY}) WHERE final_result IS NOT NULL GROUP BY ALL
 """
 
+_IF_NEAREST = "WHEN distances[@ + 1] <= list_min(distances) + 1e-6 THEN @"
+
 ARCHETYPE_ASSIGNMENT = f"""
 WITH measured AS (
     SELECT *, [{each("pow(t@ - 25, 2)", range(10), " + ")},
@@ -119,9 +121,7 @@ WITH measured AS (
     FROM ({ENGAGEMENT_TRAJECTORIES})
 ),
 assigned AS (
-    SELECT *, CASE {each("WHEN distances[@ + 1] <= list_min(distances) + 1e-6 THEN @", range(4), " ")}
-              END AS cluster_id
-    FROM measured
+    SELECT *, CASE {each(_IF_NEAREST, range(4), " ")} END AS cluster_id FROM measured
 ),
 shapes AS (
     SELECT cluster_id, avg({each("t@", range(10), " + ")}) AS level,

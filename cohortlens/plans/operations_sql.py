@@ -3,7 +3,7 @@
 from collections.abc import Collection
 
 from cohortlens.plans.shared_sql import AT_RISK, KEY, PASSED, TYPED_CLICKS, each
-from cohortlens.sources.schemas import CORE_TABLES, SCHEMAS, Schema
+from cohortlens.sources.schemas import CLICK_FILE_FIELDS, CORE_TABLES, SCHEMAS, Schema
 
 _TABLE_SIZE = """
 SELECT 'rows' AS measure, '@' AS item, count(*) AS amount FROM @
@@ -121,9 +121,7 @@ def _parsed_lines(table: str, schema: Schema, required: Collection[str]) -> str:
     """
 
 
-_CLICK_FIELDS = dict(list(SCHEMAS["student_vle"].items())[:6])
-
-LOAD_CLICK_FILES = _parsed_lines("vle_export_lines", _CLICK_FIELDS, _CLICK_FIELDS)
+LOAD_CLICK_FILES = _parsed_lines("vle_export_lines", CLICK_FILE_FIELDS, CLICK_FILE_FIELDS)
 
 MERGE_ENROLMENT_FILES = f"""
 WITH winners AS (

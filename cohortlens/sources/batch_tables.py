@@ -7,7 +7,7 @@ takes one writer at a time.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cohortlens.runtime import files
@@ -32,7 +32,7 @@ class AppendTable:
         if batch in self.batches():
             rows.write.format("noop").mode("append").save()
             return
-        self._store(rows, batch)
+        rows.write.mode("overwrite").parquet(f"{self.path}/batch={batch}")
         files.touch(self.spark, f"{self.path}/_committed/{batch}")
 
     def read(self) -> DataFrame:
@@ -43,9 +43,6 @@ class AppendTable:
         """The rows stored for one batch."""
         return self._read_batches([batch]).drop("batch")
 
-    def _store(self, rows: DataFrame, batch: int) -> None:
-        rows.write.mode("overwrite").parquet(f"{self.path}/batch={batch}")
-
     def _read_batches(self, batches: Sequence[int]) -> DataFrame:
         if not batches:
             raise FileNotFoundError(f"{self.path} has no committed batch")
@@ -72,10 +69,13 @@ class UpsertTable(AppendTable):
         self.snapshot_every = snapshot_every
 
     def read(self) -> DataFrame:
-        """The latest row of each key. Filters on the key reach the Parquet scan."""
+        """The latest row of each key. Filters on the key reach the Parquet scan.
+
+        The oldest batch read holds most rows, and is not shuffled while the changes are small.
+        """
         batches = self._live_batches()
-        versions = self._read_batches(batches)
-        return versions.drop("batch") if len(batches) == 1 else self._latest(versions)
+        base = self._read_batches(batches[:1]).drop("batch")
+        return self._apply(base, self._read_batches(batches[1:])) if batches[1:] else base
 
     def write(self, rows: DataFrame, batch: int) -> None:
         """Upsert the rows as the given batch, unless it is committed already."""
@@ -85,8 +85,7 @@ class UpsertTable(AppendTable):
             raise ValueError(f"{self.path}: batch {batch} comes after batch {committed[-1]}")
         live = self._live_batches()
         if is_new and len(live) >= self.snapshot_every:
-            versions = self._read_batches(live).unionByName(rows.withColumn("batch", F.lit(batch)))
-            super().write(self._latest(versions), batch)
+            super().write(self._apply(self.read(), rows.withColumn("batch", F.lit(batch))), batch)
             files.touch(self.spark, f"{self.path}/_snapshots/{batch}")
         else:
             super().write(rows, batch)
@@ -95,7 +94,8 @@ class UpsertTable(AppendTable):
         snapshots = self._markers("_snapshots")
         return [batch for batch in self.batches() if not snapshots or batch >= snapshots[-1]]
 
-    def _latest(self, versions: DataFrame) -> DataFrame:
-        columns = [name for name in versions.columns if name != "batch"]
-        values = [F.max_by(name, "batch").alias(name) for name in columns if name not in self.key]
-        return versions.groupBy(*self.key).agg(*values).select(*columns)
+    def _apply(self, base: DataFrame, changes: DataFrame) -> DataFrame:
+        age = F.row_number().over(Window.partitionBy(*self.key).orderBy(F.desc("batch")))
+        latest = changes.withColumn("_age", age).where(F.col("_age") == 1)
+        unchanged = base.join(changes, self.key, "left_anti")
+        return unchanged.select(*base.columns).union(latest.select(*base.columns))

@@ -57,16 +57,16 @@ def parse_export_lines(lines: DataFrame, schema: Schema, required: Collection[st
 
 
 def _layouts(lines: DataFrame, schema: Schema) -> DataFrame:
-    """For each file with a sound header: its number of fields and the index of each column."""
+    """Per file: the index of each column and, if the header is sound, its number of fields."""
     without_mark = F.regexp_replace("line_text", r"\A\x{FEFF}", "")
     headers = lines.where(F.col("line_no") == 1).withColumn("names", _split_fields(without_mark))
-    indexes = [
-        (F.nullifzero(F.array_position("names", EXTRACT_HEADERS.get(name, name))) - 1)
-        .cast("int")
-        .alias(f"{name}_index")
+    indexes = {
+        f"{name}_index": F.array_position("names", EXTRACT_HEADERS.get(name, name)).cast("int") - 1
         for name in schema
-    ]
-    return headers.select("file_name", F.size("names").alias("field_count"), *indexes).dropna()
+    }
+    field_count = F.when(F.array_min(F.array(*indexes)) >= 0, F.size("names"))
+    indexed = headers.withColumns(indexes)
+    return indexed.select("file_name", *indexes, field_count.alias("field_count"))
 
 
 def _split_fields(line: Column) -> Column:

@@ -12,6 +12,9 @@ _COURSE = {"code_module": "string", "code_presentation": "string"}
 _ENROLMENT = {**_COURSE, "id_student": "bigint"}
 _EXPORT_LINES = {"file_name": "string", "line_no": "bigint", "line_text": "string"}
 
+# A click record as it is delivered, before it is stamped with its time of arrival.
+CLICK_FILE_FIELDS = {**_ENROLMENT, "id_site": "bigint", "date_clicked": "int", "sum_click": "int"}
+
 SCHEMAS: Mapping[str, Schema] = {
     "courses": {**_COURSE, "module_presentation_length": "int", "start_date": "date"},
     "assessments": {
@@ -54,13 +57,7 @@ SCHEMAS: Mapping[str, Schema] = {
         "score": "double",
         "received_at": "timestamp_ntz",
     },
-    "student_vle": {
-        **_ENROLMENT,
-        "id_site": "bigint",
-        "date_clicked": "int",
-        "sum_click": "int",
-        "received_at": "timestamp_ntz",
-    },
+    "student_vle": {**CLICK_FILE_FIELDS, "received_at": "timestamp_ntz"},
     "recommendation_requests": {
         "request_id": "bigint",
         "id_student": "bigint",

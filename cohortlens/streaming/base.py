@@ -5,7 +5,7 @@ from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import StreamingQuery
 
 from cohortlens.runtime import files
 from cohortlens.runtime.scratch import scratch_scope
@@ -27,8 +27,9 @@ STATE_SETTINGS = {
 class LiveJob(ABC):
     """Follows the Parquet files that arrive in ``<inbox>/<table>``, and keeps a result current.
 
-    The tables named in ``streamed`` are read from the inbox and all others from ``tables``. Results
-    and checkpoints go to ``output_dir``, so a job started again on it resumes where it stopped.
+    The tables named in ``streamed`` are read from the inbox under their declared schemas, and all
+    others from ``tables``. Each job needs an ``output_dir`` of its own. It holds the results and
+    the checkpoint, so a job started again on it resumes where it stopped.
     """
 
     streamed: tuple[str, ...]
@@ -41,8 +42,8 @@ class LiveJob(ABC):
         self.output_dir = str(output_dir)
 
     @abstractmethod
-    def changes(self) -> DataFrame:
-        """The stream of rows that each micro-batch adds or updates."""
+    def changes(self, *streams: DataFrame) -> DataFrame:
+        """The rows that each micro-batch adds or updates, from one stream per streamed table."""
 
     @abstractmethod
     def process(self, changed: DataFrame, batch: int) -> None:
@@ -52,42 +53,41 @@ class LiveJob(ABC):
     def result(self) -> DataFrame:
         """The result table as it stands."""
 
-    def stream(self, table: str) -> DataFrame:
-        """The records of a table as they arrive, under its declared schema."""
-        folder = f"{self.inbox}/{table}"
-        files.make_folder(self.spark, folder)
-        return self.spark.readStream.schema(ddl(SCHEMAS[table])).parquet(folder)
+    def start(self, interval: str | None = None, max_files: int | None = None) -> StreamingQuery:
+        """Process new files every ``interval``; without one, process what is there and stop.
 
-    def writers(self) -> dict[str, DataStreamWriter]:
-        """The job's streaming queries, by the name of their checkpoint."""
+        ``max_files`` splits a backlog into micro-batches of at most so many files per table.
+        """
 
         def process_and_tidy(changed: DataFrame, batch: int) -> None:
             with scratch_scope(self.spark):
                 self.process(changed, batch)
 
-        writer = self.changes().writeStream.outputMode(self.output_mode)
-        return {"changes": writer.foreachBatch(process_and_tidy)}
-
-    def start(self, interval: str | None = None) -> list[StreamingQuery]:
-        """Process new files every ``interval``; without one, process what is there and stop."""
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
+        streams = [self._stream(table, max_files) for table in self.streamed]
         with _default_settings(self.spark):
-            return [
-                writer.option("checkpointLocation", f"{self.output_dir}/_checkpoints/{name}")
+            return (
+                self.changes(*streams)
+                .writeStream.outputMode(self.output_mode)
+                .foreachBatch(process_and_tidy)
+                .option("checkpointLocation", f"{self.output_dir}/_checkpoint")
                 .trigger(**trigger)
                 .start()
-                for name, writer in self.writers().items()
-            ]
+            )
 
-    def catch_up(self) -> None:
+    def catch_up(self, max_files: int | None = None) -> None:
         """Process all files that have arrived since the last run, and wait for that to end."""
-        queries = self.start()
+        query = self.start(max_files=max_files)
         try:
-            for query in queries:
-                query.awaitTermination()
+            query.awaitTermination()
         finally:
-            for query in queries:
-                query.stop()
+            query.stop()
+
+    def _stream(self, table: str, max_files: int | None) -> DataFrame:
+        folder = f"{self.inbox}/{table}"
+        files.make_folder(self.spark, folder)
+        limits = {"maxFilesPerTrigger": max_files} if max_files else {}
+        return self.spark.readStream.schema(ddl(SCHEMAS[table])).options(**limits).parquet(folder)
 
 
 class LiveAggregate(LiveJob):

@@ -20,9 +20,9 @@ class LiveEarlyActivity(LiveAggregate):
     table_name = "early_activity"
     key = ENROLMENT
 
-    def changes(self) -> DataFrame:
+    def changes(self, clicks: DataFrame) -> DataFrame:
         """The enrolments that new early clicks touch."""
-        return early_features.early_activity(self.stream("student_vle"), self.tables.sites)
+        return early_features.early_activity(clicks, self.tables.sites)
 
 
 class LiveRiskScores(LiveAggregate):
@@ -41,9 +41,8 @@ class LiveRiskScores(LiveAggregate):
         self.model = CalibratedModel.load(self.spark, model_dir)
         self.risks = UpsertTable(self.spark, f"{self.output_dir}/risks", ENROLMENT)
 
-    def changes(self) -> DataFrame:
+    def changes(self, clicks: DataFrame, submissions: DataFrame) -> DataFrame:
         """The enrolments that new early clicks or submissions touch."""
-        clicks, submissions = map(self.stream, self.streamed)
         sites, assessments = self.tables.sites, self.tables.assessments
         return early_features.early_behaviour(clicks, sites, submissions, assessments)
 
@@ -76,7 +75,7 @@ class LiveEscalations(LiveRiskScores):
         self.notices = AppendTable(self.spark, f"{self.output_dir}/notices")
 
     def process(self, changed: DataFrame, batch: int) -> None:
-        """Rescore, and commit the notices before the tiers against which the next batch compares."""
+        """Rescore, and commit the notices before the tiers that they were derived from."""
         super().process(changed, batch)
         begun = self.table.read().dropna(subset="total_clicks_w6").select(*COURSE).distinct()
         watched = lookup(self.risks.read_batch(batch), begun, COURSE, "left_semi")

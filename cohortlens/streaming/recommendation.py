@@ -25,13 +25,13 @@ class LiveRecommendations(LiveJob):
         self.histories = materialize(student_histories(tables.enrolments))
         self.answers = AppendTable(self.spark, f"{self.output_dir}/answers")
 
-    def changes(self) -> DataFrame:
+    def changes(self, requests: DataFrame) -> DataFrame:
         """The requests that have not been seen before."""
-        return self.stream("recommendation_requests").dropDuplicates(["request_id"])
+        return requests.dropDuplicates(["request_id"])
 
     def process(self, changed: DataFrame, batch: int) -> None:
         """Append the answers to the new requests."""
-        requests = open_requests(changed, self.histories)
+        requests = materialize(open_requests(changed, self.histories))
         self.answers.write(self.recommender.recommend(requests, key="request_id"), batch)
 
     def result(self) -> DataFrame:

@@ -37,8 +37,8 @@ def backfill(job: LiveJob, days_back: Sequence[int] = (28, 14)) -> DataFrame:
     job is restarted from its checkpoint for every delivery, as a nightly schedule would do.
     """
     history = job.tables.require(*job.streamed)
-    arrivals = stack(rows.select(ARRIVAL_COLUMNS[name]).toDF("at") for name, rows in history.items())
-    latest = arrivals.agg(F.max("at")).first()[0]
+    arrivals = [rows.select(ARRIVAL_COLUMNS[name]).toDF("at") for name, rows in history.items()]
+    latest = stack(arrivals).agg(F.max("at")).first()[0]
     cuts = [latest - timedelta(days=days) for days in days_back] if latest else []
     parts = [split_by_arrival(rows, ARRIVAL_COLUMNS[name], cuts) for name, rows in history.items()]
     for delivery in zip(*parts):

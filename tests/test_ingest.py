@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from cohortlens.jobs.ingest import CLICK_FIELDS, ClickLoader, EnrolmentMerger
+from cohortlens.jobs.ingest import ClickLoader, EnrolmentMerger
 from cohortlens.jobs.refresh import WeeklyActivityStore
 from cohortlens.plans import operations_sql
 from cohortlens.sources.export_lines import parse_export_lines
@@ -12,7 +12,7 @@ from tests.support import Stopped, assert_same_rows, records, run_sql, stop, tab
 
 
 def test_each_line_gets_the_first_status_that_applies(odd):
-    parsed = parse_export_lines(odd["vle_export_lines"], CLICK_FIELDS, required=CLICK_FIELDS)
+    parsed = parse_export_lines(odd["vle_export_lines"], ClickLoader.fields, ClickLoader.required)
     by_file = {}
     for row in parsed.drop("line_text").orderBy("line_no").collect():
         by_file.setdefault(row.file_name, []).append(row[2:])

@@ -90,7 +90,8 @@ def test_written_scores_use_the_reported_weights(medium_dir, output):
 
 def test_both_risk_models_do_well_on_the_later_cohorts(medium_dir, output):
     summary = written(output / "reports/risk_summary")
-    sides = {row["side"]: row for row in run_sql(medium_dir, early_warning_sql.TEMPORAL_SPLIT_SUMMARY)}
+    split = run_sql(medium_dir, early_warning_sql.TEMPORAL_SPLIT_SUMMARY)
+    sides = {row["side"]: row for row in split}
     assert len(summary) == 4
     assert summary.roc_auc.min() >= 0.75
     assert set(summary.train_rows) == {sides["train"]["enrolments"]}

@@ -29,10 +29,12 @@ def test_weekly_features_prune_the_scan_and_shuffle_the_clicks_once(spark, odd_d
     assert not re.search("received_at|Expand|ObjectHashAggregate|SortAggregate", plan)
 
 
-def test_recommendations_shuffle_students_once_and_never_their_candidates(spark, odd_dir):
+def test_recommendations_rank_each_situation_once_and_shuffle_no_candidates(spark, odd_dir):
     plan = final_plan(QUERIES["content_recommendations"](spark, odd_dir))
-    assert sorted(shuffle_keys(plan)) == ["_groupingexpression", "id_student"]
-    assert plan.count("sort_array") == 1
+    assert not any("code_module" in key for key in shuffle_keys(plan))
+    assert plan.count("transform(shelf") == 1
+    assert re.search(r"HashAggregate\(keys=\[history.*functions=\[\]", plan)
+    assert "Window" not in plan
 
 
 @pytest.mark.parametrize(

@@ -53,18 +53,19 @@ def test_content_lists_of_a_worked_example(spark):
         size = best + passed + failed + left
         rates = [(best + passed) / size, best / size, left / size]
         difficulty = "hard" if code in ("CCC", "DDD") else "medium"
-        modules.append((code, *rates, float(size), attempts / size, load / size, length, difficulty))
+        modules.append((code, *rates, size, attempts / size, load / size, length, difficulty))
     measures = ", ".join(f"{name} double" for name in profiles.MODULE_MEASURES)
     recommender = ContentRecommender(
         small_table(spark, modules, f"code_module string, {measures}, difficulty string")
     )
+    not_hard = ["AAA", "BBB", "EEE", "FFF", "GGG"]
     cases = [
         ([], [], "unknown", {"AAA": 0.3586, "GGG": 0.3124, "EEE": 0.2390}),
         (["BBB"], [], "average", {"BBB": 1.0, "FFF": 0.6720, "DDD": 0.6371}),
         (["BBB"], ["BBB"], "average", {"FFF": 0.9334, "DDD": 0.6446, "CCC": 0.0254}),
         (["BBB"], ["BBB"], "struggling", {"FFF": 0.9334, "GGG": -0.7661, "AAA": -0.6424}),
         (["AAA", "EEE"], ["AAA", "EEE"], "strong", {"GGG": 0.3979, "CCC": -0.469, "FFF": -0.7047}),
-        (["BBB"], ["AAA", "BBB", "EEE", "FFF", "GGG"], "struggling", {"DDD": 0.1062, "CCC": 0.0489}),
+        (["BBB"], not_hard, "struggling", {"DDD": 0.1062, "CCC": 0.0489}),
         (["BBB"], list(WORKED_MODULES), "average", {}),
     ]
     requests = small_table(
@@ -192,6 +193,15 @@ def test_coverage_counts_every_student(spark, odd_dir, dense):
         assert found[method] == (students, suggested, modules, suggested / modules)
 
 
+def test_a_sample_of_students_does_not_depend_on_row_order(odd):
+    histories = profiles.student_histories(odd.enrolments)
+    first, second = (
+        {row.id_student for row in evaluation.sample_students(students, size=20).collect()}
+        for students in (histories, histories.repartition(7))
+    )
+    assert first == second and len(first) == 20
+
+
 @pytest.mark.parametrize(
     "results",
     [
@@ -203,7 +213,8 @@ def test_coverage_counts_every_student(spark, odd_dir, dense):
 )
 def test_degenerate_catalogs(spark, results):
     rows = [(module, "P", student, *[None] * 8, result) for module, student, result in results]
-    enrolments, courses = table(spark, "student_info", rows), table(spark, "courses", [("A", "P", 9)])
+    enrolments = table(spark, "student_info", rows)
+    courses = table(spark, "courses", [("A", "P", 9)])
     recommenders = evaluation.fit_recommenders(enrolments, courses)
     found = evaluation.all_lists(profiles.student_histories(enrolments), recommenders)
     dense = DenseRecommenders(enrolments.toPandas(), courses.toPandas())

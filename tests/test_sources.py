@@ -75,7 +75,8 @@ def test_a_batch_counts_once_and_only_when_it_is_complete(spark, tmp_path):
 
 def test_upserts_keep_the_latest_row_across_snapshots(spark, tmp_path):
     stored, expected = UpsertTable(spark, str(tmp_path), ["key"], snapshot_every=2), {}
-    for batch, changes in enumerate([{1: "a", 2: "b"}, {2: None}, {}, {3: "c"}, {1: "d"}, {2: "e"}]):
+    batches = [{1: "a", 2: "b"}, {2: None}, {}, {3: "c"}, {1: "d"}, {2: "e"}]
+    for batch, changes in enumerate(batches):
         stored.write(small_table(spark, changes.items(), "key int, value string"), batch)
         expected.update(changes)
         assert sorted(stored.read().collect()) == sorted(expected.items())
