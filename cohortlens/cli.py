@@ -15,6 +15,7 @@ from cohortlens.sources.tables import FORMATS, Tables, read_parquet, write_table
 from cohortlens.streaming import early_warning as live_risk
 from cohortlens.streaming import engagement as live_engagement
 from cohortlens.streaming.recommendation import LiveRecommendations
+from cohortlens.streaming.replay import backfill
 
 LIVE_JOBS = {
     "weekly-activity": live_engagement.LiveWeeklyActivity,
@@ -94,7 +95,10 @@ def _stream(tables: Tables, options: argparse.Namespace) -> None:
         if not options.model:
             raise SystemExit(f"{options.name} needs --model")
         folders.append(options.model)
-    job_type(tables, *folders).start(options.every, options.max_files).awaitTermination()
+    job = job_type(tables, *folders)
+    if options.backfill:
+        backfill(job)
+    job.start(options.every, options.max_files).awaitTermination()
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -129,4 +133,5 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("--model", help="saved risk model")
     stream.add_argument("--every", help="keep running, with a batch every '10 minutes' or the like")
     stream.add_argument("--max-files", type=int, help="most files per table in one batch")
+    stream.add_argument("--backfill", action="store_true", help="first feed it the stored history")
     return parser

@@ -104,7 +104,7 @@ def _results(tables: Tables, model_dir: str, settings: BoostingSettings) -> Resu
     by_model = {"boosted_calibrated": predicted, "forest": forest.with_risk(test)}
     scored = materialize(
         stack(
-            rows.select(F.lit(name).alias("model"), "target", "risk")
+            rows.select(F.lit(name).alias("model"), *ENROLMENT, "target", "risk")
             for name, rows in by_model.items()
         )
     )
@@ -122,6 +122,8 @@ def _results(tables: Tables, model_dir: str, settings: BoostingSettings) -> Resu
         "reports/split_summary": lambda: splits.split_summary(
             *splits.temporal_split(tables.enrolments)
         ),
+        "reports/test_predictions": lambda: alerts.alert_tiers(scored),
+        "reports/recall_thresholds": lambda: metrics.best_recall_thresholds(sweep),
         "reports/class_report": lambda: metrics.class_report(scored),
         "reports/roc_curve": lambda: metrics.roc_curve(sweep),
         "reports/precision_recall_curve": lambda: metrics.precision_recall_curve(sweep),

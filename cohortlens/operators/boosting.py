@@ -27,7 +27,7 @@ from cohortlens.functions.numeric import sigmoid
 from cohortlens.operators.trees import ROOT, Node, TreeEnsemble, feature_array
 from cohortlens.runtime.scratch import scratch_scope
 
-_MIN_TREE_ROWS_PER_TASK = 25_000
+_MIN_TREE_ROWS_PER_TASK = 50_000
 _MAX_TREE_ROWS_PER_TASK = 10_000_000
 _MIN_CURVATURE = 1e-12
 

@@ -7,6 +7,7 @@ DuckDB SQL, and the tests compare the two.
 
 import inspect
 from collections.abc import Callable
+from types import ModuleType
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -15,11 +16,16 @@ from cohortlens.plans import early_warning, engagement, live, operations, recomm
 Query = Callable[[SparkSession, str], DataFrame]
 
 
-def named_queries() -> dict[str, Query]:
-    """All queries by name: the public functions that the modules of this package define."""
+def queries_of(*modules: ModuleType) -> dict[str, Query]:
+    """The public functions that the modules define, by name."""
     return {
         name: value
-        for module in (engagement, early_warning, recommendation, operations, live)
+        for module in modules
         for name, value in vars(module).items()
         if inspect.isfunction(value) and value.__module__ == module.__name__ and name[0] != "_"
     }
+
+
+def named_queries() -> dict[str, Query]:
+    """All queries of this package by name."""
+    return queries_of(engagement, early_warning, recommendation, operations, live)

@@ -7,10 +7,8 @@ from cohortlens.functions.encoding import flag, is_at_risk, is_running
 from cohortlens.jobs.early_warning import build_features
 from cohortlens.operators import (
     alerts,
-    calibration,
     early_features,
     explain,
-    metrics,
     profiles,
     recommend,
     risk_audits,
@@ -158,59 +156,5 @@ def unregistration_leak_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return risk_audits.unregistration_leak_audit(build_features(tables), tables.registrations)
 
 
-def alert_tiers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The flags and the tier of each test enrolment under both scorecards."""
-    return alerts.alert_tiers(_scorecards(spark, data_dir).drop("target"))
-
-
-def risk_confusion_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each scorecard's hits and misses at the watch-list and alert thresholds."""
-    return metrics.confusion_counts(_scorecards(spark, data_dir))
-
-
-def risk_class_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each scorecard's precision, recall, F1 and accuracy at both thresholds."""
-    return metrics.class_report(_scorecards(spark, data_dir))
-
-
-def risk_roc_auc(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The exact area under each scorecard's ROC curve."""
-    return metrics.roc_auc(metrics.threshold_sweep(_scorecards(spark, data_dir)))
-
-
-def risk_roc_points(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every point of each scorecard's ROC curve."""
-    return metrics.roc_curve(metrics.threshold_sweep(_scorecards(spark, data_dir)))
-
-
-def risk_precision_recall_points(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every point of each scorecard's precision-recall curve."""
-    return metrics.precision_recall_curve(metrics.threshold_sweep(_scorecards(spark, data_dir)))
-
-
-def risk_calibration_bins(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each scorecard's predicted risks beside the observed rates, in ten bins."""
-    return metrics.calibration_bins(_scorecards(spark, data_dir))
-
-
-def recall_threshold_search(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each scorecard's threshold with the most recall whose F1 stays above a floor."""
-    return metrics.best_recall_thresholds(metrics.threshold_sweep(_scorecards(spark, data_dir)))
-
-
-def sigmoid_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The sigmoid that recalibrates each scorecard, and how much it lowers the Brier score."""
-    return calibration.calibration_report(_scorecards(spark, data_dir))
-
-
 def _train_and_test(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     return splits.temporal_split(materialize(risk_features(spark, data_dir)))
-
-
-def _scorecards(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The test cohorts' risks under the two fixed scorecards."""
-    tables = Tables(spark, data_dir)
-    tables.require("student_info", "student_vle", "student_assessment", "assessments")
-    _, test = splits.temporal_split(tables.enrolments)
-    totals = early_features.early_totals(tables.clicks, tables.submissions, tables.assessments)
-    return risk_models.scorecard_risks(test, totals)

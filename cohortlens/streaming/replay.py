@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortlens.operators.joins import stack
+from cohortlens.runtime import files
 from cohortlens.runtime.concurrency import run_together
 from cohortlens.sources.tables import write_table
 from cohortlens.streaming.base import LiveJob
@@ -36,6 +37,8 @@ def backfill(job: LiveJob, days_back: Sequence[int] = (28, 14)) -> DataFrame:
     ``days_back`` from the latest record, which lets alerts develop as they would have live. The
     job is restarted from its checkpoint for every delivery, as a nightly schedule would do.
     """
+    if any(files.list_names(job.spark, f"{job.inbox}/{name}") for name in job.streamed):
+        raise ValueError(f"{job.inbox} holds deliveries already; a backfill could double them")
     history = job.tables.require(*job.streamed)
     arrivals = [rows.select(ARRIVAL_COLUMNS[name]).toDF("at") for name, rows in history.items()]
     latest = stack(arrivals).agg(F.max("at")).first()[0]

@@ -103,6 +103,15 @@ def newton_logistic(inputs, targets, penalty=0.0):
     return beta
 
 
+def platt_figures(risks, targets):
+    """The slope and intercept of Platt's sigmoid, and the Brier scores before and after it."""
+    positives, negatives = (targets == 1).sum(), (targets == 0).sum()
+    softened = np.where(targets, (positives + 1) / (positives + 2), 1 / (negatives + 2))
+    slope, intercept = newton_logistic(risks[:, None], softened)
+    calibrated = 1 / (1 + np.exp(-slope * risks - intercept))
+    return [slope, intercept, *[((risk - targets) ** 2).mean() for risk in (risks, calibrated)]]
+
+
 def final_plan(rows):
     """The physical plan that running the DataFrame ends up with."""
     rows.collect()

@@ -132,6 +132,14 @@ def test_summaries_rank_the_planted_feature_first(spark, model, training):
     assert importance.is_risk_driver.tolist() == [True] * 3 + [False] * 2
 
 
+@pytest.mark.parametrize(("per_split", "shares"), [(False, [0.6, 0.4]), (True, [0.2, 0.8])])
+def test_importance_sums_or_averages_the_gains(spark, per_split, shares):
+    splits = [(0, 1.0)] * 6 + [(1, 4.0)]
+    nodes = [Node(tree, ROOT, feature, gain=gain) for tree, (feature, gain) in enumerate(splits)]
+    found = explain.feature_importance(spark, TreeEnsemble(("a", "b"), nodes), per_split=per_split)
+    assert [row.importance for row in found.orderBy("feature").collect()] == shares
+
+
 def test_alerts_name_only_the_factors_that_raise_the_risk(spark):
     def stump(number, effect):
         leaves = [Node(number, 2, value=-effect, weight=1), Node(number, 3, value=effect, weight=1)]

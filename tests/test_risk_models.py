@@ -3,20 +3,32 @@
 A short run of boosting keeps these tests quick. The job tests cover the full settings.
 """
 
+from dataclasses import replace
+
 import pytest
 from pyspark.sql import functions as F
 
 from cohortlens.domain import ENROLMENT
 from cohortlens.jobs.early_warning import build_features
-from cohortlens.operators import alerts, risk_audits, risk_models, splits
-from cohortlens.operators.boosting import BoostingSettings
+from cohortlens.operators import alerts, risk_models, splits
+from cohortlens.operators.boosting import fit_boosted_trees
 from cohortlens.operators.early_features import RISK_FEATURES
 from cohortlens.operators.risk_models import CalibratedModel
+from cohortlens.plans import early_warning as queries
+from cohortlens.plans import operations
 from cohortlens.runtime.arrow import small_table
 from cohortlens.runtime.scratch import materialize
-from tests.support import pairwise_auc
+from tests.support import assert_same_rows, pairwise_auc, records
+
+
+@pytest.fixture(scope="module", autouse=True)
+def short_boosting():
+    def fit(training, features, settings):
+        return fit_boosted_trees(training, features, replace(settings, trees=30))
 
-SHORT = BoostingSettings(trees=30)
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(risk_models, "fit_boosted_trees", fit)
+        yield
 
 
 @pytest.fixture(scope="module")
@@ -24,18 +36,54 @@ def features(medium):
     return materialize(build_features(medium))
 
 
+@pytest.fixture(scope="module")
+def later_cohorts(features):
+    _, test = splits.temporal_split(features)
+    return test.toPandas()
+
+
 @pytest.fixture(scope="module")
 def calibrated(features):
     train, _ = splits.temporal_split(features)
-    return risk_models.fit_calibrated(train, settings=SHORT)
+    return risk_models.fit_calibrated(train)
 
 
-def test_calibrated_risks_rank_well_and_match_the_observed_rate(features, calibrated):
-    _, test = splits.temporal_split(features)
-    found = test.select("target", calibrated.risk().alias("risk")).toPandas()
-    assert len(calibrated.folds) == 5
+@pytest.mark.parametrize("model", ["boosted", "calibrated", "forest"])
+def test_risks_rank_the_later_cohorts_well(spark, medium_dir, later_cohorts, model):
+    found = getattr(queries, f"{model}_risk_model")(spark, medium_dir).toPandas()
+    assert len(found) == len(found.merge(later_cohorts)) == len(later_cohorts)
+    assert found.risk.between(0, 1).all()
     assert pairwise_auc(found.risk, found.target) >= 0.75
-    assert found.risk.mean() == pytest.approx(found.target.mean(), abs=0.08)
+
+
+def test_calibrated_risks_match_the_observed_rate(features, calibrated):
+    _, test = splits.temporal_split(features)
+    predicted, observed = test.agg(F.avg(calibrated.risk()), F.avg("target")).first()
+    assert predicted == pytest.approx(observed, abs=0.08)
+
+
+def test_explanations_and_alerts_tell_the_same_story(spark, medium_dir, later_cohorts):
+    explained = queries.risk_contributions(spark, medium_dir).toPandas()
+    effects = explained.pivot(index=ENROLMENT, columns="feature", values="contribution")
+    assert effects.shape == (len(later_cohorts), len(RISK_FEATURES))
+
+    impact = effects.abs().mean().nlargest(15)
+    summary = queries.risk_contribution_summary(spark, medium_dir).toPandas()
+    assert summary.feature.tolist() == impact.index.tolist()
+    importance = queries.risk_feature_importance(spark, medium_dir).toPandas()
+    assert len(importance) == 15 and importance.feature[0] in impact.index[:3]
+
+    feed = queries.advisor_alert_feed(spark, medium_dir).toPandas().set_index(ENROLMENT)
+    assert feed.risk.min() >= 0.5
+    assert feed.effect_1.values == pytest.approx(effects.loc[feed.index].max(axis=1).values)
+
+
+def test_the_dashboard_and_batch_scoring_agree(spark, odd):
+    dashboard = queries.advisor_dashboard_rows(spark, odd.folder)
+    scored = operations.score_running_cohort(spark, odd.folder).drop("active_days_w6")
+    assert_same_rows(records(dashboard.select(*scored.columns)), records(scored))
+    suggested = set(dashboard.select("id_student", "suggested_module").collect())
+    assert not suggested & set(odd.enrolments.select("id_student", "code_module").collect())
 
 
 def test_a_saved_model_loads_unchanged_and_only_for_its_features(spark, calibrated, tmp_path):
@@ -54,7 +102,7 @@ def test_folds_share_each_class_evenly(features):
 @pytest.mark.parametrize("target", [0, 1])
 def test_training_on_one_class_leans_towards_it(features, target):
     train = materialize(features.where(F.col("target") == target).limit(3))
-    model = risk_models.fit_calibrated(train, settings=BoostingSettings(trees=2))
+    model = risk_models.fit_calibrated(train)
     forest = risk_models.fit_forest(train, trees=3)
     for scored in (features.withColumn("risk", model.risk()), forest.with_risk(features)):
         assert all(abs(row.risk - target) < 0.5 for row in scored.select("risk").collect())
@@ -62,7 +110,7 @@ def test_training_on_one_class_leans_towards_it(features, target):
 
 def test_rolling_validation_trains_on_earlier_presentations_only(medium, features):
     finished = features.join(medium.enrolments.dropna(subset="final_result"), ENROLMENT, "semi")
-    found = risk_audits.rolling_validation(finished, SHORT).toPandas()
+    found = queries.rolling_presentation_validation(medium.spark, medium.folder).toPandas()
     sizes = finished.toPandas().groupby("code_presentation").target.agg(["size", "sum"])
     assert found.test_presentation.tolist() == sizes.index[1:].tolist()
     assert (found[["test_rows", "test_positives"]].values == sizes.values[1:]).all()
@@ -71,10 +119,8 @@ def test_rolling_validation_trains_on_earlier_presentations_only(medium, feature
     assert found.roc_auc.min() >= 0.7
 
 
-def test_knowing_who_left_inflates_the_quality(medium, features):
-    honest, leaky = risk_audits.unregistration_leak_audit(
-        features, medium.registrations, SHORT
-    ).collect()
+def test_knowing_who_left_inflates_the_quality(medium):
+    honest, leaky = queries.unregistration_leak_audit(medium.spark, medium.folder).collect()
     _, test = splits.temporal_split(medium.enrolments.join(medium.registrations, ENROLMENT, "left"))
     counts = test.agg(F.count("*"), F.count("date_unregistration")).first()
     assert (honest[:4], leaky[:4]) == (("honest", 38, *counts), ("leaky", 39, *counts))
