@@ -8,7 +8,7 @@ from pyspark.sql import SparkSession
 
 from cohortlens import plans
 from cohortlens.jobs import early_warning, ingest, runner
-from cohortlens.jobs.refresh import WeeklyActivityStore
+from cohortlens.jobs.refresh import WeeklyStore
 from cohortlens.runtime.session import build_session
 from cohortlens.sources.schemas import SCHEMAS
 from cohortlens.sources.tables import FORMATS, Tables, read_parquet, write_table
@@ -84,7 +84,7 @@ def _merge_enrolments(tables: Tables, options: argparse.Namespace) -> None:
 def _refresh(tables: Tables, options: argparse.Namespace) -> None:
     """Merge one load of clicks into the stored weekly activity."""
     clicks = read_parquet(tables.spark, options.clicks, SCHEMAS["student_vle"])
-    WeeklyActivityStore(tables.spark, options.output).merge(clicks, tables.sites, options.load)
+    WeeklyStore(tables.spark, options.output).merge_clicks(clicks, tables.sites, options.load)
 
 
 def _stream(tables: Tables, options: argparse.Namespace) -> None:

@@ -3,7 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from cohortlens.domain import DAYS_PER_WEEK
+from cohortlens.domain import DAYS_PER_WEEK, LAST_WEEK
 
 
 def week_of(day: str) -> Column:
@@ -11,6 +11,11 @@ def week_of(day: str) -> Column:
     return (F.floor(F.col(day) / DAYS_PER_WEEK) + 1).cast("int")
 
 
+def in_course_weeks(day: str, last_week: int = LAST_WEEK) -> Column:
+    """Whether a day lies in weeks 1 to ``last_week``, in a form that a scan can filter by."""
+    return F.col(day).between(0, last_week * DAYS_PER_WEEK - 1)
+
+
 def day_in_week(day: str) -> Column:
     """The position of a day in its week, from 0 to 6."""
     return F.pmod(day, F.lit(DAYS_PER_WEEK))

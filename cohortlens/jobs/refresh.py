@@ -1,74 +1,65 @@
-"""Keep a stored weekly activity table current from numbered loads of clicks."""
+"""Keep stored weekly totals current from numbered loads, in batch or from a stream."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortlens.domain import ENROLMENT_WEEK
-from cohortlens.functions.bitsets import set_size
-from cohortlens.operators.activity import with_activity_types
+from cohortlens.operators import weekly
 from cohortlens.operators.joins import within_presentations
-from cohortlens.operators.weekly import active_weekdays, clicks_by_week
 from cohortlens.runtime.scratch import materialize, scratch_scope
 from cohortlens.sources.batch_tables import UpsertTable
 
 
-class WeeklyActivityStore:
-    """Weekly activity that remembers which days and activity types it has counted.
+class WeeklyStore:
+    """Totals per enrolment and week that remember which days and activity types they have counted.
 
-    A load is therefore merged without reading earlier clicks, and only the enrolment-weeks that
+    A load is therefore merged without reading earlier records, and only the enrolment-weeks that
     it touches are written, however far back its late rows reach.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
-        self.table = UpsertTable(spark, f"{folder}/weekly_activity", ENROLMENT_WEEK)
+        self.table = UpsertTable(spark, f"{folder}/weekly_totals", ENROLMENT_WEEK)
 
     def merged_loads(self) -> list[int]:
         """The numbers of the loads merged so far."""
         return self.table.batches()
 
-    def merge(self, clicks: DataFrame, sites: DataFrame, load: int) -> None:
-        """Merge a load, unless it has been merged before. New loads must come in rising order."""
+    def merge_clicks(self, clicks: DataFrame, sites: DataFrame, load: int) -> None:
+        """Merge a load of click records."""
+        self.merge(weekly.clicks_by_week(clicks), sites, load)
+
+    def merge(self, events: DataFrame, sites: DataFrame, load: int) -> None:
+        """Merge a load of weekly events, unless it was merged before. Numbers must rise."""
         merged = self.merged_loads()
         if load in merged:
             return
-        typed = with_activity_types(clicks_by_week(clicks), sites)
-        weeks = typed.rows.groupBy(*ENROLMENT_WEEK).agg(
-            F.sum("sum_click").alias("total_clicks"),
-            active_weekdays().alias("weekdays"),
-            typed.type_names.alias("activity_types"),
-            F.max("date_clicked").alias("last_active_day"),
-            F.lit(load).alias("first_load"),
-            F.lit(load).alias("last_load"),
-        )
-        with scratch_scope(clicks.sparkSession):
-            self.table.write(self._add_stored(materialize(weeks)) if merged else weeks, load)
-
-    def read(self) -> DataFrame:
-        """The activity over all merged loads, with the first and last load behind each row."""
-        return self.table.read().select(
-            *ENROLMENT_WEEK,
-            "total_clicks",
-            set_size(F.col("weekdays")).alias("active_days"),
-            F.size("activity_types").cast("bigint").alias("activity_diversity"),
-            "last_active_day",
-            "first_load",
-            "last_load",
-        )
+        with scratch_scope(events.sparkSession):
+            totals = weekly.weekly_totals(events, sites)
+            if merged:
+                totals = self._add_stored(materialize(totals), load)
+            else:
+                totals = totals.withColumn("first_load", F.lit(load))
+            self.table.write(totals.withColumn("last_load", F.lit(load)), load)
 
-    def _add_stored(self, weeks: DataFrame) -> DataFrame:
-        """Combine a load's weeks with what is stored for them."""
-        stored = within_presentations(self.table.read(), weeks)
-        stored = stored.select(*ENROLMENT_WEEK, F.struct("*").alias("stored"))
-        combiners = {
-            "total_clicks": lambda old, new: old + new,
-            "weekdays": lambda old, new: old.bitwiseOR(new),
-            "activity_types": F.array_union,
-            "last_active_day": F.greatest,
-            "first_load": F.least,
-        }
+    def activity(self) -> DataFrame:
+        """The weekly activity over all loads, with the first and last load behind each row."""
+        measures = weekly.activity_measures()
+        return self.table.read().select(*ENROLMENT_WEEK, *measures, "first_load", "last_load")
 
-        def combined(name: str) -> Column:
-            return F.coalesce(combiners[name](F.col("stored")[name], F.col(name)), name)
+    def features(self) -> DataFrame:
+        """The seven weekly features over all loads, which must have included the submissions."""
+        return weekly.features_from_totals(self.table.read())
 
-        paired = weeks.join(stored, ENROLMENT_WEEK, "left")
-        return paired.withColumns({name: combined(name) for name in combiners}).drop("stored")
+    def _add_stored(self, totals: DataFrame, load: int) -> DataFrame:
+        """Merge with the stored totals. The semi-join spares a small load a shuffle of those."""
+        candidates = within_presentations(self.table.read(), totals)
+        touched = candidates.join(totals, ENROLMENT_WEEK, "left_semi")
+        paired = totals.select(*ENROLMENT_WEEK, F.struct("*").alias("new")).join(
+            touched.select(*ENROLMENT_WEEK, F.struct("*").alias("old")), ENROLMENT_WEEK, "left"
+        )
+        names = totals.drop(*ENROLMENT_WEEK).columns
+        return paired.select(
+            *ENROLMENT_WEEK,
+            *[weekly.merge_totals(name, F.col("old"), F.col("new")).alias(name) for name in names],
+            F.coalesce("old.first_load", F.lit(load)).alias("first_load"),
+        )

@@ -24,11 +24,11 @@ from pyspark.sql import functions as F
 
 from cohortlens.domain import ENROLMENT, SEED
 from cohortlens.functions.numeric import sigmoid
-from cohortlens.operators.trees import ROOT, Node, TreeEnsemble, feature_array
+from cohortlens.operators.trees import MAX_DEPTH, ROOT, Node, TreeEnsemble, feature_array
 from cohortlens.runtime.scratch import scratch_scope
 
 _MIN_TREE_ROWS_PER_TASK = 50_000
-_MAX_TREE_ROWS_PER_TASK = 10_000_000
+_MAX_ROWS_PER_TASK = 1_000_000
 _MIN_CURVATURE = 1e-12
 
 # A split or a leaf in Spark ML's description of a forest, which lists nodes depth first.
@@ -49,15 +49,21 @@ class BoostingSettings:
     trees_per_stage: int = 10
     seed: int = SEED
 
+    def __post_init__(self) -> None:
+        if not 1 <= self.max_depth <= MAX_DEPTH:
+            raise ValueError(f"max_depth must lie between 1 and {MAX_DEPTH}")
 
-def training_vectors(training: DataFrame, features: Sequence[str], tree_rows: int) -> DataFrame:
-    """The training rows as vectors, laid out so that a seed always draws the same samples.
 
-    ``tree_rows``, the rows times the trees grown at once, measures the work of one pass.
+def training_vectors(
+    training: DataFrame, features: Sequence[str], count: int, trees_at_once: int
+) -> DataFrame:
+    """The ``count`` training rows as vectors, laid out so that a seed draws the same samples.
+
+    Every task shuffles a full set of split statistics per pass, so tasks are kept large.
     """
     cores = training.sparkSession.sparkContext.defaultParallelism
-    worthwhile = min(math.ceil(tree_rows / _MIN_TREE_ROWS_PER_TASK), cores)
-    tasks = max(worthwhile, math.ceil(tree_rows / _MAX_TREE_ROWS_PER_TASK))
+    worthwhile = min(math.ceil(count * trees_at_once / _MIN_TREE_ROWS_PER_TASK), cores)
+    tasks = max(worthwhile, math.ceil(count / _MAX_ROWS_PER_TASK))
     ordered = training.repartition(tasks, *ENROLMENT).sortWithinPartitions(*ENROLMENT)
     vector = array_to_vector(feature_array(features)).alias("features")
     return ordered.select(vector, "target", "class_weight")
@@ -74,7 +80,7 @@ def fit_boosted_trees(
     count = training.count()
     if count == 0:
         return TreeEnsemble(tuple(features), ())
-    rows = training_vectors(training, features, count * settings.trees_per_stage)
+    rows = training_vectors(training, features, count, settings.trees_per_stage)
     rows = rows.withColumn("margin", F.lit(0.0))
     nodes: list[Node] = []
     with scratch_scope(training.sparkSession) as folder:
@@ -137,6 +143,8 @@ def _read_trees(forest: RandomForestRegressionModel, first_tree: int) -> Iterato
         if not pending:
             yield tree
             number, tree, pending = number + 1, [], [ROOT]
+    if tree or number - first_tree != forest.getOrDefault("numTrees"):
+        raise RuntimeError("this version of Spark describes its forests in an unknown way")
 
 
 def _weigh_trees(

@@ -5,11 +5,12 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cohortlens import domain
 from cohortlens.domain import COURSE, ENROLMENT
 from cohortlens.functions.encoding import is_at_risk, result_level
 from cohortlens.functions.numeric import nan_to_null
+from cohortlens.functions.weeks import in_course_weeks
 from cohortlens.operators.joins import lookup, stack
+from cohortlens.runtime.scratch import materialize
 
 
 def dataset_overview(tables: Mapping[str, DataFrame]) -> DataFrame:
@@ -65,12 +66,12 @@ def validation_report(tables: Mapping[str, DataFrame]) -> DataFrame:
     Clicks and submissions are counted per key before they are matched, so no join sees a hot key.
     """
     clicks, enrolments = tables["student_vle"], tables["student_info"]
-    in_weeks = F.col("date_clicked").between(0, domain.LAST_WEEK * domain.DAYS_PER_WEEK - 1)
+    in_weeks = in_course_weeks("date_clicked")
     rows = F.col("rows")
 
     sites = _count_rows(tables["vle"], ["id_site"])
     by_site = _count_rows(clicks, ["id_site"])
-    by_enrolment = _count_rows(clicks, ENROLMENT, click_outside_weeks=~in_weeks)
+    by_enrolment = materialize(_count_rows(clicks, ENROLMENT, click_outside_weeks=~in_weeks))
     by_assessment = _count_rows(
         tables["student_assessment"],
         ["id_assessment"],

@@ -131,12 +131,16 @@ class Recommender(ABC):
         """The cosine of two vectors."""
         return dot(vector, other, self.axes) * (vector["to_unit"] * other["to_unit"])
 
+    def tastes(self, requests: DataFrame, key: str = "id_student") -> DataFrame:
+        """The ``taste`` of each request that is not a cold start."""
+        asked = requests.select(key, "ability", _as_set(self.history()).alias("history"))
+        tasted = self.catalog.summarize(asked, "history", self.taste().alias("taste"))
+        return tasted.select(key, "taste").dropna()
+
     def scores(self, requests: DataFrame, key: str = "id_student") -> DataFrame:
         """The raw score of every module, for each request that is not a cold start."""
         taste, module = F.col("taste"), F.col("module")
-        asked = requests.select(key, "ability", _as_set(self.history()).alias("history"))
-        tasted = self.catalog.summarize(asked, "history", self.taste().alias("taste"))
-        pairs = self.catalog.unfold(tasted.where(taste.isNotNull()))
+        pairs = self.catalog.unfold(self.tastes(requests, key))
         return pairs.select(key, "module.code_module", self.affinity(taste, module).alias("score"))
 
     def with_suggestions(
@@ -273,6 +277,13 @@ class CollaborativeRecommender(Recommender):
         """The module's entry in the student's reconstructed row of the pass matrix."""
         return dot(taste, module, self.axes)
 
+    def student_factors(self, histories: DataFrame) -> DataFrame:
+        """Where each student lies on each latent factor, numbered as in the factor report."""
+        positions = F.array(*[f"taste.{axis}" for axis in self.axes]).cast("array<double>")
+        tastes = self.tastes(requests_for_all(histories))
+        long = tastes.select("id_student", F.posexplode(positions).alias("component", "position"))
+        return long.withColumn("component", F.col("component") + 1)
+
 
 def hybrid_recommendations(
     histories: DataFrame,

@@ -133,7 +133,7 @@ def fit_forest(
         seed=seed,
     )
     two_classes = {"ml_attr": {"type": "nominal", "num_vals": 2}}
-    vectors = training_vectors(_training_rows(train, features), features, count * trees)
+    vectors = training_vectors(_training_rows(train, features), features, count, trees)
     forest = learner.fit(vectors.withMetadata("target", two_classes))
     # A copy leaves behind the training summary, whose session cannot always be sent to executors.
     return ForestModel(tuple(features), forest.copy())

@@ -14,6 +14,9 @@ from cohortlens.runtime.arrow import ship_with_tasks, to_matrix
 
 ROOT = 1
 
+# Predicting and explaining use tables that double in size with each level of a tree.
+MAX_DEPTH = 10
+
 
 class Node(NamedTuple):
     """One node of one tree. The children of position p are 2p and 2p + 1.

@@ -1,17 +1,19 @@
 """What each enrolment did in each week of its course.
 
-Every function here is one aggregate whose state has a fixed size per enrolment and week. Rows are
-therefore combined before the only shuffle, however active one account is, and the same code runs
-on batch and streaming input. Weeks without clicks have no row.
+Every measure here comes from one aggregate whose state has a fixed size per enrolment and week.
+Rows are therefore combined before the only shuffle, however active one account is. Weeks without
+clicks have no features.
 """
 
+import operator
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortlens.domain import DAYS_PER_WEEK, ENROLMENT_WEEK, LAST_WEEK
 from cohortlens.functions.bitsets import bit_set, set_size
 from cohortlens.functions.numeric import add_up, ratio_or_zero
-from cohortlens.functions.weeks import day_in_week, week_of
+from cohortlens.functions.weeks import day_in_week, in_course_weeks, week_of
 from cohortlens.operators.activity import course_submissions, with_activity_types
 from cohortlens.operators.joins import stack
 
@@ -27,31 +29,10 @@ WEEKLY_FEATURES = [
 ]
 
 
-def clicks_by_week(clicks: DataFrame, last_week: int = LAST_WEEK) -> DataFrame:
-    """The clicks from day 0 to the end of ``last_week``, each with its ``week``."""
-    in_course = F.col("date_clicked").between(0, last_week * DAYS_PER_WEEK - 1)
-    return clicks.where(in_course).withColumn("week", week_of("date_clicked"))
-
-
-def active_weekdays() -> Column:
-    """Aggregate: the days of a week that have clicks, as a bit set."""
-    return bit_set(day_in_week("date_clicked"))
-
-
 def weekly_activity(clicks: DataFrame, sites: DataFrame, last_week: int = LAST_WEEK) -> DataFrame:
-    """Clicks, distinct days, distinct activity types and the last active day of each week."""
-    typed = with_activity_types(clicks_by_week(clicks, last_week), sites)
-    return typed.rows.groupBy(*ENROLMENT_WEEK).agg(
-        F.sum("sum_click").alias("total_clicks"),
-        set_size(active_weekdays()).alias("active_days"),
-        typed.type_count.alias("activity_diversity"),
-        F.max("date_clicked").alias("last_active_day"),
-    )
-
-
-def recency_score() -> Column:
-    """How late in its week ``last_active_day`` lies: 0 on the first day, 6/7 on the last."""
-    return (day_in_week("last_active_day") / DAYS_PER_WEEK).alias("recency_score")
+    """Clicks, distinct days, distinct activity types, last active day and recency of each week."""
+    totals = weekly_totals(clicks_by_week(clicks, last_week), sites)
+    return totals.select(*ENROLMENT_WEEK, *activity_measures(), recency_score())
 
 
 def weekly_click_slope(clicks: DataFrame, last_week: int = LAST_WEEK) -> DataFrame:
@@ -59,16 +40,17 @@ def weekly_click_slope(clicks: DataFrame, last_week: int = LAST_WEEK) -> DataFra
 
     Silent days are left out rather than counted as zeros, and a single active day gives 0.
     """
-    totals = clicks_by_week(clicks, last_week).groupBy(*ENROLMENT_WEEK).agg(*_slope_totals())
-    return totals.select(
-        *ENROLMENT_WEEK, set_size(F.col("weekdays")).alias("active_days"), _click_trend_slope()
-    )
+    totals = clicks_by_week(clicks, last_week).groupBy(*ENROLMENT_WEEK).agg(*_click_totals())
+    return totals.select(*ENROLMENT_WEEK, _active_days(), _click_trend_slope())
 
 
 def weekly_submissions(submissions: DataFrame, assessments: DataFrame) -> DataFrame:
     """Submissions and their mean days ahead of the deadline, by the week of submission."""
-    dated = _submissions_by_week(submissions, assessments)
-    return dated.groupBy(*ENROLMENT_WEEK).agg(*_submission_totals())
+    weeks = _submissions_by_week(submissions, assessments).groupBy(*ENROLMENT_WEEK)
+    return weeks.agg(
+        F.count("*").alias("assessment_submissions"),
+        F.avg("lead_time").alias("avg_submission_lead_time"),
+    )
 
 
 def weekly_features(
@@ -78,56 +60,105 @@ def weekly_features(
     assessments: DataFrame,
     last_week: int = LAST_WEEK,
 ) -> DataFrame:
-    """The seven behavioural features of each enrolment and week with clicks; none is null.
+    """The seven behavioural features of each enrolment and week with clicks; none is null."""
+    events = weekly_events(clicks, submissions, assessments, last_week)
+    return features_from_totals(weekly_totals(events, sites))
 
-    Clicks and submissions are aggregated together, which spares a join of the two. Submissions
-    in a week without clicks do not count.
+
+def clicks_by_week(clicks: DataFrame, last_week: int = LAST_WEEK) -> DataFrame:
+    """The clicks from day 0 to the end of ``last_week``, each with its ``week``."""
+    in_course = clicks.where(in_course_weeks("date_clicked", last_week))
+    return in_course.withColumn("week", week_of("date_clicked"))
+
+
+def weekly_events(
+    clicks: DataFrame, submissions: DataFrame, assessments: DataFrame, last_week: int = LAST_WEEK
+) -> DataFrame:
+    """Clicks and submissions in one table, so that totalling them needs no join of the two."""
+    dated_clicks = clicks_by_week(clicks, last_week)
+    return stack([dated_clicks, _submissions_by_week(submissions, assessments)])
+
+
+def weekly_totals(events: DataFrame, sites: DataFrame) -> DataFrame:
+    """The sums and sets behind all weekly measures, from clicks alone or from all weekly events.
+
+    The totals of separate deliveries can be merged with :func:`merge_totals`.
     """
-    typed = with_activity_types(clicks_by_week(clicks, last_week), sites)
-    events = stack([typed.rows, _submissions_by_week(submissions, assessments)])
-    totals = events.groupBy(*ENROLMENT_WEEK).agg(
-        *_slope_totals(),
-        *_submission_totals(),
+    typed = with_activity_types(events, sites)
+    submission_totals = [
+        F.count("date_submitted").alias("assessment_submissions"),
+        F.count("lead_time").alias("deadlines"),
+        F.sum("lead_time").alias("lead_days"),
+    ]
+    return typed.rows.groupBy(*ENROLMENT_WEEK).agg(
+        *_click_totals(),
         typed.type_count.alias("activity_diversity"),
-        F.max("date_clicked").alias("last_active_day"),
+        typed.type_names.alias("activity_types"),
+        *(submission_totals if "date_submitted" in events.columns else []),
     )
-    return totals.where(F.col("last_active_day").isNotNull()).select(
+
+
+def merge_totals(name: str, one: Column, other: Column) -> Column:
+    """The named total over two sets of events, from structs with the totals of each set."""
+    if name == "activity_diversity":
+        return F.array_size(merge_totals("activity_types", one, other)).cast("bigint")
+    unions = {
+        "weekdays": lambda days, more: days.bitwiseOR(more),
+        "activity_types": F.array_union,
+        "last_active_day": F.greatest,
+    }
+    merged = unions.get(name, operator.add)(one[name], other[name])
+    return F.coalesce(merged, one[name], other[name])
+
+
+def activity_measures() -> list[Column | str]:
+    """The columns that describe a week's clicks, given its totals."""
+    return ["total_clicks", _active_days(), "activity_diversity", "last_active_day"]
+
+
+def features_from_totals(totals: DataFrame) -> DataFrame:
+    """The seven features, given the totals. Submissions in a week without clicks do not count."""
+    return totals.where(F.isnotnull("last_active_day")).select(
         *ENROLMENT_WEEK,
         "total_clicks",
-        set_size(F.col("weekdays")).alias("active_days"),
+        _active_days(),
         "activity_diversity",
         _click_trend_slope(),
         recency_score(),
         "assessment_submissions",
-        F.coalesce("avg_submission_lead_time", F.lit(0.0)).alias("avg_submission_lead_time"),
+        ratio_or_zero("lead_days", "deadlines").alias("avg_submission_lead_time"),
     )
 
 
-def _submissions_by_week(submissions: DataFrame, assessments: DataFrame) -> DataFrame:
-    dated = submissions.where(F.col("date_submitted").isNotNull())
-    return course_submissions(dated, assessments).withColumn("week", week_of("date_submitted"))
+def recency_score() -> Column:
+    """How late in its week ``last_active_day`` lies: 0 on the first day, 6/7 on the last."""
+    return (day_in_week("last_active_day") / DAYS_PER_WEEK).alias("recency_score")
 
 
-def _submission_totals() -> list[Column]:
-    return [
-        F.count("date_submitted").alias("assessment_submissions"),
-        F.avg("lead_time").alias("avg_submission_lead_time"),
-    ]
+def _submissions_by_week(submissions: DataFrame, assessments: DataFrame) -> DataFrame:
+    dated = course_submissions(submissions.dropna(subset="date_submitted"), assessments)
+    weeks = dated.withColumn("week", week_of("date_submitted"))
+    return weeks.select(*ENROLMENT_WEEK, "date_submitted", "lead_time")
 
 
-def _slope_totals() -> list[Column]:
-    """All that the slope needs. Both sums are linear in the rows, so no daily totals are formed."""
+def _click_totals() -> list[Column]:
+    """The slope's sums are linear in the click records, so no daily totals need to be formed."""
+    weekday = day_in_week("date_clicked")
     return [
         F.sum("sum_click").alias("total_clicks"),
-        F.sum(day_in_week("date_clicked").cast("long") * F.col("sum_click")).alias("day_clicks"),
-        active_weekdays().alias("weekdays"),
+        F.sum(weekday.cast("bigint") * F.col("sum_click")).alias("day_clicks"),
+        bit_set(weekday).alias("weekdays"),
+        F.max("date_clicked").alias("last_active_day"),
     ]
 
 
+def _active_days() -> Column:
+    return set_size(F.col("weekdays")).alias("active_days")
+
+
 def _click_trend_slope() -> Column:
-    weekdays = F.col("weekdays")
-    active = {day: F.getbit(weekdays, F.lit(day)) for day in range(1, DAYS_PER_WEEK)}
-    days = set_size(weekdays)
+    active = {day: F.getbit("weekdays", F.lit(day)) for day in range(1, DAYS_PER_WEEK)}
+    days = _active_days()
     day_sum = add_up(bit * day for day, bit in active.items())
     day_squares = add_up(bit * day**2 for day, bit in active.items())
     covariation = days * F.col("day_clicks") - day_sum * F.col("total_clicks")

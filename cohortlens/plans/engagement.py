@@ -12,7 +12,7 @@ from cohortlens.sources.tables import Tables
 def weekly_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each enrolment's clicks, active days, activity types and recency, week by week."""
     tables = Tables(spark, data_dir)
-    return weekly.weekly_activity(tables.clicks, tables.sites).select("*", weekly.recency_score())
+    return weekly.weekly_activity(tables.clicks, tables.sites)
 
 
 def weekly_click_slope(spark: SparkSession, data_dir: str) -> DataFrame:

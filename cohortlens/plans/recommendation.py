@@ -47,6 +47,12 @@ def course_factors(spark: SparkSession, data_dir: str) -> DataFrame:
     return factors.fit_course_factors(Tables(spark, data_dir).enrolments).report(spark)
 
 
+def student_factors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every student's position on the four latent factors, for grouping students by interest."""
+    tables = Tables(spark, data_dir)
+    return CollaborativeRecommender.fit(tables.enrolments).student_factors(_histories(tables))
+
+
 def content_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """How well every module's profile fits each student who has passed something."""
     tables = Tables(spark, data_dir)

@@ -7,7 +7,7 @@ takes one writer at a time.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortlens.runtime import files
@@ -18,16 +18,16 @@ class AppendTable:
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
-        self.path = path
+        self.path = str(path)
 
     def batches(self) -> list[int]:
         """The numbers of the committed batches, ascending."""
-        return self._markers("_committed")
+        return sorted(map(int, files.list_names(self.spark, f"{self.path}/_committed")))
 
     def write(self, rows: DataFrame, batch: int) -> None:
         """Store the rows as the given batch, unless it is committed already.
 
-        A repeated batch is still evaluated, because a stream saves its state only as it is read.
+        Either way they are evaluated exactly once, because a stream saves its state as it is read.
         """
         if batch in self.batches():
             rows.write.format("noop").mode("append").save()
@@ -40,7 +40,7 @@ class AppendTable:
         return self._read_batches(self.batches()).drop("batch")
 
     def read_batch(self, batch: int) -> DataFrame:
-        """The rows stored for one batch."""
+        """The rows that one batch brought."""
         return self._read_batches([batch]).drop("batch")
 
     def _read_batches(self, batches: Sequence[int]) -> DataFrame:
@@ -49,16 +49,13 @@ class AppendTable:
         folders = [f"{self.path}/batch={batch}" for batch in batches]
         return self.spark.read.option("basePath", self.path).parquet(*folders)
 
-    def _markers(self, kind: str) -> list[int]:
-        return sorted(map(int, files.list_names(self.spark, f"{self.path}/{kind}")))
-
 
 class UpsertTable(AppendTable):
     """A table with one row per key, in which a batch replaces the rows whose keys it holds.
 
-    A write costs only the changed rows. To bound the cost of reading, every ``snapshot_every``-th
-    batch is stored together with all other current rows and marked in ``_snapshots``. Folders
-    from before the latest snapshot are no longer read, and may be expired.
+    A write costs only the changed rows. To bound the cost of reading, the whole table is copied
+    to ``snapshots`` after every ``snapshot_every`` batches. Batches and snapshots from before the
+    latest snapshot are no longer read, and their folders may be expired.
     """
 
     def __init__(
@@ -67,35 +64,35 @@ class UpsertTable(AppendTable):
         super().__init__(spark, path)
         self.key = list(key)
         self.snapshot_every = snapshot_every
+        self._snapshots = AppendTable(spark, f"{path}/snapshots")
+
+    def write(self, rows: DataFrame, batch: int) -> None:
+        """Upsert the rows as the given batch, unless it is committed already."""
+        committed = self.batches()
+        newest = max([*committed, batch])
+        if batch not in committed and batch < newest:
+            raise ValueError(f"{self.path}: batch {batch} comes after batch {newest}")
+        super().write(rows, batch)
+        base = max(self._snapshots.batches(), default=self.batches()[0])
+        if len(self._batches_after(base)) >= self.snapshot_every:
+            self._snapshots.write(self.read(), newest)
 
     def read(self) -> DataFrame:
         """The latest row of each key. Filters on the key reach the Parquet scan.
 
-        The oldest batch read holds most rows, and is not shuffled while the changes are small.
+        A row is dropped if a later batch has its key. Nothing is shuffled as long as the changes
+        since the latest snapshot, or since the first batch, are small enough to broadcast.
         """
-        batches = self._live_batches()
-        base = self._read_batches(batches[:1]).drop("batch")
-        return self._apply(base, self._read_batches(batches[1:])) if batches[1:] else base
-
-    def write(self, rows: DataFrame, batch: int) -> None:
-        """Upsert the rows as the given batch, unless it is committed already."""
-        committed = self.batches()
-        is_new = batch not in committed
-        if is_new and batch < max(committed, default=batch):
-            raise ValueError(f"{self.path}: batch {batch} comes after batch {committed[-1]}")
-        live = self._live_batches()
-        if is_new and len(live) >= self.snapshot_every:
-            super().write(self._apply(self.read(), rows.withColumn("batch", F.lit(batch))), batch)
-            files.touch(self.spark, f"{self.path}/_snapshots/{batch}")
-        else:
-            super().write(rows, batch)
-
-    def _live_batches(self) -> list[int]:
-        snapshots = self._markers("_snapshots")
-        return [batch for batch in self.batches() if not snapshots or batch >= snapshots[-1]]
-
-    def _apply(self, base: DataFrame, changes: DataFrame) -> DataFrame:
-        age = F.row_number().over(Window.partitionBy(*self.key).orderBy(F.desc("batch")))
-        latest = changes.withColumn("_age", age).where(F.col("_age") == 1)
-        unchanged = base.join(changes, self.key, "left_anti")
-        return unchanged.select(*base.columns).union(latest.select(*base.columns))
+        snapshot = self._snapshots.batches()[-1:]
+        first = snapshot or self.batches()[:1]
+        rows = (self._snapshots if snapshot else self)._read_batches(first)
+        if later := self._batches_after(first[0]):
+            changes = self._read_batches(later)
+            superseded = [F.col(f"newer.{name}") == F.col(f"row.{name}") for name in self.key]
+            superseded.append(F.col("newer.batch") > F.col("row.batch"))
+            versions = rows.unionByName(changes).alias("row")
+            rows = versions.join(changes.alias("newer"), superseded, "left_anti")
+        return rows.drop("batch")
+
+    def _batches_after(self, number: int) -> list[int]:
+        return [batch for batch in self.batches() if batch > number]

@@ -13,8 +13,8 @@ from cohortlens.sources.batch_tables import UpsertTable
 from cohortlens.sources.schemas import SCHEMAS, ddl
 from cohortlens.sources.tables import Tables
 
-# A record counts however late it is, so state is never evicted. It is kept on disk, and only its
-# changes are uploaded to the checkpoint.
+# A record counts however late it is, so the jobs that have state never evict it. It is kept on
+# disk, and only its changes are uploaded to the checkpoint.
 STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -33,7 +33,7 @@ class LiveJob(ABC):
     """
 
     streamed: tuple[str, ...]
-    output_mode = "update"
+    output_mode = "append"
 
     def __init__(self, tables: Tables, inbox: str, output_dir: str):
         self.spark = tables.spark
@@ -95,6 +95,7 @@ class LiveAggregate(LiveJob):
 
     table_name: str
     key: Sequence[str]
+    output_mode = "update"
 
     def __init__(self, tables: Tables, inbox: str, output_dir: str):
         super().__init__(tables, inbox, output_dir)

@@ -38,6 +38,7 @@ class LiveRiskScores(LiveAggregate):
 
     def __init__(self, tables: Tables, inbox: str, output_dir: str, model_dir: str):
         super().__init__(tables, inbox, output_dir)
+        self.running = tables.enrolments.where(is_running())
         self.model = CalibratedModel.load(self.spark, model_dir)
         self.risks = UpsertTable(self.spark, f"{self.output_dir}/risks", ENROLMENT)
 
@@ -49,9 +50,8 @@ class LiveRiskScores(LiveAggregate):
     def process(self, changed: DataFrame, batch: int) -> None:
         """Store the changed measures, and rescore."""
         super().process(changed, batch)
-        running = self.tables.enrolments.where(is_running())
         features = early_features.risk_features(
-            running, self.tables.registrations, self.table.read()
+            self.running, self.tables.registrations, self.table.read()
         )
         scored = features.withColumn("risk", self.model.risk()).select(
             *ENROLMENT, "total_clicks_w6", "num_submissions_w6", "risk", alerts.risk_tier()
@@ -59,8 +59,8 @@ class LiveRiskScores(LiveAggregate):
         self.risks.write(scored, batch)
 
     def result(self) -> DataFrame:
-        """The current risk of each running enrolment."""
-        return self.risks.read()
+        """The current risk of each enrolment that is still running."""
+        return self.risks.read().join(self.running, ENROLMENT, "left_semi")
 
 
 class LiveEscalations(LiveRiskScores):

@@ -17,7 +17,6 @@ class LiveRecommendations(LiveJob):
     """
 
     streamed = ("recommendation_requests",)
-    output_mode = "append"
 
     def __init__(self, tables: Tables, inbox: str, output_dir: str):
         super().__init__(tables, inbox, output_dir)

@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from cohortlens.jobs.ingest import ClickLoader, EnrolmentMerger
-from cohortlens.jobs.refresh import WeeklyActivityStore
+from cohortlens.jobs.refresh import WeeklyStore
 from cohortlens.plans import operations_sql
 from cohortlens.sources.export_lines import parse_export_lines
 from tests.odd_rows import CLICK_LINES
@@ -59,12 +59,12 @@ def test_a_refresh_writes_only_the_weeks_that_a_load_touches(spark, tmp_path):
     first = table(spark, "student_vle", [(*key, 1, 3, 5), (*key, 1, 9, 1)])
     late = table(spark, "student_vle", [(*key, 1, 3, 2), (*key, 2, 0, 1)])
 
-    store = WeeklyActivityStore(spark, tmp_path)
-    store.merge(first, sites, 1)
-    store.merge(late, more_sites, 2)
-    WeeklyActivityStore(spark, tmp_path).merge(late, more_sites, 2)
+    store = WeeklyStore(spark, tmp_path)
+    store.merge_clicks(first, sites, 1)
+    store.merge_clicks(late, more_sites, 2)
+    WeeklyStore(spark, tmp_path).merge_clicks(late, more_sites, 2)
     assert (store.merged_loads(), store.table.read_batch(2).count()) == ([1, 2], 1)
-    assert sorted(row[3:] for row in store.read().collect()) == [
+    assert sorted(row[3:] for row in store.activity().collect()) == [
         (1, 8, 2, 2, 3, 1, 2),
         (2, 1, 1, 1, 9, 1, 1),
     ]

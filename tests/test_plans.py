@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from cohortlens import plans
 from cohortlens.operators.joins import lookup
+from cohortlens.operators.metrics import roc_curve, threshold_sweep
 from cohortlens.runtime.scratch import materialize, scratch_scope, shared_folder
 from tests.support import final_plan
 
@@ -37,14 +38,17 @@ def test_recommendations_rank_each_situation_once_and_shuffle_no_candidates(spar
     assert "Window" not in plan
 
 
-@pytest.mark.parametrize(
-    "name", ["engagement_scores", "risk_features", "collaborative_scores", "risk_roc_points"]
-)
+@pytest.mark.parametrize("name", ["engagement_scores", "risk_features", "collaborative_scores"])
 def test_exact_queries_need_no_python_no_cross_join_and_no_single_task(spark, odd_dir, name):
     plan = final_plan(QUERIES[name](spark, odd_dir))
     assert not re.search("Python|InArrow|Cartesian|NestedLoop|SinglePartition", plan)
 
 
+def test_a_curve_is_summed_by_range_and_not_by_model(spark):
+    scored = spark.range(1000).selectExpr("'any' AS model", "id / 1000 AS risk", "id % 2 AS target")
+    assert shuffle_keys(final_plan(roc_curve(threshold_sweep(scored)))) == ["model, _range"]
+
+
 def test_a_lookup_in_an_aggregate_splits_a_hot_key(spark, configure):
     configure(
         {

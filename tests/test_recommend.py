@@ -98,6 +98,17 @@ def test_factors_are_the_leading_singular_vectors(spark, odd_dir, dense, monkeyp
     assert_same_rows(records(queries.course_factors(spark, odd_dir)), expected, tolerance=1e-7)
 
 
+def test_student_factors_project_the_pass_matrix(spark, odd_dir, dense):
+    loadings = dense.vectors["collaborative"]
+    signs = np.sign(loadings[abs(loadings).argmax(axis=0), range(4)])
+    expected = [
+        {"id_student": student, "component": component, "position": position}
+        for student, positions in zip(dense.passes.index, dense.passes.values @ (loadings * signs))
+        for component, position in enumerate(positions, start=1)
+    ]
+    assert_same_rows(records(queries.student_factors(spark, odd_dir)), expected)
+
+
 def test_collaborative_scores_reconstruct_the_pass_matrix(spark, odd_dir, dense):
     expected = [
         {"id_student": student, "code_module": module, "score": score}
