@@ -2,7 +2,7 @@
 
 import argparse
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import SparkSession
 
@@ -50,6 +50,11 @@ def _run(tables: Tables, options: argparse.Namespace) -> None:
     sizes.show()
 
 
+def _train(tables: Tables, options: argparse.Namespace) -> None:
+    """Train and save the risk model alone, without the early-warning reports."""
+    print(early_warning.train_model(tables.spark, options.input, options.output, options.format))
+
+
 def _score(tables: Tables, options: argparse.Namespace) -> None:
     """Score the running enrolments with a saved risk model."""
     risks = early_warning.score_running(
@@ -106,7 +111,7 @@ def _parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(dest="command", required=True)
     commands.add_parser("list", help="List the named queries.")
 
-    def command(name: str, action) -> argparse.ArgumentParser:
+    def command(name: str, action: Callable) -> argparse.ArgumentParser:
         added = commands.add_parser(name, help=action.__doc__, description=action.__doc__)
         added.add_argument("--input", required=True, help="folder with the source tables")
         added.add_argument("--format", choices=FORMATS, default="parquet", help="their format")
@@ -119,6 +124,7 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument(
         "--fresh", dest="resume", action="store_false", help="do not resume a stopped run"
     )
+    command("train", _train)
     command("score", _score).add_argument("--model", required=True, help="saved risk model")
     command("query", _query).add_argument("name", choices=plans.named_queries(), metavar="name")
     command("export", _export).add_argument("--to", choices=FORMATS, required=True)

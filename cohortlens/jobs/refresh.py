@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from cohortlens.domain import ENROLMENT_WEEK
 from cohortlens.operators import weekly
-from cohortlens.operators.joins import within_presentations
+from cohortlens.operators.joins import within_span
 from cohortlens.runtime.scratch import materialize, scratch_scope
 from cohortlens.sources.batch_tables import UpsertTable
 
@@ -52,7 +52,7 @@ class WeeklyStore:
 
     def _add_stored(self, totals: DataFrame, load: int) -> DataFrame:
         """Merge with the stored totals. The semi-join spares a small load a shuffle of those."""
-        candidates = within_presentations(self.table.read(), totals)
+        candidates = within_span(self.table.read(), totals, "code_presentation")
         touched = candidates.join(totals, ENROLMENT_WEEK, "left_semi")
         paired = totals.select(*ENROLMENT_WEEK, F.struct("*").alias("new")).join(
             touched.select(*ENROLMENT_WEEK, F.struct("*").alias("old")), ENROLMENT_WEEK, "left"

@@ -66,11 +66,11 @@ def attach_summary(rows: DataFrame, summary: DataFrame, by: Sequence[str]) -> Da
     )
 
 
-def within_presentations(stored: DataFrame, changes: DataFrame) -> DataFrame:
-    """The stored rows in the span of presentations that changed, so that a scan skips the rest."""
-    presentation = F.col("code_presentation")
-    earliest, latest = changes.agg(F.min(presentation), F.max(presentation)).first()
-    return stored.where(presentation.between(earliest, latest))
+def within_span(stored: DataFrame, changes: DataFrame, column: str) -> DataFrame:
+    """The stored rows within the changes' range of a column, so that a scan skips the others."""
+    ends = changes.agg(F.min(column).cast("string"), F.max(column).cast("string")).first()
+    least, greatest = (F.lit(end).cast(stored.schema[column].dataType) for end in ends)
+    return stored.where(F.col(column).between(least, greatest))
 
 
 def stack(parts: Iterable[DataFrame]) -> DataFrame:

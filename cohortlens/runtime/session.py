@@ -2,31 +2,40 @@
 
 from collections.abc import Mapping
 
-from pyspark import SparkConf
 from pyspark.sql import SparkSession
 
-DEFAULT_SETTINGS = {
+# Settings that can only be made before a session starts.
+STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
+    # The jobs run many small plans side by side, which would evict each other's compiled code.
+    "spark.sql.codegen.cache.maxEntries": "1000",
+    # Recording a Python call site for every column expression slows down wide plans.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
+# Settings that apply unless the cluster or the command line has chosen otherwise.
+DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
-    "spark.sql.adaptive.enabled": "true",
     # Split a hot join partition even when that costs the next step a shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Click files hold about four bytes a row, so even small ones are worth splitting.
     "spark.sql.files.openCostInBytes": "512k",
-    # The jobs run many small plans side by side, which would evict each other's compiled code.
-    "spark.sql.codegen.cache.maxEntries": "1000",
-    # Recording a Python call site for every column expression slows down wide plans.
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
-    """Start a session. ``settings`` and ``spark-submit`` options win over the defaults."""
-    conf = SparkConf().setAll(list((settings or {}).items()))
-    for key, value in {"spark.app.name": "cohortlens", **DEFAULT_SETTINGS}.items():
-        conf.setIfMissing(key, value)
-    if master:
-        conf.setMaster(master)
-    return SparkSession.builder.config(conf=conf).getOrCreate()
+    """Start a session. The given ``settings`` win over all others."""
+    builder = SparkSession.builder.config(map={**STARTUP_SETTINGS, **(settings or {})})
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    apply_defaults(spark, DEFAULT_SETTINGS)
+    return spark
+
+
+def apply_defaults(spark: SparkSession, defaults: Mapping[str, str]) -> list[str]:
+    """Make those settings that the session leaves open, and return their names."""
+    unset = [key for key in defaults if spark.conf.get(key, None) is None]
+    for key in unset:
+        spark.conf.set(key, defaults[key])
+    return unset

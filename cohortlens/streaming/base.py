@@ -1,14 +1,14 @@
 """What the streaming jobs share: file sources, checkpoints and triggers."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from cohortlens.runtime import files
 from cohortlens.runtime.scratch import scratch_scope
+from cohortlens.runtime.session import apply_defaults
 from cohortlens.sources.batch_tables import UpsertTable
 from cohortlens.sources.schemas import SCHEMAS, ddl
 from cohortlens.sources.tables import Tables
@@ -65,15 +65,20 @@ class LiveJob(ABC):
 
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
         streams = [self._stream(table, max_files) for table in self.streamed]
-        with _default_settings(self.spark):
-            return (
-                self.changes(*streams)
-                .writeStream.outputMode(self.output_mode)
-                .foreachBatch(process_and_tidy)
-                .option("checkpointLocation", f"{self.output_dir}/_checkpoint")
-                .trigger(**trigger)
-                .start()
-            )
+        writer = (
+            self.changes(*streams)
+            .writeStream.outputMode(self.output_mode)
+            .foreachBatch(process_and_tidy)
+            .option("checkpointLocation", f"{self.output_dir}/_checkpoint")
+            .trigger(**trigger)
+        )
+        # A query copies the session's settings as it starts, so they can be taken back at once.
+        added_settings = apply_defaults(self.spark, STATE_SETTINGS)
+        try:
+            return writer.start()
+        finally:
+            for key in added_settings:
+                self.spark.conf.unset(key)
 
     def catch_up(self, max_files: int | None = None) -> None:
         """Process all files that have arrived since the last run, and wait for that to end."""
@@ -108,16 +113,3 @@ class LiveAggregate(LiveJob):
     def result(self) -> DataFrame:
         """The latest row of each key."""
         return self.table.read()
-
-
-@contextmanager
-def _default_settings(spark: SparkSession) -> Iterator[None]:
-    """Apply the state settings that the session leaves open. A query copies them as it starts."""
-    unset = [key for key in STATE_SETTINGS if spark.conf.get(key, None) is None]
-    try:
-        for key in unset:
-            spark.conf.set(key, STATE_SETTINGS[key])
-        yield
-    finally:
-        for key in unset:
-            spark.conf.unset(key)

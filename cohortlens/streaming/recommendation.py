@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame
 
+from cohortlens.operators.joins import within_span
 from cohortlens.operators.profiles import student_histories
 from cohortlens.operators.recommend import ContentRecommender, open_requests
 from cohortlens.runtime.scratch import materialize
@@ -13,7 +14,9 @@ from cohortlens.streaming.base import LiveJob
 class LiveRecommendations(LiveJob):
     """Answers each request by content exactly once, however far apart its retries arrive.
 
-    The recommender and the students' histories are those of the moment the job is created.
+    Answered requests are entered in a ledger. A retry repeats the time of its request, so only
+    that span of the ledger is searched. The recommender and the students' histories are those of
+    the moment the job is created.
     """
 
     streamed = ("recommendation_requests",)
@@ -23,15 +26,21 @@ class LiveRecommendations(LiveJob):
         self.recommender = ContentRecommender.fit(tables.enrolments, tables.courses)
         self.histories = materialize(student_histories(tables.enrolments))
         self.answers = AppendTable(self.spark, f"{self.output_dir}/answers")
+        self.ledger = AppendTable(self.spark, f"{self.output_dir}/answered_requests")
 
     def changes(self, requests: DataFrame) -> DataFrame:
-        """The requests that have not been seen before."""
-        return requests.dropDuplicates(["request_id"])
+        """All new rows, retries included."""
+        return requests
 
     def process(self, changed: DataFrame, batch: int) -> None:
-        """Append the answers to the new requests."""
-        requests = materialize(open_requests(changed, self.histories))
+        """Append the answers to the unseen requests, and only then enter those in the ledger."""
+        unseen = materialize(changed.dropDuplicates(["request_id"]))
+        if self.ledger.batches():
+            answered = within_span(self.ledger.read(), unseen, "requested_at")
+            unseen = unseen.join(answered, "request_id", "left_anti")
+        requests = open_requests(unseen, self.histories)
         self.answers.write(self.recommender.recommend(requests, key="request_id"), batch)
+        self.ledger.write(unseen.select("request_id", "requested_at"), batch)
 
     def result(self) -> DataFrame:
         """All answers so far."""

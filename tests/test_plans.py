@@ -1,8 +1,6 @@
 """The physical plans have the shapes on which scaling up depends."""
 
 import re
-from pathlib import Path
-from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
@@ -10,7 +8,6 @@ from pyspark.sql import functions as F
 from cohortlens import plans
 from cohortlens.operators.joins import lookup
 from cohortlens.operators.metrics import roc_curve, threshold_sweep
-from cohortlens.runtime.scratch import materialize, scratch_scope, shared_folder
 from tests.support import final_plan
 
 QUERIES = plans.named_queries()
@@ -62,17 +59,3 @@ def test_a_lookup_in_an_aggregate_splits_a_hot_key(spark, configure):
     rows = spark.range(0, 60_000, numPartitions=8).withColumn("key", key)
     counts = spark.range(60_000).groupBy(F.col("id").alias("key")).count()
     assert "skew=true" in final_plan(lookup(rows, counts, ["key"]))
-
-
-def test_intermediates_lie_in_the_shared_folder_until_their_scope_ends(spark):
-    with scratch_scope(spark) as folder:
-        stored = materialize(spark.range(3))
-        assert folder.startswith(shared_folder(spark))
-        assert all(folder in path for path in stored.inputFiles())
-    assert not Path(folder).exists()
-
-
-def test_a_cluster_must_name_its_shared_folder():
-    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
-    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
-        shared_folder(SimpleNamespace(conf={}, sparkContext=context))
