@@ -1,11 +1,12 @@
 """Crossing between Spark and NumPy by way of Arrow."""
 
+import pickle
 import sys
 from collections.abc import Iterable, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark import cloudpickle
+from pyspark import Broadcast, cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -16,6 +17,16 @@ def ship_with_tasks(module_name: str) -> None:
     cloudpickle.register_pickle_by_value(sys.modules[module_name])
 
 
+def share(spark: SparkSession, model: object) -> Broadcast:
+    """Broadcast an object of bounded size with its code, which a plain broadcast leaves out."""
+    return spark.sparkContext.broadcast(_Pickled(cloudpickle.dumps(model)))
+
+
+class _Pickled(bytes):
+    def __reduce__(self):
+        return pickle.loads, (bytes(self),)
+
+
 def to_matrix(vectors: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
     """A column of equally long numeric arrays, one per row of the result."""
     if isinstance(vectors, pa.ChunkedArray):

@@ -1,10 +1,12 @@
 """Intermediate results on shared storage, where they outlive any executor."""
 
+import atexit
 import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -18,16 +20,23 @@ _current_scope: ContextVar[str | None] = ContextVar("scratch_scope", default=Non
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``.
 
-    Only a local session may leave the setting out; it then gets a temporary folder.
+    Only a local session may leave the setting out; it then gets a temporary folder, which is
+    removed when Python exits. The session's own settings are never changed.
     """
     context = spark.sparkContext
     folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if folder:
         return folder.rstrip("/")
-    if not context.master.startswith("local"):
+    if context.master.partition("[")[0] != "local":
         raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="cohortlens-"))
-    return context.getCheckpointDir()
+    return _temporary_folder()
+
+
+@cache
+def _temporary_folder() -> str:
+    folder = tempfile.TemporaryDirectory(prefix="cohortlens-", ignore_cleanup_errors=True)
+    atexit.register(folder.cleanup)
+    return folder.name
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
