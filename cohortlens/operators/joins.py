@@ -15,12 +15,12 @@ MAX_BROADCAST_VALUES = 1_000_000
 def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:
     """Join many ``rows`` to a ``table`` that has one row per key.
 
-    Spark broadcasts the table if its size allows. If not, adaptive execution splits hot keys,
-    but only when both sides come straight from a shuffle, which an aggregate on the same key
-    does not. Recomputing the key gives the table a shuffle of its own.
+    Spark broadcasts the table if its size allows. If not, adaptive execution splits hot keys, but
+    only when both sides come straight from a shuffle and no later step counts on the join's
+    partitioning. Recomputing the key before and after the join ensures both, in any session.
     """
     recomputed = {name: F.when(F.col(name).isNotNull(), F.col(name)) for name in on}
-    return rows.join(table.withColumns(recomputed), list(on), how)
+    return rows.join(table.withColumns(recomputed), list(on), how).withColumns(recomputed)
 
 
 def once_per_key(
