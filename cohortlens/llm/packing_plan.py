@@ -7,22 +7,53 @@ the counts allow, which nearly always uses a length up.
 from bisect import bisect_left, bisect_right, insort
 from collections import Counter, defaultdict
 from collections.abc import Iterator, Mapping
+from itertools import chain
+from typing import NamedTuple
 
 # The lengths of the pieces in one sequence, in order.
 Layout = tuple[int, ...]
 
 
+class Tactic(NamedTuple):
+    """The most pieces that may close a gap beside long or short pieces, and which go first."""
+
+    beside_long: int
+    beside_short: int
+    even_first: bool
+
+
+TACTICS = (
+    Tactic(3, 3, even_first=True),
+    Tactic(3, 3, even_first=False),
+    Tactic(1, 3, even_first=True),
+    Tactic(1, 2, even_first=False),
+    Tactic(1, 0, even_first=False),
+)
+
+
 def plan_layouts(histogram: Mapping[int, int], capacity: int) -> Counter[Layout]:
     """How many sequences get each layout, so that every piece has one place.
 
-    Gaps are first closed exactly by one, two or three pieces; what remains goes by best fit. Pieces
-    over half the capacity need a sequence each in any case, so their gaps are served first.
+    Gaps are first closed exactly by one, two or three pieces, and what remains goes by best fit.
+    Where short pieces are scarce, spending several on one gap can leave a remainder that packs
+    badly. So the plan is made with each of the :data:`TACTICS`, until one cannot be bettered.
     """
     if any(not 0 < length <= capacity for length in histogram):
         raise ValueError(f"piece lengths must lie in 1..{capacity}")
-    stock, plan = ComplementIndex(histogram), Counter()
-
-    unfilled = Counter()
+    by_volume = -(-sum(length * count for length, count in histogram.items()) // capacity)
+    alone = sum(count for length, count in histogram.items() if 2 * length > capacity)
+    plans = []
+    for tactic in TACTICS:
+        plans.append(_plan(histogram, capacity, tactic))
+        if plans[-1].total() == max(by_volume, alone):
+            break
+    return min(plans, key=Counter.total)
+
+
+def _plan(histogram: Mapping[int, int], capacity: int, tactic: Tactic) -> Counter[Layout]:
+    """Pieces over half the capacity need a sequence each in any case, so they are served first."""
+    stock = ComplementIndex(histogram, tactic.beside_long, tactic.even_first)
+    plan, unfilled = Counter(), Counter()
     for length in [length for length in reversed(stock.lengths) if 2 * length > capacity]:
         gap = capacity - length
         while stock.counts[length] and (filling := stock.filling((length,), gap)) is not None:
@@ -30,7 +61,8 @@ def plan_layouts(histogram: Mapping[int, int], capacity: int) -> Counter[Layout]
         unfilled[(length,)] = stock.take((length,))
     plan += _best_fit(stock, +unfilled, capacity, may_open=False)
 
-    for length in stock.lengths[::-1]:
+    stock = ComplementIndex(stock.counts, tactic.beside_short, tactic.even_first)
+    for length in stock.lengths[::-1] if tactic.beside_short else ():
         while stock.counts[length] and (layout := _exact_layout(stock, length, capacity)):
             plan[layout] += stock.take(layout)
     return plan + _best_fit(stock, Counter(), capacity, may_open=True)
@@ -39,14 +71,14 @@ def plan_layouts(histogram: Mapping[int, int], capacity: int) -> Counter[Layout]
 class ComplementIndex:
     """The pieces still available, with a hash index from a sum to the lengths that make it.
 
-    A sum's entry lists singles, then pairs, then triples, the most even first, so that short pieces
-    are saved for narrow gaps. Entries are generated as they are needed, and a combination is
-    dropped for good once it has run out.
+    A sum's entry lists singles, then pairs, then triples, up to ``most_pieces``. Entries are
+    generated as they are needed, and a combination is dropped for good once it has run out.
     """
 
-    def __init__(self, histogram: Mapping[int, int]):
+    def __init__(self, histogram: Mapping[int, int], most_pieces: int, even_first: bool):
         self.counts = +Counter(histogram)
         self.lengths = sorted(self.counts)
+        self._most_pieces, self._even_first = most_pieces, even_first
         self._entries: dict[int, tuple[list[Layout], Iterator[Layout]]] = {}
 
     def times(self, layout: Layout) -> int:
@@ -63,7 +95,7 @@ class ComplementIndex:
         return times
 
     def filling(self, begun: Layout, gap: int) -> Layout | None:
-        """Up to three lengths that add up to the gap and are available on top of ``begun``."""
+        """Lengths that add up to the gap and are available on top of ``begun``."""
         if gap == 0:
             return ()
         if gap not in self._entries:
@@ -80,28 +112,30 @@ class ComplementIndex:
         return None
 
     def _combinations(self, total: int) -> Iterator[Layout]:
-        if self.counts[total]:
-            yield (total,)
-        yield from self._pairs(total, 1)
-        for least in self._descending(total // 3, total - 2 * max(self.lengths, default=0)):
+        by_size = [(total,)], self._pairs(total, 1), self._triples(total)
+        return chain.from_iterable(by_size[: self._most_pieces])
+
+    def _pairs(self, total: int, least: int) -> Iterator[Layout]:
+        shorter = self._shortest_parts(least, total // 2)
+        return ((total - length, length) for length in shorter if self.counts.get(total - length))
+
+    def _triples(self, total: int) -> Iterator[Layout]:
+        for least in self._shortest_parts(total - 2 * max(self.lengths, default=0), total // 3):
             for pair in self._pairs(total - least, least):
                 if not self.counts[least]:
                     break
                 yield (*pair, least)
 
-    def _pairs(self, total: int, least: int) -> Iterator[Layout]:
-        shorter = self._descending(total // 2, least)
-        return ((total - length, length) for length in shorter if self.counts.get(total - length))
-
-    def _descending(self, greatest: int, least: int) -> list[int]:
-        ascending = self.lengths
-        return ascending[bisect_left(ascending, least) : bisect_right(ascending, greatest)][::-1]
+    def _shortest_parts(self, least: int, greatest: int) -> list[int]:
+        lengths = self.lengths
+        within = lengths[bisect_left(lengths, least) : bisect_right(lengths, greatest)]
+        return within[::-1] if self._even_first else within
 
 
 def _exact_layout(stock: ComplementIndex, opener: int, capacity: int) -> Layout | None:
     """A full sequence that begins with ``opener``.
 
-    While three pieces cannot close the gap, the longest that fits narrows it.
+    While no combination closes the gap, the longest piece that fits narrows it.
     """
     begun, gap = (opener,), capacity - opener
     while (filling := stock.filling(begun, gap)) is None:
