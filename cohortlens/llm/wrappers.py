@@ -26,6 +26,9 @@ from cohortlens.llm.columns import spare_name, text_or_empty
 from cohortlens.operators.joins import broadcast_if_small, lookup
 from cohortlens.runtime.scratch import materialize
 
+# The elements that mark a page's content, narrowest first, and what class names call an article.
+_LANDMARKS = ("article", "main")
+_ARTICLE_NAMES = frozenset({"article", "entry", "post", "story"})
 _MAX_REMEMBERED_MATCHES = 100_000
 _NOTHING: dom.Outline = ("", ())
 _NODE_TEXT = pa.struct(dict.fromkeys(["node", "digest", "chars", "linked"], pa.int64()))
@@ -191,12 +194,13 @@ def _candidates(nodes: list[dom.Node], blocks: list[dom.Block]) -> tuple[set[dom
     for node in (node for node in nodes[1:] if node.parent in landmark):
         outer, marks = landmark[node.parent], node.furniture_marks()
         # An article's own header has its title, and some sites wrap it all in a marked element.
-        own_header = outer and marks == {"header"}
-        wraps_page = 2 * chars[node] > chars[nodes[0]] and node.tag != "header"
-        if not marks or node in headed and (own_header or wraps_page):
-            opens = node.tag in ("article", "main") and outer != "article"
+        names_article = not _ARTICLE_NAMES.isdisjoint(node.label.split())
+        own_header = (outer or names_article) and marks == {"header"}
+        most_of_page = 2 * chars[node] > chars[nodes[0]] and node.tag != "header"
+        if not marks or node in headed and (own_header or most_of_page or node.tag in _LANDMARKS):
+            opens = node.tag in _LANDMARKS and outer != "article"
             landmark[node] = node.tag if opens else outer
-    for tag in ("article", "main"):
+    for tag in _LANDMARKS:
         inside = {node for node, nearest in landmark.items() if nearest == tag}
         if any(block.node in inside for block in blocks):
             return inside, True
