@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from cohortlens.domain import COURSE, ENROLMENT
 from cohortlens.functions.bitsets import WORD_BITS, bit_set, set_size
 from cohortlens.functions.numeric import nan_to_null
-from cohortlens.operators.joins import lookup
+from cohortlens.operators.joins import broadcast_if_small, lookup
 
 
 @dataclass(frozen=True)
@@ -29,16 +29,18 @@ def with_activity_types(clicks: DataFrame, sites: DataFrame) -> TypedClicks:
     A site that is listed twice has its greatest type, so it never multiplies clicks. Clicks on
     unknown or untyped sites are kept and have no type.
 
-    Up to 64 types are counted as bits of one word. More types are counted as sets of names, and
-    so are streams, whose saved state must stay valid when new types appear.
+    Up to 64 types are counted as bits of one word, and more as sets of names. The sites are
+    broadcast if their counted number allows; otherwise the join splits a much visited one.
     """
     typed_sites = sites.where(F.col("activity_type").isNotNull())
+    per_type = dict(typed_sites.groupBy("activity_type").count().take(WORD_BITS + 1))
+    names = sorted(per_type) if len(per_type) <= WORD_BITS else None
+    site_count = typed_sites.count() if names is None else sum(per_type.values())
 
     def joined(activity: Column) -> DataFrame:
         site_types = typed_sites.groupBy("id_site").agg(F.max(activity).alias("activity"))
-        return lookup(clicks, site_types, ["id_site"])
+        return lookup(clicks, broadcast_if_small(site_types, 2 * site_count), ["id_site"])
 
-    names = None if clicks.isStreaming else _few_type_names(typed_sites)
     if names is None:
         seen = F.collect_set("activity")
         return TypedClicks(joined(F.col("activity_type")), F.size(seen).cast("bigint"), seen)
@@ -63,8 +65,3 @@ def course_submissions(submissions: DataFrame, assessments: DataFrame) -> DataFr
         nan_to_null("score").alias("score"),
         (F.col("date_due").cast("long") - F.col("date_submitted")).alias("lead_time"),
     )
-
-
-def _few_type_names(sites: DataFrame) -> list[str] | None:
-    found = sites.select("activity_type").distinct().take(WORD_BITS + 1)
-    return sorted(row.activity_type for row in found) if len(found) <= WORD_BITS else None

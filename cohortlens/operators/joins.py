@@ -19,7 +19,7 @@ def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "lef
     only when both sides come straight from a shuffle and no later step counts on the join's
     partitioning. Recomputing the key before and after the join ensures both, in any session.
     """
-    recomputed = {name: F.when(F.col(name).isNotNull(), F.col(name)) for name in on}
+    recomputed = {name: F.greatest(name, name) for name in on}
     return rows.join(table.withColumns(recomputed), list(on), how).withColumns(recomputed)
 
 
@@ -66,13 +66,6 @@ def attach_summary(rows: DataFrame, summary: DataFrame, by: Sequence[str]) -> Da
     )
 
 
-def within_span(stored: DataFrame, changes: DataFrame, column: str) -> DataFrame:
-    """The stored rows within the changes' range of a column, so that a scan skips the others."""
-    ends = changes.agg(F.min(column).cast("string"), F.max(column).cast("string")).first()
-    least, greatest = (F.lit(end).cast(stored.schema[column].dataType) for end in ends)
-    return stored.where(F.col(column).between(least, greatest))
-
-
 def stack(parts: Iterable[DataFrame]) -> DataFrame:
     """All rows of all parts. A column that a part lacks is null in its rows."""
     return reduce(lambda top, rest: top.unionByName(rest, allowMissingColumns=True), parts)

@@ -6,8 +6,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from cohortlens import plans
+from cohortlens.operators import alerts, risk_models
+from cohortlens.operators.calibration import Sigmoid
 from cohortlens.operators.joins import lookup
 from cohortlens.operators.metrics import roc_curve, threshold_sweep
+from cohortlens.operators.risk_models import CalibratedModel
+from cohortlens.operators.trees import TreeEnsemble
+from cohortlens.sources.tables import Tables
+from cohortlens.streaming.early_warning import LiveEarlyActivity
 from tests.support import final_plan
 
 QUERIES = plans.named_queries()
@@ -46,16 +52,44 @@ def test_a_curve_is_summed_by_range_and_not_by_model(spark):
     assert shuffle_keys(final_plan(roc_curve(threshold_sweep(scored)))) == ["model, _range"]
 
 
-def test_a_lookup_in_an_aggregate_splits_a_hot_key(spark, configure):
-    configure(
-        {
-            "spark.sql.autoBroadcastJoinThreshold": "-1",
-            "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
-            "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
-            "spark.sql.shuffle.partitions": "50",
-        }
-    )
+@pytest.fixture
+def plain_session(spark):
+    """A caller's own session: without the library's defaults, and with no automatic broadcast."""
+    session = spark.newSession()
+    assert session.conf.get("spark.sql.adaptive.forceOptimizeSkewedJoin") == "false"
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    return session
+
+
+def test_a_lookup_in_an_aggregate_splits_a_hot_key(plain_session):
+    settings = {
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
+        "spark.sql.shuffle.partitions": "50",
+    }
+    for name, value in settings.items():
+        plain_session.conf.set(name, value)
     key = F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id"))
-    rows = spark.range(0, 60_000, numPartitions=8).withColumn("key", key)
-    counts = spark.range(60_000).groupBy(F.col("id").alias("key")).count()
-    assert "skew=true" in final_plan(lookup(rows, counts, ["key"]))
+    rows = plain_session.range(0, 60_000, numPartitions=8).withColumn("key", key)
+    counts = plain_session.range(60_000).groupBy(F.col("id").alias("key")).count()
+    joined = lookup(rows, counts, ["key"])
+    assert "skew=true" in final_plan(joined)
+    assert "skew=true" in final_plan(joined.groupBy("key").sum("id", "count"))
+
+
+def test_a_stream_broadcasts_the_counted_sites(plain_session, odd_dir, tmp_path):
+    tables, plans_seen = Tables(plain_session, odd_dir), []
+    job = LiveEarlyActivity(tables, tmp_path / "inbox", tmp_path / "output")
+    job.store.totals.write = lambda rows, batch: plans_seen.append(final_plan(rows))
+    job.process(job.changes(tables.clicks), 0)
+    assert re.search(r"BroadcastHashJoin \[id_site", plans_seen[0])
+
+
+def test_the_dashboard_works_only_on_running_enrolments(plain_session, odd_dir, monkeypatch):
+    untrained = CalibratedModel(((TreeEnsemble(("gender",), ()), Sigmoid(0.0, 0.0)),))
+    monkeypatch.setattr(risk_models, "fit_calibrated", lambda train: untrained)
+    monkeypatch.setattr(alerts, "dashboard_rows", lambda *parts: parts)
+    running = Tables(plain_session, odd_dir).enrolments.where("final_result IS NULL")
+    students = set(running.select("id_student").collect())
+    for part in QUERIES["advisor_dashboard_rows"](plain_session, odd_dir):
+        assert set() < set(part.select("id_student").collect()) <= students
