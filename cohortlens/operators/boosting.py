@@ -1,43 +1,35 @@
-"""Second-order gradient boosting under log loss, built on Spark ML's tree learner.
+"""Gradient-boosted trees under log loss, fitted by Spark ML and kept as a table of nodes.
 
-Spark's ``GBTClassifier`` follows the gradient alone, leaves its first tree unshrunk and has no
-minimum child weight, so it overfits these cohorts. A Newton step is a least-squares fit of
-``gradient / hessian`` weighted by the hessian, and Spark ML's regression trees can make that fit.
-
-Trees are grown in stages. The trees of a stage share the same gradients and the same passes over
-the data, each with its own sample of rows and features, which divides the number of passes by
-``trees_per_stage``. A value of 1 gives strictly sequential boosting.
+Every tree is fitted to the errors that all earlier ones leave. Spark bins the features once and
+keeps them cached; only each row's running prediction is checkpointed to shared storage.
 """
 
-import json
 import math
-import re
-from collections import defaultdict
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 
-import numpy as np
-from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
-from pyspark.sql import Column, DataFrame
+from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
+from pyspark.ml.functions import array_to_vector
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortlens.domain import ENROLMENT, SEED
-from cohortlens.functions.numeric import sigmoid
 from cohortlens.operators.trees import MAX_DEPTH, ROOT, Node, TreeEnsemble, feature_array
-from cohortlens.runtime.scratch import scratch_scope
+from cohortlens.runtime.scratch import enable_checkpoints, scratch_scope
 
-_MIN_TREE_ROWS_PER_TASK = 50_000
+_TREE_ROWS_OF_ONE_TASK = 50_000
 _MAX_ROWS_PER_TASK = 1_000_000
-_MIN_CURVATURE = 1e-12
-
-# A split or a leaf in Spark ML's description of a forest, which lists nodes depth first.
-_NODE_LINE = re.compile(r"If \(feature (\d+) <= (\S+)\)|Predict:")
+# The greatest second derivative of the log loss, per unit of a row's weight.
+_MAX_CURVATURE = 0.25
 
 
 @dataclass(frozen=True)
 class BoostingSettings:
-    """Settings of the boosted trees. ``min_child_weight`` is the least hessian sum of a leaf."""
+    """Settings of the boosted trees.
+
+    ``min_child_weight`` is in the usual unit of boosting, the curvature of the loss. A row has at
+    most a quarter of its class weight in that unit, so a leaf needs four times as much class weight.
+    """
 
     trees: int = 300
     max_depth: int = 6
@@ -45,8 +37,6 @@ class BoostingSettings:
     min_child_weight: float = 5.0
     row_share: float = 0.8
     feature_share: float = 0.8
-    leaf_penalty: float = 1.0
-    trees_per_stage: int = 10
     seed: int = SEED
 
     def __post_init__(self) -> None:
@@ -55,15 +45,15 @@ class BoostingSettings:
 
 
 def training_vectors(
-    training: DataFrame, features: Sequence[str], count: int, trees_at_once: int
+    training: DataFrame, features: Sequence[str], count: int, trees_at_once: int = 1
 ) -> DataFrame:
-    """The ``count`` training rows as vectors, laid out so that a seed draws the same samples.
+    """The ``count`` training rows as vectors, laid out by the data alone.
 
-    Every task shuffles a full set of split statistics per pass, so tasks are kept large.
+    Spark draws its samples per partition, so a seed then gives one model on any cluster. Every task
+    shuffles a full set of split statistics per pass, so the tasks grow more slowly than the rows.
     """
-    cores = training.sparkSession.sparkContext.defaultParallelism
-    worthwhile = min(math.ceil(count * trees_at_once / _MIN_TREE_ROWS_PER_TASK), cores)
-    tasks = max(worthwhile, math.ceil(count / _MAX_ROWS_PER_TASK))
+    worthwhile = math.sqrt(count * trees_at_once / _TREE_ROWS_OF_ONE_TASK)
+    tasks = math.ceil(max(worthwhile, count / _MAX_ROWS_PER_TASK))
     ordered = training.repartition(tasks, *ENROLMENT).sortWithinPartitions(*ENROLMENT)
     vector = array_to_vector(feature_array(features)).alias("features")
     return ordered.select(vector, "target", "class_weight")
@@ -74,123 +64,51 @@ def fit_boosted_trees(
 ) -> TreeEnsemble:
     """Fit boosted trees to the 0/1 ``target``, with each enrolment weighing its ``class_weight``.
 
-    The rows and their log-odds so far are written to shared storage at every stage, so a lost
-    executor costs no more than the current stage. Two folders take turns to hold them.
+    The first tree is the starting guess and counts in full; the learning rate shrinks the others.
     """
-    count = training.count()
+    count, weight = training.agg(F.count("*"), F.round(F.sum("class_weight"), 3)).first()
     if count == 0:
         return TreeEnsemble(tuple(features), ())
-    rows = training_vectors(training, features, count, settings.trees_per_stage)
-    rows = rows.withColumn("margin", F.lit(0.0))
-    nodes: list[Node] = []
-    with scratch_scope(training.sparkSession) as folder:
-        for stage, first_tree in enumerate(range(0, settings.trees, settings.trees_per_stage)):
-            rows = _store_with_gradients(rows, f"{folder}/{stage % 2}")
-            forest = _grow_trees(rows, first_tree, settings)
-            routed = forest.transform(rows).withColumn("leaves", vector_to_array("leaves"))
-            trees = _weigh_trees(routed, _read_trees(forest, first_tree), settings)
-            nodes += [node for tree in trees for node in tree]
-            rows = routed.withColumn("margin", F.col("margin") + _leaf_value_sum(trees))
-    return TreeEnsemble(tuple(features), tuple(sorted(nodes)))
-
-
-def _store_with_gradients(rows: DataFrame, path: str) -> DataFrame:
-    """Write the rows with their ``hessian`` and Newton ``step``, and read them back."""
-    risk = sigmoid(F.col("margin"))
-    curvature = F.greatest(risk * (1 - risk), F.lit(_MIN_CURVATURE))
-    stored = rows.select(
-        "features",
-        "target",
-        "class_weight",
-        "margin",
-        (curvature * F.col("class_weight")).alias("hessian"),
-        ((F.col("target") - risk) / curvature).alias("step"),
-    )
-    stored.write.mode("overwrite").parquet(path)
-    return rows.sparkSession.read.schema(stored.schema).parquet(path)
-
-
-def _grow_trees(
-    rows: DataFrame, first_tree: int, settings: BoostingSettings
-) -> RandomForestRegressionModel:
-    least_share = settings.min_child_weight / rows.agg(F.sum("hessian")).first()[0]
+    least_share = settings.min_child_weight / _MAX_CURVATURE / weight
     can_split = least_share < 0.5
-    learner = RandomForestRegressor(
-        labelCol="step",
-        weightCol="hessian",
-        leafCol="leaves",
-        numTrees=min(settings.trees_per_stage, settings.trees - first_tree),
+    learner = GBTClassifier(
+        labelCol="target",
+        weightCol="class_weight",
+        maxIter=settings.trees,
         maxDepth=settings.max_depth if can_split else 0,
+        stepSize=settings.learning_rate,
         minWeightFractionPerNode=least_share if can_split else 0.0,
-        bootstrap=False,
         subsamplingRate=settings.row_share,
         featureSubsetStrategy=str(float(settings.feature_share)),
-        seed=int(np.random.default_rng([settings.seed, first_tree]).integers(2**31)),
-    )
-    return learner.fit(rows)
-
-
-def _read_trees(forest: RandomForestRegressionModel, first_tree: int) -> Iterator[list[Node]]:
-    """The splits and leaves of each tree, in the order in which Spark ML numbers the leaves."""
-    number, tree, pending = first_tree, [], [ROOT]
-    for feature, threshold in _NODE_LINE.findall(forest.toDebugString):
-        position = pending.pop()
-        if feature:
-            tree.append(Node(number, position, int(feature), float(threshold)))
-            pending += [2 * position + 1, 2 * position]
-        else:
-            tree.append(Node(number, position))
-        if not pending:
-            yield tree
-            number, tree, pending = number + 1, [], [ROOT]
-    if tree or number - first_tree != forest.getOrDefault("numTrees"):
-        raise RuntimeError("this version of Spark describes its forests in an unknown way")
-
-
-def _weigh_trees(
-    routed: DataFrame, trees: Iterator[list[Node]], settings: BoostingSettings
-) -> list[list[Node]]:
-    """Fill in values, weights and gains from the sums of the rows that reach each leaf."""
-    leaves = routed.select("*", F.posexplode("leaves").alias("tree", "leaf"))
-    sums = leaves.groupBy("tree", "leaf").agg(
-        F.sum(F.col("step") * F.col("hessian")), F.sum("hessian"), F.sum("class_weight")
+        seed=settings.seed,
     )
-    by_tree = defaultdict(dict)
-    for tree, leaf, *totals in sums.collect():
-        by_tree[tree][int(leaf)] = np.array(totals)
-    return [_weigh_tree(tree, by_tree[index], settings) for index, tree in enumerate(trees)]
-
-
-def _weigh_tree(
-    tree: list[Node], leaf_sums: dict[int, np.ndarray], settings: BoostingSettings
-) -> list[Node]:
-    leaves = [node.position for node in tree if node.feature is None]
-    sums = defaultdict(lambda: np.zeros(3))
-    for leaf, totals in leaf_sums.items():
-        for levels_up in range(leaves[leaf].bit_length()):
-            sums[leaves[leaf] >> levels_up] += totals
-
-    def newton_step(position: int) -> float:
-        descent, hessian, _ = sums[position]
-        return float(descent / (hessian + settings.leaf_penalty))
-
-    def improvement(position: int) -> float:
-        return newton_step(position) * float(sums[position][0])
-
-    def weigh(node: Node) -> Node:
-        at = node.position
-        node = node._replace(weight=float(sums[at][2]))
-        if node.feature is None:
-            return node._replace(value=settings.learning_rate * newton_step(at))
-        gain = improvement(2 * at) + improvement(2 * at + 1) - improvement(at)
-        return node._replace(gain=max(gain, 0.0))
-
-    return [weigh(node) for node in tree]
-
-
-def _leaf_value_sum(trees: Sequence[list[Node]]) -> Column:
-    """What the trees add to a row's log-odds, looked up by the ``leaves`` that it reaches."""
-    values = [[node.value for node in tree if node.feature is None] for tree in trees]
-    table = F.from_json(F.lit(json.dumps(values)), "array<array<double>>")
-    reached = F.zip_with(table, "leaves", lambda tree, leaf: tree[leaf.cast("int")])
-    return F.aggregate(reached, F.lit(0.0), lambda total, value: total + value)
+    enable_checkpoints(training.sparkSession)
+    # Without this cut, each of the fit's thousands of stages would carry the whole feature plan.
+    vectors = training_vectors(training, features, count).checkpoint()
+    nodes = _saved_nodes(training.sparkSession, learner.fit(vectors))
+    return TreeEnsemble(tuple(features), tuple(sorted(nodes)))
+
+
+def _saved_nodes(spark: SparkSession, model: GBTClassificationModel) -> list[Node]:
+    """All nodes, from the table in which Spark ML saves them. Its margins are half the log-odds."""
+    with scratch_scope(spark) as folder:
+        model.write().session(spark).save(f"{folder}/model")
+        saved = spark.read.parquet(f"{folder}/model/data").select("treeID", "nodeData.*")
+        records = {(row["treeID"], row["id"]): row for row in saved.toArrow().to_pylist()}
+    weights = enumerate(model.treeWeights)
+    return [node for tree, weight in weights for node in _subtree(records, tree, 2 * weight)]
+
+
+def _subtree(
+    records: Mapping[tuple, dict], tree: int, scale: float, number: int = 0, position: int = ROOT
+) -> Iterator[Node]:
+    record = records[tree, number]
+    weight, split = record["impurityStats"][0], record["split"]
+    if record["leftChild"] < 0:
+        # A sample of very few rows can be empty, and its tree then adds nothing.
+        yield Node(tree, position, value=scale * record["prediction"], weight=weight or 1.0)
+        return
+    feature, threshold = split["featureIndex"], split["leftCategoriesOrThreshold"][0]
+    yield Node(tree, position, feature, threshold, weight=weight, gain=record["gain"] * weight)
+    yield from _subtree(records, tree, scale, record["leftChild"], 2 * position)
+    yield from _subtree(records, tree, scale, record["rightChild"], 2 * position + 1)

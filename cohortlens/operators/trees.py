@@ -1,6 +1,6 @@
 """A fitted sum of decision trees, kept as a table of nodes and applied to Arrow batches."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -10,7 +10,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from cohortlens.functions.numeric import TIE_DECIMALS, sigmoid
-from cohortlens.runtime.arrow import ship_with_tasks, to_matrix
+from cohortlens.runtime.arrow import from_matrix, ship_with_tasks, to_matrix
 
 ROOT = 1
 
@@ -67,10 +67,22 @@ class TreeEnsemble:
 
         @F.arrow_udf("double")
         def tree_margin(inputs: pa.Array) -> pa.Array:
-            return pa.array(_add_leaf_values(tables, to_matrix(inputs, width)))
+            values = _leaf_values(tables, to_matrix(inputs, width))
+            return pa.array(sum(values, np.zeros(len(inputs))))
 
         return tree_margin(feature_array(self.features))
 
+    def margins_by_round(self) -> Column:
+        """The log-odds after each of the trees, of which there must be one at least."""
+        tables, width = [_route_table(tree) for tree in self.trees()], len(self.features)
+
+        @F.arrow_udf("array<double>")
+        def tree_margins(inputs: pa.Array) -> pa.Array:
+            values = list(_leaf_values(tables, to_matrix(inputs, width)))
+            return from_matrix(np.cumsum(values, axis=0).T)
+
+        return tree_margins(feature_array(self.features))
+
     def risk(self) -> Column:
         """The uncalibrated probability of the positive class."""
         return sigmoid(self.margin())
@@ -89,16 +101,15 @@ def _route_table(tree: dict[int, Node]) -> tuple[np.ndarray, np.ndarray, np.ndar
     return features, thresholds, values
 
 
-def _add_leaf_values(tables: Sequence[tuple], inputs: np.ndarray) -> np.ndarray:
+def _leaf_values(tables: Sequence[tuple], inputs: np.ndarray) -> Iterator[np.ndarray]:
+    """For each tree, the value of the leaf that each row reaches."""
     cells, row_starts = inputs.ravel(), np.arange(len(inputs)) * inputs.shape[1]
-    margins = np.zeros(len(inputs))
     for features, thresholds, values in tables:
         positions = np.full(len(inputs), ROOT)
         for _ in range(len(values).bit_length() - 2):
             beyond = cells[row_starts + features[positions]] > thresholds[positions]
             positions = 2 * positions + beyond
-        margins += values[positions]
-    return margins
+        yield values[positions]
 
 
 ship_with_tasks(__name__)

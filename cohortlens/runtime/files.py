@@ -1,5 +1,7 @@
 """The few file operations that the jobs need, on any file system that Spark can reach."""
 
+import uuid
+
 from pyspark.sql import SparkSession
 
 
@@ -22,11 +24,12 @@ def same_location(spark: SparkSession, path: str, other: str) -> bool:
 
 
 def list_names(spark: SparkSession, folder: str) -> list[str]:
-    """Sorted names of a folder's entries; none if the folder does not exist."""
+    """Sorted names of a folder's entries, but for hidden ones; none if the folder does not exist."""
     system, location = locate(spark, folder)
     if not system.exists(location):
         return []
-    return sorted(status.getPath().getName() for status in system.listStatus(location))
+    names = (status.getPath().getName() for status in system.listStatus(location))
+    return sorted(name for name in names if not name.startswith("."))
 
 
 def make_folder(spark: SparkSession, folder: str) -> None:
@@ -39,3 +42,27 @@ def touch(spark: SparkSession, path: str) -> None:
     """Create an empty marker file, along with its parent folders, unless it exists."""
     system, location = locate(spark, path)
     system.createNewFile(location)
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Create a small file, which readers see whole or not at all. The path must not be taken."""
+    system, location = locate(spark, path)
+    _, draft = locate(spark, f"{str(path).rpartition('/')[0]}/.draft-{uuid.uuid4().hex}")
+    stream = system.create(draft, False)
+    try:
+        stream.write(text.encode())
+    finally:
+        stream.close()
+    if system.exists(location) or not system.rename(draft, location):
+        system.delete(draft, False)
+        raise FileExistsError(path)
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """The content of a small file."""
+    system, location = locate(spark, path)
+    stream = system.open(location)
+    try:
+        return bytes(stream.readAllBytes()).decode()
+    finally:
+        stream.close()

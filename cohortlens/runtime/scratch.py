@@ -2,6 +2,7 @@
 
 import atexit
 import tempfile
+import threading
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -15,6 +16,7 @@ from cohortlens.runtime.files import locate
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 _current_scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
+_checkpoint_lock = threading.Lock()
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -39,6 +41,13 @@ def _temporary_folder() -> str:
     return folder.name
 
 
+def enable_checkpoints(spark: SparkSession) -> None:
+    """Let Spark ML checkpoint to the shared folder, if the session has no place for that yet."""
+    with _checkpoint_lock:
+        if spark.sparkContext.getCheckpointDir() is None:
+            spark.sparkContext.setCheckpointDir(shared_folder(spark))
+
+
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """A new, empty folder on shared storage.
 

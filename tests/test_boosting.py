@@ -7,13 +7,14 @@ from dataclasses import replace
 import numpy as np
 import pytest
 
-from cohortlens.operators import alerts, explain
+from cohortlens.operators import alerts, boosting, explain
 from cohortlens.operators.boosting import BoostingSettings, fit_boosted_trees
+from cohortlens.operators.risk_models import fit_forest
 from cohortlens.operators.trees import ROOT, Node, TreeEnsemble
 from cohortlens.runtime.arrow import small_table
 
 FEATURES = ("wide", "coarse", "flag", "noise", "constant")
-SETTINGS = BoostingSettings(trees=7, trees_per_stage=3, learning_rate=0.2)
+SETTINGS = BoostingSettings(trees=7, learning_rate=0.2)
 
 
 @pytest.fixture(scope="module")
@@ -71,27 +72,40 @@ def shapley_by_enumeration(model, row):
     return effects / math.factorial(len(row))
 
 
-def test_leaves_take_shrunken_newton_steps(model, cases, training):
+def test_each_tree_is_fitted_to_the_errors_left_by_all_earlier_ones(cases, training):
     inputs, targets, weights = cases
+    settings = replace(SETTINGS, trees=12, row_share=1.0)
+    model = fit_boosted_trees(training, FEATURES, settings)
     trees, margins = model.trees(), np.zeros(len(inputs))
-    assert len(trees) == SETTINGS.trees
-    assert max(max(tree).bit_length() - 1 for tree in trees) == SETTINGS.max_depth
+    assert len(trees) == settings.trees
+    assert max(max(tree).bit_length() - 1 for tree in trees) == settings.max_depth
     for number, tree in enumerate(trees):
-        if number % SETTINGS.trees_per_stage == 0:
-            risks = 1 / (1 + np.exp(-margins))
+        errors = targets - 1 / (1 + np.exp(-margins))
+        # Spark descends in half log-odds, where the gradient is four times the error.
+        step = 2 * 4 * settings.learning_rate if number else 4
         reached = np.array([leaf_of(tree, row) for row in inputs])
         for position in set(reached):
             here = weights * (reached == position)
-            hessian = here @ (risks * (1 - risks))
-            step = here @ (targets - risks) / (hessian + SETTINGS.leaf_penalty)
-            assert hessian >= SETTINGS.min_child_weight
-            assert tree[position].value == pytest.approx(SETTINGS.learning_rate * step)
-            assert tree[position].weight == here.sum()
+            assert tree[position].weight == here.sum() >= 4 * settings.min_child_weight
+            assert tree[position].value == pytest.approx(step * np.average(errors, weights=here))
         margins += [tree[position].value for position in reached]
     predicted = training.orderBy("id_student").select(model.margin()).collect()
     assert np.ravel(predicted) == pytest.approx(margins)
 
 
+def test_the_models_do_not_depend_on_the_number_of_cores(spark, training, monkeypatch):
+    monkeypatch.setattr(boosting, "_TREE_ROWS_OF_ONE_TASK", 200)
+
+    def risks(cores):
+        monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", cores)
+        rows = training.repartition(cores)
+        boosted = fit_boosted_trees(rows, FEATURES, replace(SETTINGS, trees=3))
+        scored = fit_forest(rows, FEATURES, trees=5).with_risk(training).orderBy("id_student")
+        return np.array(scored.select("risk", boosted.risk()).collect())
+
+    assert risks(2) == pytest.approx(risks(5))
+
+
 def test_the_fit_does_not_depend_on_the_input_layout(model, training):
     again = fit_boosted_trees(training.repartition(3), FEATURES, SETTINGS)
     assert [node[:4] for node in again.nodes] == [node[:4] for node in model.nodes]
@@ -126,7 +140,7 @@ def test_summaries_rank_the_planted_feature_first(spark, model, training):
     assert summary.mean_abs_contribution.values == pytest.approx(means.nlargest(4).values)
     assert summary.impact_rank.tolist() == [1, 2, 3, 4]
 
-    importance = explain.feature_importance(spark, model).toPandas()
+    importance = explain.feature_importance(spark, model, per_split=False).toPandas()
     assert importance.feature.iloc[[0, -1]].tolist() == ["wide", "constant"]
     assert importance.importance.sum() == pytest.approx(1)
     assert importance.is_risk_driver.tolist() == [True] * 3 + [False] * 2
