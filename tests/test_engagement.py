@@ -8,7 +8,7 @@ import pytest
 
 from cohortlens.operators import archetypes, engagement
 from cohortlens.operators.archetypes import STEPS
-from cohortlens.operators.kmeans import fit_kmeans
+from cohortlens.operators.kmeans import fit_kmeans, run_starts
 from cohortlens.operators.weekly import WEEKLY_FEATURES
 from cohortlens.plans import engagement as queries
 from cohortlens.plans import engagement_sql
@@ -134,3 +134,24 @@ def test_kmeans_counts_copies_and_copes_with_few_points(spark):
     assert sorted(fitted[2].centres.ravel()) == pytest.approx([0.1, 100])
     assert [fitted[k].inertia for k in (2, 3, 4)] == pytest.approx([90, 0, 0])
     assert sorted(fitted[4].centres.ravel()) == [0, 1, 100]
+
+
+@pytest.mark.parametrize(
+    ("counts", "starts", "max_passes"), [([4], 20, 300), (range(2, 8), 10, 6)], ids=["four", "elbow"]
+)
+def test_every_start_converges_or_uses_all_passes(spark, trajectories, counts, starts, max_passes):
+    rows = small_table(spark, trajectories, ", ".join(f"{name} double" for name in STEPS))
+    ends = run_starts(rows, STEPS, counts, starts, tolerance=1e-4, max_passes=max_passes)
+    assert {k: len(found) for k, found in ends.items()} == dict.fromkeys(counts, starts)
+    for end in (end for found in ends.values() for end in found):
+        nearest = squared_distances(trajectories, end.centres).argmin(axis=1)
+        means = pd.DataFrame(trajectories).groupby(nearest).transform("mean").values
+        gain = 1 - ((trajectories - means) ** 2).sum() / end.inertia
+        assert end.converged == (gain <= 1e-4)
+        assert end.converged or end.passes == max_passes
+
+
+def test_a_rare_far_point_is_found_among_many(spark):
+    points = spark.range(20_000).selectExpr("IF(id = 777, 1e6, id / 20000) AS x")
+    ends = run_starts(points, ["x"], [2], starts=5)[2]
+    assert [end.centres.max() for end in ends] == pytest.approx([1e6] * 5)
