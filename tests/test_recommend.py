@@ -98,6 +98,22 @@ def test_factors_are_the_leading_singular_vectors(spark, odd_dir, dense, monkeyp
     assert_same_rows(records(queries.course_factors(spark, odd_dir)), expected, tolerance=1e-7)
 
 
+@pytest.mark.parametrize("dense_limit", [factors.MAX_DENSE_MODULES, 0])
+@pytest.mark.parametrize("modules", [6, 120])
+def test_a_matrix_of_rank_two_still_has_four_factors(spark, monkeypatch, dense_limit, modules):
+    monkeypatch.setattr(factors, "MAX_DENSE_MODULES", dense_limit)
+    results = [
+        (f"M{module}", student, "Pass" if (module < 2) == (student < 3) else "Fail")
+        for module in range(modules)
+        for student in range(8)
+    ]
+    rows = [(module, "2013J", student, *[None] * 8, result) for module, student, result in results]
+    fitted = factors.fit_course_factors(table(spark, "student_info", rows))
+    assert fitted.singular_values**2 == pytest.approx([5 * (modules - 2), 6, 0, 0])
+    assert fitted.loadings.T @ fitted.loadings == pytest.approx(np.eye(4))
+    assert fitted.report(spark).count() == 4 * modules
+
+
 def test_student_factors_project_the_pass_matrix(spark, odd_dir, dense):
     loadings = dense.vectors["collaborative"]
     signs = np.sign(loadings[abs(loadings).argmax(axis=0), range(4)])
