@@ -62,7 +62,7 @@ def train_model(
         train, _ = splits.temporal_split(build_features(Tables(spark, input_dir, input_format)))
         model = risk_models.fit_calibrated(materialize(train), settings=settings)
     model_dir = Outputs(spark, output_dir).path(RISK_MODEL)
-    model.save(spark, model_dir, mode="overwrite")
+    model.save(spark, model_dir)
     return model_dir
 
 
@@ -99,7 +99,7 @@ def _results(tables: Tables, model_dir: str, settings: BoostingSettings) -> Resu
             lambda: risk_models.fit_forest(train),
         ],
     )
-    calibrated.save(spark, model_dir, mode="overwrite")
+    calibrated.save(spark, model_dir)
 
     predicted = materialize(test.withColumn("risk", calibrated.risk()))
     by_model = {"boosted_calibrated": predicted, "forest": forest.with_risk(test)}

@@ -11,7 +11,7 @@ from cohortlens.operators import metrics
 from cohortlens.operators.boosting import BoostingSettings
 from cohortlens.operators.early_features import RISK_FEATURES
 from cohortlens.operators.risk_models import fit_boosted
-from cohortlens.operators.splits import temporal_split
+from cohortlens.operators.splits import class_counts, temporal_split
 from cohortlens.runtime.arrow import small_table
 from cohortlens.runtime.concurrency import run_together
 from cohortlens.runtime.scratch import materialize
@@ -31,7 +31,7 @@ def rolling_validation(
     def validate(code: str) -> tuple:
         train, test = features.where(presentation < code), features.where(presentation == code)
         area = _held_out_auc(train, test, RISK_FEATURES, settings)
-        return code, *_class_counts(train), *_class_counts(test), area
+        return code, *class_counts(train), *class_counts(test), area
 
     rows = run_together(features.sparkSession, [partial(validate, code) for code in codes[1:]])
     schema = (
@@ -49,7 +49,7 @@ def unregistration_leak_audit(
     unregistered = flag(F.col("date_unregistration").isNotNull())
     flagged = features.join(leaving, ENROLMENT, "left").withColumn("unregistered", unregistered)
     train, test = temporal_split(materialize(flagged))
-    test_counts = _class_counts(test, "unregistered")
+    test_counts = class_counts(test, "unregistered")
 
     def audit(name: str, columns: list[str]) -> tuple:
         return name, len(columns), *test_counts, _held_out_auc(train, test, columns, settings)
@@ -65,16 +65,11 @@ def unregistration_leak_audit(
     return small_table(features.sparkSession, run_together(features.sparkSession, audits), schema)
 
 
-def _class_counts(rows: DataFrame, label: str = "target") -> tuple[int, int]:
-    """The number of rows, and of those whose label is 1."""
-    return tuple(rows.agg(F.count("*"), F.count_if(F.col(label) == 1)).first())
-
-
 def _held_out_auc(
     train: DataFrame, test: DataFrame, features: list[str], settings: BoostingSettings
 ) -> float | None:
     """The test ROC area of a freshly trained model; none if either side lacks a class."""
-    if any(positives in (0, rows) for rows, positives in map(_class_counts, (train, test))):
+    if not (class_counts(train).has_both and class_counts(test).has_both):
         return None
     risk = fit_boosted(train, features, settings).risk()
     scored = test.select(F.lit("boosted").alias("model"), "target", risk.alias("risk"))

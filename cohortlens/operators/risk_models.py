@@ -1,7 +1,8 @@
 """Models that predict who will fail or withdraw, trained on past cohorts."""
 
+import json
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 from functools import partial
 
 from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
@@ -15,13 +16,13 @@ from cohortlens.operators.boosting import BoostingSettings, fit_boosted_trees, t
 from cohortlens.operators.calibration import Sigmoid, fit_sigmoids
 from cohortlens.operators.early_features import RISK_FEATURES
 from cohortlens.operators.joins import stack
-from cohortlens.operators.splits import with_class_weights, with_folds
+from cohortlens.operators.splits import ClassCounts, class_counts, with_class_weights, with_folds
 from cohortlens.operators.trees import NODE_SCHEMA, Node, TreeEnsemble, feature_array
+from cohortlens.runtime import files
 from cohortlens.runtime.arrow import small_table
 from cohortlens.runtime.concurrency import run_together
 from cohortlens.runtime.scratch import materialize
-
-_FOLD_SCHEMA = "fold int, slope double, intercept double, node_count int, features array<string>"
+from cohortlens.sources.model_versions import ModelVersions
 
 
 def fit_boosted(
@@ -38,38 +39,46 @@ class CalibratedModel:
     """The main risk model: boosted trees with a sigmoid for each cross-validation fold."""
 
     folds: tuple[tuple[TreeEnsemble, Sigmoid], ...]
+    trained_on: ClassCounts = ClassCounts()
 
     def risk(self) -> Column:
         """The mean calibrated probability of the folds."""
         return add_up(curve.apply(trees.risk()) for trees, curve in self.folds) / len(self.folds)
 
-    def save(self, spark: SparkSession, path: str, mode: str = "errorifexists") -> None:
-        """Write two Parquet tables: the tree nodes, and each fold's sigmoid and feature order."""
+    def save(self, spark: SparkSession, folder: str, use: bool = True) -> int:
+        """Write the model as a new version, by default put that in use, and return its number."""
         nodes, folds = [], []
         for fold, (trees, curve) in enumerate(self.folds):
             nodes += [(fold, *node) for node in trees.nodes]
-            folds.append((fold, curve.slope, curve.intercept, len(trees.nodes), trees.features))
-        tables = {"nodes": (nodes, f"fold int, {NODE_SCHEMA}"), "folds": (folds, _FOLD_SCHEMA)}
-        for name, (rows, schema) in tables.items():
-            small_table(spark, rows, schema).coalesce(1).write.mode(mode).parquet(f"{path}/{name}")
+            folds.append({"features": trees.features, **asdict(curve)})
+
+        def write(path: str) -> None:
+            table = small_table(spark, nodes, f"fold int, {NODE_SCHEMA}")
+            table.coalesce(1).write.parquet(f"{path}/nodes")
+            description = {"folds": folds, "trained_on": self.trained_on._asdict()}
+            files.write_text(spark, f"{path}/model.json", json.dumps(description, indent=1))
+
+        return ModelVersions(spark, folder).add(write, use)
 
     @classmethod
     def load(
-        cls, spark: SparkSession, path: str, features: Sequence[str] = tuple(RISK_FEATURES)
+        cls,
+        spark: SparkSession,
+        folder: str,
+        features: Sequence[str] = tuple(RISK_FEATURES),
+        version: int | None = None,
     ) -> "CalibratedModel":
-        """Read a saved model, which must have been trained on exactly the given features."""
-        nodes: dict[int, list[Node]] = {}
+        """Read a version, or the one in use. It must have been trained on the given features."""
+        path, nodes, folds = ModelVersions(spark, folder).path(version), {}, []
+        description = json.loads(files.read_text(spark, f"{path}/model.json"))
         for record in spark.read.parquet(f"{path}/nodes").toArrow().to_pylist():
             nodes.setdefault(record.pop("fold"), []).append(Node(**record))
-        folds = []
-        for saved in sorted(spark.read.parquet(f"{path}/folds").collect()):
-            trees = TreeEnsemble(tuple(saved.features), tuple(sorted(nodes.get(saved.fold, ()))))
-            if trees.features != tuple(features):
-                raise ValueError(f"{path} was trained on other features: {saved.features}")
-            if len(trees.nodes) != saved.node_count:
-                raise ValueError(f"{path} was not saved completely")
-            folds.append((trees, Sigmoid(saved.slope, saved.intercept)))
-        return cls(tuple(folds))
+        for fold, saved in enumerate(description["folds"]):
+            if saved["features"] != list(features):
+                raise ValueError(f"{folder} was trained on other features: {saved['features']}")
+            trees = TreeEnsemble(tuple(features), tuple(sorted(nodes.get(fold, ()))))
+            folds.append((trees, Sigmoid(saved["slope"], saved["intercept"])))
+        return cls(tuple(folds), ClassCounts(**description["trained_on"]))
 
 
 def fit_calibrated(
@@ -94,7 +103,8 @@ def fit_calibrated(
         for number, trees in enumerate(ensembles)
     )
     curves = fit_sigmoids(materialize(held_out), "fold") or {0: Sigmoid(0.0, 0.0)}
-    return CalibratedModel(tuple((ensembles[number], curves[number]) for number in sorted(curves)))
+    fitted = tuple((ensembles[number], curves[number]) for number in sorted(curves))
+    return CalibratedModel(fitted, class_counts(dealt))
 
 
 @dataclass(frozen=True)

@@ -1,6 +1,7 @@
 """Divide enrolments for training and testing, and weight them."""
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,6 +13,23 @@ from cohortlens.operators.joins import attach_summary, stack
 from cohortlens.operators.running_totals import running_totals
 
 
+class ClassCounts(NamedTuple):
+    """The number of rows, and of those whose label is 1."""
+
+    rows: int = 0
+    positives: int = 0
+
+    @property
+    def has_both(self) -> bool:
+        """Whether both classes occur."""
+        return 0 < self.positives < self.rows
+
+
+def class_counts(rows: DataFrame, label: str = "target") -> ClassCounts:
+    """Count the rows and their positives."""
+    return ClassCounts(*rows.agg(F.count("*"), F.count_if(F.col(label) == 1)).first())
+
+
 def temporal_split(
     rows: DataFrame,
     train: Sequence[str] = TRAIN_PRESENTATIONS,
