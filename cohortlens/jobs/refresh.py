@@ -1,13 +1,26 @@
-"""Keep stored weekly totals current from numbered loads, in batch or from a stream."""
+"""Keep stored weekly totals and scores current from numbered loads, in batch or from a stream."""
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Mapping, Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortlens.domain import ENROLMENT_WEEK
-from cohortlens.operators import weekly
-from cohortlens.operators.joins import within_span
+from cohortlens.operators import engagement, weekly
 from cohortlens.runtime.scratch import materialize, scratch_scope
-from cohortlens.sources.batch_tables import UpsertTable
+from cohortlens.sources.batch_tables import AppendTable, UpsertTable
+
+PRESENTATION_WEEK = ["code_presentation", "week"]
+
+
+def paired_with_stored(totals: DataFrame, table: UpsertTable) -> DataFrame:
+    """Each key of ``totals`` with its row as ``new``, and its stored row, if any, as ``old``.
+
+    Only the touched partitions are read, and the semi-join spares a small load a shuffle of those.
+    """
+    touched = table.read(touching=totals).join(totals, table.key, "left_semi")
+    old = touched.select(*table.key, F.struct("*").alias("old"))
+    return totals.select(*table.key, F.struct("*").alias("new")).join(old, table.key, "left")
 
 
 class WeeklyStore:
@@ -18,7 +31,8 @@ class WeeklyStore:
     """
 
     def __init__(self, spark: SparkSession, folder: str):
-        self.table = UpsertTable(spark, f"{folder}/weekly_totals", ENROLMENT_WEEK)
+        path = f"{folder}/weekly_totals"
+        self.table = UpsertTable(spark, path, ENROLMENT_WEEK, PRESENTATION_WEEK)
 
     def merged_loads(self) -> list[int]:
         """The numbers of the loads merged so far."""
@@ -28,13 +42,15 @@ class WeeklyStore:
         """Merge a load of click records."""
         self.merge(weekly.clicks_by_week(clicks), sites, load)
 
-    def merge(self, events: DataFrame, sites: DataFrame, load: int) -> None:
+    def merge(
+        self, events: DataFrame, sites: DataFrame, load: int, extra: Sequence[Column] = ()
+    ) -> None:
         """Merge a load of weekly events, unless it was merged before. Numbers must rise."""
         merged = self.merged_loads()
         if load in merged:
             return
         with scratch_scope(events.sparkSession):
-            totals = weekly.weekly_totals(events, sites)
+            totals = weekly.weekly_totals(events, sites, extra)
             if merged:
                 totals = self._add_stored(materialize(totals), load)
             else:
@@ -51,15 +67,43 @@ class WeeklyStore:
         return weekly.features_from_totals(self.table.read())
 
     def _add_stored(self, totals: DataFrame, load: int) -> DataFrame:
-        """Merge with the stored totals. The semi-join spares a small load a shuffle of those."""
-        candidates = within_span(self.table.read(), totals, "code_presentation")
-        touched = candidates.join(totals, ENROLMENT_WEEK, "left_semi")
-        paired = totals.select(*ENROLMENT_WEEK, F.struct("*").alias("new")).join(
-            touched.select(*ENROLMENT_WEEK, F.struct("*").alias("old")), ENROLMENT_WEEK, "left"
-        )
         names = totals.drop(*ENROLMENT_WEEK).columns
-        return paired.select(
+        return paired_with_stored(totals, self.table).select(
             *ENROLMENT_WEEK,
             *[weekly.merge_totals(name, F.col("old"), F.col("new")).alias(name) for name in names],
             F.coalesce("old.first_load", F.lit(load)).alias("first_load"),
         )
+
+
+class ScoreStore(WeeklyStore):
+    """Weekly totals of clicks and submissions, and the engagement scores that follow from them.
+
+    One new record shifts the statistics of its whole week, in all presentations, and of no other.
+    So each touched week is rescored from the stored totals and replaced in one step. If the weights
+    are not those of the stored scores, the next load rescores every week.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        weights: Mapping[str, float] = engagement.DEFAULT_WEIGHTS,
+    ):
+        super().__init__(spark, folder)
+        self.weights = dict(weights)
+        self.scores = AppendTable(spark, f"{folder}/engagement_scores", ["week"])
+
+    def merge(
+        self, events: DataFrame, sites: DataFrame, load: int, extra: Sequence[Column] = ()
+    ) -> None:
+        """Merge a load, and rescore the weeks in which it touches an enrolment with clicks."""
+        super().merge(events, sites, load, extra)
+        if load in self.scores.batches():
+            return
+        touched = self.table.read_batch(load).dropna(subset="last_active_day").select("week")
+        totals = self.table.read(touched if self.scores.note() == self.weights else None)
+        with scratch_scope(events.sparkSession):
+            adjusted = engagement.adjust_for_cohort(weekly.features_from_totals(totals))
+            scores = engagement.engagement_scores(adjusted, self.weights)
+            rows = scores.select(*ENROLMENT_WEEK, "engagement_score")
+            self.scores.write(rows, load, replace=True, note=self.weights)

@@ -6,6 +6,7 @@ clicks have no features.
 """
 
 import operator
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -79,10 +80,10 @@ def weekly_events(
     return stack([dated_clicks, _submissions_by_week(submissions, assessments)])
 
 
-def weekly_totals(events: DataFrame, sites: DataFrame) -> DataFrame:
+def weekly_totals(events: DataFrame, sites: DataFrame, extra: Sequence[Column] = ()) -> DataFrame:
     """The sums and sets behind all weekly measures, from clicks alone or from all weekly events.
 
-    The totals of separate deliveries can be merged with :func:`merge_totals`.
+    The totals of separate deliveries, and any ``extra`` ones, are merged by :func:`merge_totals`.
     """
     typed = with_activity_types(events, sites)
     submission_totals = [
@@ -95,6 +96,7 @@ def weekly_totals(events: DataFrame, sites: DataFrame) -> DataFrame:
         typed.type_count.alias("activity_diversity"),
         typed.type_names.alias("activity_types"),
         *(submission_totals if "date_submitted" in events.columns else []),
+        *extra,
     )
 
 
@@ -106,6 +108,7 @@ def merge_totals(name: str, one: Column, other: Column) -> Column:
         "weekdays": lambda days, more: days.bitwiseOR(more),
         "activity_types": F.array_union,
         "last_active_day": F.greatest,
+        "last_delivery": F.greatest,
     }
     merged = unions.get(name, operator.add)(one[name], other[name])
     return F.coalesce(merged, one[name], other[name])

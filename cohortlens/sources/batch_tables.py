@@ -1,98 +1,185 @@
-"""Parquet tables that grow by numbered batches, so that a repeated write changes nothing.
+"""Partitioned Parquet tables that grow by numbered batches; a repeated write changes nothing.
 
-Each batch is a folder ``batch=<n>``, and counts once its marker is in ``_committed``. A batch that
-was cut short has no marker, is invisible to readers, and is written again by the restart. A table
-takes one writer at a time.
+A batch goes to a new folder, and counts once its manifest is in ``_committed``. The manifest lists
+the folders that make up each partition. A reader opens only those of the partitions that it asks
+for, and a partition with too many is compacted by the batch that touches it. So a batch costs what
+it touches, however long the history is. A table takes one writer at a time.
 """
 
-from collections.abc import Sequence
+import json
+import uuid
+from collections.abc import Collection, Sequence
+from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from cohortlens.runtime import files
 
+_BATCH, _PART = "_batch", "part"
+
 
 class AppendTable:
-    """A table whose rows are those of all committed batches."""
+    """A table whose rows are those of all committed batches.
+
+    A partition is compacted once it has more than ``max_folders``; None turns that off. Folders
+    that were replaced stay for ``keep_batches`` batches, for readers that are still under way.
+    """
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        partition_by: Sequence[str] = (),
+        max_folders: int | None = 8,
+        keep_batches: int = 4,
+    ):
         self.spark = spark
         self.path = str(path)
+        self.partition_by = list(partition_by)
+        self.max_folders = max_folders
+        self.keep_batches = keep_batches
+        self._own_folders: set[str] = set()
 
     def batches(self) -> list[int]:
         """The numbers of the committed batches, ascending."""
         return sorted(map(int, files.list_names(self.spark, f"{self.path}/_committed")))
 
-    def write(self, rows: DataFrame, batch: int) -> None:
-        """Store the rows as the given batch, unless it is committed already.
+    def write(self, rows: DataFrame, batch: int, replace: bool = False, note: Any = None) -> None:
+        """Store the rows as the given batch, unless it is committed already. Numbers must rise.
 
-        Either way they are evaluated exactly once, because a stream saves its state as it is read.
+        With ``replace``, they take the place of all rows in the partitions that they fall into.
+        A ``note`` that JSON can hold is committed along with them.
         """
-        if batch in self.batches():
-            rows.write.format("noop").mode("append").save()
+        committed = self.batches()
+        if batch in committed:
             return
-        rows.write.mode("overwrite").parquet(f"{self.path}/batch={batch}")
-        files.touch(self.spark, f"{self.path}/_committed/{batch}")
-
-    def read(self) -> DataFrame:
-        """The table's rows."""
-        return self._read_batches(self.batches()).drop("batch")
+        if committed and batch < committed[-1]:
+            raise ValueError(f"{self.path}: batch {batch} comes after batch {committed[-1]}")
+        rows = rows.withColumn(_BATCH, F.lit(batch).cast("bigint"))
+        parts = self._manifest(committed[-1])["parts"] if committed else {}
+        written = self._store(rows, batch)
+        for part, folder in written.items():
+            parts[part] = [folder] if replace else [*parts.get(part, []), folder]
+        schema = rows.schema.jsonValue()
+        manifest = {"schema": schema, "parts": parts, "touched": list(written), "note": note}
+
+        crowded = [p for p in written if self.max_folders and len(parts[p]) > self.max_folders]
+        if crowded:
+            compacted = self._store(self._current(manifest, crowded), batch)
+            parts.update({part: [folder] for part, folder in compacted.items()})
+        files.write_text(self.spark, f"{self.path}/_committed/{batch}", json.dumps(manifest))
+        self._remove_own_expired()
+
+    def read(self, touching: DataFrame | None = None) -> DataFrame:
+        """The table's rows, or those of the partitions into which the rows of ``touching`` fall.
+
+        ``touching`` may have only some of the partition columns.
+        """
+        manifest = self._manifest(max(self.batches(), default=None))
+        parts = list(manifest["parts"])
+        if touching is not None:
+            given = [at for at, name in enumerate(self.partition_by) if name in touching.columns]
+            labels = F.array(*(_label(self.partition_by[at]) for at in given))
+            wanted = {tuple(row[0]) for row in touching.select(labels).distinct().collect()}
+            parts = [part for part in parts if tuple(part.split("_")[at] for at in given) in wanted]
+        return self._current(manifest, parts).drop(_BATCH)
 
     def read_batch(self, batch: int) -> DataFrame:
-        """The rows that one batch brought."""
-        return self._read_batches([batch]).drop("batch")
+        """The rows that one batch brought. In a table that is compacted, it must be a recent one."""
+        manifest = self._manifest(batch)
+        newest = [manifest["parts"][part][-1] for part in manifest["touched"]]
+        return self._scan(manifest, newest).where(F.col(_BATCH) == batch).drop(_BATCH)
+
+    def note(self) -> Any:
+        """The note of the latest batch, if there is one."""
+        committed = self.batches()
+        return self._manifest(committed[-1])["note"] if committed else None
+
+    def expired_folders(self) -> list[str]:
+        """The folders that no recent batch needs, to be listed while nothing is being written.
 
-    def _read_batches(self, batches: Sequence[int]) -> DataFrame:
-        if not batches:
+        A writer removes only folders that it made itself. Those of earlier runs, and of writes that
+        were cut short, are left to the storage's own housekeeping.
+        """
+        found = {
+            f"{name}/{part}"
+            for name in files.list_names(self.spark, f"{self.path}/data")
+            for part in files.list_names(self.spark, f"{self.path}/data/{name}")
+            if part.startswith(f"{_PART}=")
+        }
+        return sorted(f"{self.path}/data/{folder}" for folder in found - self._needed_folders())
+
+    def _current(self, manifest: dict, parts: Collection[str]) -> DataFrame:
+        return self._scan(manifest, [name for part in parts for name in manifest["parts"][part]])
+
+    def _scan(self, manifest: dict, folders: Sequence[str]) -> DataFrame:
+        reader = self.spark.read.schema(StructType.fromJson(manifest["schema"]))
+        paths = [f"{self.path}/data/{folder}" for folder in folders]
+        return reader.option("recursiveFileLookup", True).parquet(*paths)
+
+    def _store(self, rows: DataFrame, batch: int) -> dict[str, str]:
+        """Write the rows to a new place, and return the folder of each partition that got any."""
+        name = f"{batch}-{uuid.uuid4().hex[:12]}"
+        part = F.concat_ws("_", *map(_label, self.partition_by), F.lit("rows"))
+        placed = rows.withColumn(_PART, part).hint("rebalance", *self.partition_by)
+        placed.write.partitionBy(_PART).parquet(f"{self.path}/data/{name}")
+        folders = {
+            entry.removeprefix(f"{_PART}="): f"{name}/{entry}"
+            for entry in files.list_names(self.spark, f"{self.path}/data/{name}")
+            if entry.startswith(f"{_PART}=")
+        }
+        self._own_folders.update(folders.values())
+        return folders
+
+    def _manifest(self, batch: int | None) -> dict:
+        if batch is None:
             raise FileNotFoundError(f"{self.path} has no committed batch")
-        folders = [f"{self.path}/batch={batch}" for batch in batches]
-        return self.spark.read.option("basePath", self.path).parquet(*folders)
+        return json.loads(files.read_text(self.spark, f"{self.path}/_committed/{batch}"))
+
+    def _needed_folders(self) -> set[str]:
+        recent = map(self._manifest, self.batches()[-self.keep_batches - 1 :])
+        return {name for each in recent for names in each["parts"].values() for name in names}
+
+    def _remove_own_expired(self) -> None:
+        for folder in self._own_folders - self._needed_folders():
+            system, location = files.locate(self.spark, f"{self.path}/data/{folder}")
+            system.delete(location, True)
+            self._own_folders.remove(folder)
 
 
 class UpsertTable(AppendTable):
     """A table with one row per key, in which a batch replaces the rows whose keys it holds.
 
-    A write costs only the changed rows. To bound the cost of reading, the whole table is copied
-    to ``snapshots`` after every ``snapshot_every`` batches. Batches and snapshots from before the
-    latest snapshot are no longer read, and their folders may be expired.
+    The partition columns must be part of the key. A write costs only the changed rows, and reading
+    shuffles nothing while the changes since the last compaction are small enough to broadcast.
     """
 
-    def __init__(
-        self, spark: SparkSession, path: str, key: Sequence[str], snapshot_every: int = 32
-    ):
-        super().__init__(spark, path)
+    def __init__(self, spark: SparkSession, path: str, key: Sequence[str], *layout, **options):
+        super().__init__(spark, path, *layout, **options)
         self.key = list(key)
-        self.snapshot_every = snapshot_every
-        self._snapshots = AppendTable(spark, f"{path}/snapshots")
 
-    def write(self, rows: DataFrame, batch: int) -> None:
-        """Upsert the rows as the given batch, unless it is committed already."""
-        committed = self.batches()
-        newest = max([*committed, batch])
-        if batch not in committed and batch < newest:
-            raise ValueError(f"{self.path}: batch {batch} comes after batch {newest}")
-        super().write(rows, batch)
-        base = max(self._snapshots.batches(), default=self.batches()[0])
-        if len(self._batches_after(base)) >= self.snapshot_every:
-            self._snapshots.write(self.read(), newest)
-
-    def read(self) -> DataFrame:
-        """The latest row of each key. Filters on the key reach the Parquet scan.
-
-        A row is dropped if a later batch has its key. Nothing is shuffled as long as the changes
-        since the latest snapshot, or since the first batch, are small enough to broadcast.
-        """
-        snapshot = self._snapshots.batches()[-1:]
-        first = snapshot or self.batches()[:1]
-        rows = (self._snapshots if snapshot else self)._read_batches(first)
-        if later := self._batches_after(first[0]):
-            changes = self._read_batches(later)
-            superseded = [F.col(f"newer.{name}") == F.col(f"row.{name}") for name in self.key]
-            superseded.append(F.col("newer.batch") > F.col("row.batch"))
-            versions = rows.unionByName(changes).alias("row")
-            rows = versions.join(changes.alias("newer"), superseded, "left_anti")
-        return rows.drop("batch")
-
-    def _batches_after(self, number: int) -> list[int]:
-        return [batch for batch in self.batches() if batch > number]
+    def write_changed(self, rows: DataFrame, batch: int) -> None:
+        """Upsert those of the rows that differ from the stored ones. They are read twice."""
+        if self.batches():
+            stored = self.read(touching=rows).alias("stored")
+            same = [rows[name].eqNullSafe(F.col(f"stored.{name}")) for name in rows.columns]
+            rows = rows.join(stored, same, "left_anti")
+        self.write(rows, batch)
+
+    def _current(self, manifest: dict, parts: Collection[str]) -> DataFrame:
+        versions = super()._current(manifest, parts)
+        later = [name for part in parts for name in manifest["parts"][part][1:]]
+        if not later:
+            return versions
+        superseded = [F.col(f"newer.{name}") == F.col(f"row.{name}") for name in self.key]
+        superseded.append(F.col(f"newer.{_BATCH}") > F.col(f"row.{_BATCH}"))
+        changes = self._scan(manifest, later).alias("newer")
+        return versions.alias("row").join(changes, superseded, "left_anti")
+
+
+def _label(column: str) -> Column:
+    """A value as part of a folder name. Values that come out alike merely share a partition."""
+    text = F.substring(F.upper(F.coalesce(F.col(column).cast("string"), F.lit(""))), 1, 40)
+    return F.regexp_replace(text, "[^0-9A-Z]", "-")

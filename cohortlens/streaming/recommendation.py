@@ -1,8 +1,8 @@
 """Live answers to requests for course suggestions."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from cohortlens.operators.joins import within_span
 from cohortlens.operators.profiles import student_histories
 from cohortlens.operators.recommend import ContentRecommender, open_requests
 from cohortlens.runtime.scratch import materialize
@@ -15,7 +15,7 @@ class LiveRecommendations(LiveJob):
     """Answers each request by content exactly once, however far apart its retries arrive.
 
     Answered requests are entered in a ledger. A retry repeats the time of its request, so only
-    that span of the ledger is searched. The recommender and the students' histories are those of
+    that week of the ledger is searched. The recommender and the students' histories are those of
     the moment the job is created.
     """
 
@@ -25,23 +25,25 @@ class LiveRecommendations(LiveJob):
         super().__init__(tables, inbox, output_dir)
         self.recommender = ContentRecommender.fit(tables.enrolments, tables.courses)
         self.histories = materialize(student_histories(tables.enrolments))
-        self.answers = AppendTable(self.spark, f"{self.output_dir}/answers")
-        self.ledger = AppendTable(self.spark, f"{self.output_dir}/answered_requests")
+        self.answers = AppendTable(self.spark, f"{self.output_dir}/answers", ["week_of"])
+        self.ledger = AppendTable(self.spark, f"{self.output_dir}/answered_requests", ["week_of"])
 
     def changes(self, requests: DataFrame) -> DataFrame:
-        """All new rows, retries included."""
-        return requests
+        """All new rows, retries included, each with the first day of its calendar week."""
+        return requests.withColumn("week_of", F.trunc(F.col("requested_at").cast("date"), "week"))
 
     def process(self, changed: DataFrame, batch: int) -> None:
         """Append the answers to the unseen requests, and only then enter those in the ledger."""
-        unseen = materialize(changed.dropDuplicates(["request_id"]))
+        unseen = changed.dropDuplicates(["request_id"])
         if self.ledger.batches():
-            answered = within_span(self.ledger.read(), unseen, "requested_at")
-            unseen = unseen.join(answered, "request_id", "left_anti")
-        requests = open_requests(unseen, self.histories)
-        self.answers.write(self.recommender.recommend(requests, key="request_id"), batch)
-        self.ledger.write(unseen.select("request_id", "requested_at"), batch)
+            unseen = unseen.join(self.ledger.read(touching=changed), "request_id", "left_anti")
+        unseen = materialize(unseen)
+        entries = unseen.select("request_id", "week_of")
+        requests = open_requests(unseen.drop("week_of"), self.histories)
+        answers = self.recommender.recommend(requests, key="request_id")
+        self.answers.write(answers.join(entries, "request_id"), batch)
+        self.ledger.write(entries, batch)
 
     def result(self) -> DataFrame:
         """All answers so far."""
-        return self.answers.read()
+        return self.answers.read().drop("week_of")
