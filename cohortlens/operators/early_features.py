@@ -4,7 +4,7 @@ Column names end in ``_w6``, for the default six-week cutoff, whichever cutoff i
 saved models and downstream tables keep one schema.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -88,7 +88,7 @@ def early_submissions(
 
 
 def early_activity(clicks: DataFrame, sites: DataFrame, cutoff_day: int = CUTOFF_DAY) -> DataFrame:
-    """Volume, breadth and timing of each enrolment's early clicks. Accepts a stream.
+    """Volume, breadth and timing of each enrolment's early clicks.
 
     ``num_sessions_w6`` counts distinct sites. ``mean_daily_clicks`` and ``std_daily_clicks``
     describe the click records, not daily totals.
@@ -131,8 +131,7 @@ def early_behaviour(
 ) -> DataFrame:
     """All click and assessment measures of each active enrolment, in one aggregate.
 
-    Accepts streams. Measures that are compared with peers are null where the enrolment has no
-    clicks or no marks.
+    Measures that are compared with peers are null where the enrolment has no clicks or no marks.
     """
     events, measures = _activity_events(clicks, sites, cutoff_day)
     events = stack([events, early_submissions(submissions, assessments, cutoff_day)])
@@ -181,9 +180,16 @@ def risk_features(
     ``behaviour`` comes from :func:`early_behaviour`. All of its rows count as peers, so passing
     only some ``enrolments`` does not change their features.
     """
+    return assemble_features(enrolments, registrations, peer_zscores(behaviour))
+
+
+def assemble_features(
+    enrolments: DataFrame, registrations: DataFrame, compared: DataFrame
+) -> DataFrame:
+    """Like :func:`risk_features`, from behaviour that has its peer z-scores already."""
     joined = (
         encode_demographics(enrolments)
-        .join(peer_zscores(behaviour), ENROLMENT, "left")
+        .join(compared, ENROLMENT, "left")
         .join(registration_features(registrations), ENROLMENT, "left")
     )
     target = encoding.flag(encoding.is_at_risk()).alias("target")
@@ -230,25 +236,44 @@ def feature_snapshots(
     return snapshots.where("enrolled").select(*ENROLMENT, F.inline("snapshots"))
 
 
+def week_totals() -> dict[int, Column]:
+    """Aggregates: the clicks in each of the early weeks."""
+    week, clicks = week_of("date_clicked"), F.col("sum_click")
+    return {number: F.sum(F.when(week == number, clicks).otherwise(0)) for number in EARLY_WEEKS}
+
+
+def click_trend(totals: Mapping[int, Column]) -> Column:
+    """The least-squares slope of the clicks over the weeks."""
+    middle = sum(totals) / len(totals)
+    variation = sum((number - middle) ** 2 for number in totals)
+    return add_up(total * (number - middle) for number, total in totals.items()) / variation
+
+
+def submission_counts() -> dict[str, Column]:
+    """Aggregates: all submissions, the late ones, and those marked by a tutor or by computer."""
+    return {
+        "num_submissions_w6": F.count("date_submitted"),
+        "late_submissions_w6": F.count_if(F.col("lead_time") < 0),
+        "tma_count": F.count_if(F.col("assessment_type") == "TMA"),
+        "cma_count": F.count_if(F.col("assessment_type") == "CMA"),
+    }
+
+
 def _activity_events(
     clicks: DataFrame, sites: DataFrame, cutoff_day: int
 ) -> tuple[DataFrame, list[Column]]:
     """The rows to group by enrolment, and the aggregates that give the activity features.
 
-    Sites are counted through one extra row per distinct enrolment and site. A stream could only
-    form such rows by shuffling every click, so there the distinct sites are kept in the state.
+    Sites are counted through one extra row per distinct enrolment and site, so that no account's
+    sites have to fit into one set.
     """
     early = early_clicks(clicks, cutoff_day)
     typed = with_activity_types(early, sites)
-    if clicks.isStreaming:
-        events, site_count = typed.rows, F.size(F.collect_set("id_site")).cast("bigint")
-    else:
-        visits = early.select(*ENROLMENT, F.col("id_site").alias("visited_site")).distinct()
-        events, site_count = stack([typed.rows, visits]), F.count("visited_site")
-    return events, [
+    visits = early.select(*ENROLMENT, F.col("id_site").alias("visited_site")).distinct()
+    return stack([typed.rows, visits]), [
         *_click_measures(cutoff_day),
         typed.type_count.alias("activity_diversity_w6"),
-        site_count.alias("num_sessions_w6"),
+        F.count("visited_site").alias("num_sessions_w6"),
     ]
 
 
@@ -273,24 +298,18 @@ def _active_days(cutoff_day: int) -> Column:
 
 
 def _weekly_click_measures() -> list[Column]:
-    week, clicks = week_of("date_clicked"), F.col("sum_click")
-    totals = {number: F.sum(F.when(week == number, clicks).otherwise(0)) for number in EARLY_WEEKS}
-    middle = sum(EARLY_WEEKS) / len(EARLY_WEEKS)
-    variation = sum((number - middle) ** 2 for number in EARLY_WEEKS)
-    trend = add_up(total * (number - middle) for number, total in totals.items()) / variation
+    totals = week_totals()
     return [
         *[total.alias(f"clicks_week_{number}") for number, total in totals.items()],
-        trend.alias("click_trend_w6"),
+        click_trend(totals).alias("click_trend_w6"),
     ]
 
 
 def _assessment_measures() -> list[Column]:
-    return [
-        F.count("date_submitted").alias("num_submissions_w6"),
-        F.avg("score").alias("mean_score_w6"),
-        F.coalesce(F.stddev_samp("score"), F.lit(0.0)).alias("std_score_w6"),
-        F.avg("lead_time").alias("mean_lead_time_w6"),
-        F.count_if(F.col("lead_time") < 0).alias("late_submissions_w6"),
-        F.count_if(F.col("assessment_type") == "TMA").alias("tma_count"),
-        F.count_if(F.col("assessment_type") == "CMA").alias("cma_count"),
-    ]
+    measures = {
+        **submission_counts(),
+        "mean_score_w6": F.avg("score"),
+        "std_score_w6": F.coalesce(F.stddev_samp("score"), F.lit(0.0)),
+        "mean_lead_time_w6": F.avg("lead_time"),
+    }
+    return [measures[name].alias(name) for name in ASSESSMENT_FEATURES]

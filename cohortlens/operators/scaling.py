@@ -10,6 +10,7 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cohortlens.functions import moments
 from cohortlens.functions.numeric import clip
 from cohortlens.operators.joins import attach_summary
 from cohortlens.operators.quantiles import approximate_quantiles, exact_quantiles
@@ -27,6 +28,18 @@ def cohort_zscore(rows: DataFrame, columns: Mapping[str, str], by: Sequence[str]
     return _zscore(rows, columns, by, F.stddev_samp)
 
 
+def zscore_by_moments(
+    rows: DataFrame, cohorts: DataFrame, columns: Mapping[str, str], by: Sequence[str]
+) -> DataFrame:
+    """Like :func:`cohort_zscore`, given a row per cohort with the moments of each input column."""
+    statistics = []
+    for name in columns:
+        of = F.col(name)
+        mean, deviation = moments.mean(of), moments.sample_deviation(of)
+        statistics += _mean_and_spread(name, mean, deviation, of["least"], of["greatest"])
+    return _with_zscores(rows, cohorts.select(*by, *statistics), columns, by)
+
+
 def standardize(rows: DataFrame, columns: Mapping[str, str]) -> DataFrame:
     """Add z-scores over all rows, using the population deviation. A constant column gives 0."""
     return _zscore(rows, columns, [], F.stddev_pop)
@@ -63,18 +76,29 @@ def _zscore(
     by: Sequence[str],
     deviation: Callable[[str], Column],
 ) -> DataFrame:
-    statistics, zscores = [], []
-    for name, result in columns.items():
-        # Merging partial aggregates can leave a constant column with a tiny non-zero deviation.
-        least, greatest = F.min(name).cast("double"), F.max(name).cast("double")
-        varies = greatest - least > F.abs(greatest) * _NOISE
-        statistics.append(F.avg(name).alias(f"{name}_mean"))
-        statistics.append((deviation(name) * varies.cast("int")).alias(f"{name}_spread"))
+    statistics = []
+    for name in columns:
+        statistics += _mean_and_spread(name, F.avg(name), deviation(name), F.min(name), F.max(name))
+    return _with_zscores(rows, rows.groupBy(*by).agg(*statistics), columns, by)
+
 
+def _mean_and_spread(
+    name: str, mean: Column, deviation: Column, least: Column, greatest: Column
+) -> list[Column]:
+    # Merging partial aggregates can leave a constant column with a tiny non-zero deviation.
+    least, greatest = least.cast("double"), greatest.cast("double")
+    varies = greatest - least > F.abs(greatest) * _NOISE
+    return [mean.alias(f"{name}_mean"), (deviation * varies.cast("int")).alias(f"{name}_spread")]
+
+
+def _with_zscores(
+    rows: DataFrame, summary: DataFrame, columns: Mapping[str, str], by: Sequence[str]
+) -> DataFrame:
+    zscores = []
+    for name, result in columns.items():
         spread = F.col(f"{name}_spread")
         distance = F.col(name) - F.col(f"{name}_mean")
         is_constant = (spread == 0) & F.isnotnull(name)
         zscore = F.when(is_constant, 0.0).otherwise(F.try_divide(distance, spread))
         zscores.append(zscore.alias(result))
-    summary = rows.groupBy(*by).agg(*statistics)
     return attach_summary(rows, summary, by).select(*rows.columns, *zscores)

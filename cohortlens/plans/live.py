@@ -44,7 +44,8 @@ def stream_risk_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_alert_escalations(spark: SparkSession, data_dir: str) -> DataFrame:
     """A notice for each time a running enrolment's live risk rose to alert or critical."""
     model_dir = train_model(spark, data_dir, scratch_folder(spark, "model"))
-    return _backfilled(early_warning.LiveEscalations, spark, data_dir, model_dir)
+    job = _new_job(early_warning.LiveEscalations, spark, data_dir, model_dir)
+    return backfill(job, days_back=(14, 6))
 
 
 def stream_request_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,5 +54,9 @@ def stream_request_recommendations(spark: SparkSession, data_dir: str) -> DataFr
 
 
 def _backfilled(job: type[LiveJob], spark: SparkSession, data_dir: str, *extra: str) -> DataFrame:
+    return backfill(_new_job(job, spark, data_dir, *extra))
+
+
+def _new_job(job: type[LiveJob], spark: SparkSession, data_dir: str, *extra: str) -> LiveJob:
     folder = scratch_folder(spark, "stream")
-    return backfill(job(Tables(spark, data_dir), f"{folder}/inbox", f"{folder}/output", *extra))
+    return job(Tables(spark, data_dir), f"{folder}/inbox", f"{folder}/output", *extra)

@@ -1,28 +1,15 @@
 """What the streaming jobs share: file sources, checkpoints and triggers."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from cohortlens.runtime import files
 from cohortlens.runtime.scratch import scratch_scope
-from cohortlens.runtime.session import apply_defaults
-from cohortlens.sources.batch_tables import UpsertTable
 from cohortlens.sources.schemas import SCHEMAS, ddl
 from cohortlens.sources.tables import Tables
 
-# A record counts however late it is, so the jobs that have state never evict it. It is kept on
-# disk, and only its changes are uploaded to the checkpoint.
-STATE_SETTINGS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-}
-
 
 class LiveJob(ABC):
     """Follows the Parquet files that arrive in ``<inbox>/<table>``, and keeps a result current.
@@ -30,10 +17,12 @@ class LiveJob(ABC):
     The tables named in ``streamed`` are read from the inbox under their declared schemas, and all
     others from ``tables``. Each job needs an ``output_dir`` of its own. It holds the results and
     the checkpoint, so a job started again on it resumes where it stopped.
+
+    Records count however late they come, so no job keeps streaming state, which could never be
+    evicted. Each merges its micro-batches into partitioned tables instead.
     """
 
     streamed: tuple[str, ...]
-    output_mode = "append"
 
     def __init__(self, tables: Tables, inbox: str, output_dir: str):
         self.spark = tables.spark
@@ -43,7 +32,7 @@ class LiveJob(ABC):
 
     @abstractmethod
     def changes(self, *streams: DataFrame) -> DataFrame:
-        """The rows that each micro-batch adds or updates, from one stream per streamed table."""
+        """The rows that each micro-batch is made of, from one stream per streamed table."""
 
     @abstractmethod
     def process(self, changed: DataFrame, batch: int) -> None:
@@ -65,20 +54,13 @@ class LiveJob(ABC):
 
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
         streams = [self._stream(table, max_files) for table in self.streamed]
-        writer = (
+        return (
             self.changes(*streams)
-            .writeStream.outputMode(self.output_mode)
-            .foreachBatch(process_and_tidy)
+            .writeStream.foreachBatch(process_and_tidy)
             .option("checkpointLocation", f"{self.output_dir}/_checkpoint")
             .trigger(**trigger)
+            .start()
         )
-        # A query copies the session's settings as it starts, so they can be taken back at once.
-        added_settings = apply_defaults(self.spark, STATE_SETTINGS)
-        try:
-            return writer.start()
-        finally:
-            for key in added_settings:
-                self.spark.conf.unset(key)
 
     def catch_up(self, max_files: int | None = None) -> None:
         """Process all files that have arrived since the last run, and wait for that to end."""
@@ -93,23 +75,3 @@ class LiveJob(ABC):
         files.make_folder(self.spark, folder)
         limits = {"maxFilesPerTrigger": max_files} if max_files else {}
         return self.spark.readStream.schema(ddl(SCHEMAS[table])).options(**limits).parquet(folder)
-
-
-class LiveAggregate(LiveJob):
-    """A streaming aggregate whose changed rows are upserted into ``<output_dir>/<table_name>``."""
-
-    table_name: str
-    key: Sequence[str]
-    output_mode = "update"
-
-    def __init__(self, tables: Tables, inbox: str, output_dir: str):
-        super().__init__(tables, inbox, output_dir)
-        self.table = UpsertTable(self.spark, f"{self.output_dir}/{self.table_name}", self.key)
-
-    def process(self, changed: DataFrame, batch: int) -> None:
-        """Upsert the changed rows."""
-        self.table.write(changed, batch)
-
-    def result(self) -> DataFrame:
-        """The latest row of each key."""
-        return self.table.read()

@@ -1,89 +1,130 @@
 """Live early-warning features, risks and advisor notices."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cohortlens.domain import COURSE, ENROLMENT
+from cohortlens.domain import COURSE, CUTOFF_DAY, ENROLMENT
 from cohortlens.functions.encoding import is_running
+from cohortlens.jobs.early_store import EarlyStore
 from cohortlens.operators import alerts, early_features
-from cohortlens.operators.joins import lookup
+from cohortlens.operators.joins import attach_summary, stack
 from cohortlens.operators.risk_models import CalibratedModel
+from cohortlens.runtime.scratch import materialize
 from cohortlens.sources.batch_tables import AppendTable, UpsertTable
 from cohortlens.sources.tables import Tables
-from cohortlens.streaming.base import LiveAggregate
+from cohortlens.streaming.base import LiveJob
 
+_PRESENTATION = ["code_presentation"]
 
-class LiveEarlyActivity(LiveAggregate):
+
+class LiveEarlyActivity(LiveJob):
     """Each enrolment's activity up to the cutoff day, however late the records arrive."""
 
     streamed = ("student_vle",)
-    table_name = "early_activity"
-    key = ENROLMENT
+
+    def __init__(self, tables: Tables, inbox: str, output_dir: str):
+        super().__init__(tables, inbox, output_dir)
+        self.store = EarlyStore(self.spark, self.output_dir)
 
     def changes(self, clicks: DataFrame) -> DataFrame:
-        """The enrolments that new early clicks touch."""
-        return early_features.early_activity(clicks, self.tables.sites)
+        """The new early clicks."""
+        return early_features.early_clicks(clicks)
+
+    def process(self, changed: DataFrame, batch: int) -> None:
+        """Upsert the enrolments that the batch touches."""
+        self.store.merge(changed, self.tables.sites, batch)
+
+    def result(self) -> DataFrame:
+        """The activity features of each enrolment with early clicks."""
+        return self.store.behaviour().select(*ENROLMENT, *early_features.ACTIVITY_FEATURES)
 
 
-class LiveRiskScores(LiveAggregate):
+class LiveRiskScores(LiveEarlyActivity):
     """The risk and tier of every running enrolment, silent ones included, under a saved model.
 
-    A new record moves its module's peer statistics, so each batch rescores all running
-    enrolments. It does so from the stored per-enrolment measures, never from old clicks.
+    A new record moves its module's peer statistics, so each batch rescores the running enrolments
+    and writes those whose row changed. Only their presentations are read: past cohorts count as
+    peers through one row of moments per course.
     """
 
     streamed = ("student_vle", "student_assessment")
-    table_name = "early_behaviour"
-    key = ENROLMENT
 
     def __init__(self, tables: Tables, inbox: str, output_dir: str, model_dir: str):
         super().__init__(tables, inbox, output_dir)
         self.running = tables.enrolments.where(is_running())
         self.model = CalibratedModel.load(self.spark, model_dir)
-        self.risks = UpsertTable(self.spark, f"{self.output_dir}/risks", ENROLMENT)
+        self.risks = UpsertTable(self.spark, f"{self.output_dir}/risks", ENROLMENT, _PRESENTATION)
 
     def changes(self, clicks: DataFrame, submissions: DataFrame) -> DataFrame:
-        """The enrolments that new early clicks or submissions touch."""
-        sites, assessments = self.tables.sites, self.tables.assessments
-        return early_features.early_behaviour(clicks, sites, submissions, assessments)
+        """The new early clicks and submissions."""
+        handed_in = early_features.early_submissions(submissions, self.tables.assessments)
+        return stack([early_features.early_clicks(clicks), handed_in])
 
     def process(self, changed: DataFrame, batch: int) -> None:
-        """Store the changed measures, and rescore."""
+        """Merge the batch, and rescore."""
         super().process(changed, batch)
-        features = early_features.risk_features(
-            self.running, self.tables.registrations, self.table.read()
+        self.store.update_peers(batch)
+        features = early_features.assemble_features(
+            self.running, self.tables.registrations, self.store.compared_with_peers(self.running)
         )
         scored = features.withColumn("risk", self.model.risk()).select(
             *ENROLMENT, "total_clicks_w6", "num_submissions_w6", "risk", alerts.risk_tier()
         )
-        self.risks.write(scored, batch)
+        self.risks.write_changed(materialize(scored), batch)
 
     def result(self) -> DataFrame:
         """The current risk of each enrolment that is still running."""
-        return self.risks.read().join(self.running, ENROLMENT, "left_semi")
+        return self._current_risks()
+
+    def _current_risks(self) -> DataFrame:
+        return self.risks.read(touching=self.running).join(self.running, ENROLMENT, "left_semi")
 
 
 class LiveEscalations(LiveRiskScores):
     """One notice each time a running enrolment's risk rises into the alert or critical tier.
 
-    Everyone looks silent before a course begins, so it is watched from its first click on.
+    The model reads the weeks that are still to come as silence, so notices are held until a course
+    is past the cutoff day. Today is the day of the latest delivery, and a course's days count from
+    its ``start_date``, or else from the earliest in its presentation. With neither, the course is
+    watched once it has a click on the cutoff day.
     """
 
     def __init__(self, tables: Tables, inbox: str, output_dir: str, model_dir: str):
         super().__init__(tables, inbox, output_dir, model_dir)
-        self.tiers = UpsertTable(self.spark, f"{self.output_dir}/watched_tiers", ENROLMENT)
-        self.notices = AppendTable(self.spark, f"{self.output_dir}/notices")
+        self.arrivals = AppendTable(self.spark, f"{self.output_dir}/latest_arrivals")
+        self.tiers = UpsertTable(self.spark, f"{self.output_dir}/tiers", ENROLMENT, _PRESENTATION)
+        self.notices = AppendTable(self.spark, f"{self.output_dir}/notices", _PRESENTATION)
+
+    def changes(self, clicks: DataFrame, submissions: DataFrame) -> DataFrame:
+        """The new early records, and the times of delivery of all records."""
+        arrivals = [rows.selectExpr("received_at AS arrival") for rows in (clicks, submissions)]
+        return stack([super().changes(clicks, submissions), *arrivals])
 
     def process(self, changed: DataFrame, batch: int) -> None:
         """Rescore, and commit the notices before the tiers that they were derived from."""
-        super().process(changed, batch)
-        begun = self.table.read().dropna(subset="total_clicks_w6").select(*COURSE).distinct()
-        watched = lookup(self.risks.read_batch(batch), begun, COURSE, "left_semi")
-        previous = self.tiers.read() if self.tiers.batches() else watched.limit(0)
-        notices = alerts.escalations(watched, previous).withColumn("batch_no", F.lit(batch))
-        self.notices.write(notices, batch)
-        self.tiers.write(watched.select(*ENROLMENT, "tier"), batch)
+        super().process(changed.dropna(subset="id_student"), batch)
+        self.arrivals.write(changed.agg(F.max("arrival").alias("arrival")), batch)
+        dated = attach_summary(self._current_risks(), self._course_days(), COURSE)
+        watched = materialize(dated.where("is_watched"))
+        previous = self.tiers.read(touching=watched) if self.tiers.batches() else watched.limit(0)
+        notices = alerts.escalations(watched, previous, keep=["course_day"])
+        self.notices.write(notices.withColumn("batch_no", F.lit(batch)), batch)
+        self.tiers.write_changed(watched.select(*ENROLMENT, "tier"), batch)
 
     def result(self) -> DataFrame:
-        """All notices so far, each with the number of the batch that raised it."""
+        """All notices so far, each with the course day and the batch that raised it."""
         return self.notices.read()
+
+    def _course_days(self) -> DataFrame:
+        """For each running course, today's ``course_day`` and whether it ``is_watched``."""
+        today = self.arrivals.read().agg(F.max("arrival").cast("date")).first()[0]
+        courses = (
+            self.running.select(*COURSE)
+            .distinct()
+            .join(self.tables.courses, COURSE, "full")
+            .join(self.store.peers.read(), COURSE, "left")
+        )
+        usual_start = F.min("start_date").over(Window.partitionBy(*_PRESENTATION))
+        day = F.datediff(F.lit(today), F.coalesce("start_date", usual_start))
+        watched = F.coalesce(day > CUTOFF_DAY, F.col("last_active_day_w6.greatest") == CUTOFF_DAY)
+        return courses.select(*COURSE, day.alias("course_day"), watched.alias("is_watched"))
