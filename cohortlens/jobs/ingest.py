@@ -3,7 +3,7 @@
 from collections.abc import Collection
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortlens.domain import ENROLMENT
@@ -11,7 +11,8 @@ from cohortlens.operators.joins import lookup, stack
 from cohortlens.runtime import files
 from cohortlens.runtime.concurrency import run_together
 from cohortlens.runtime.scratch import materialize, scratch_scope
-from cohortlens.sources.batch_tables import AppendTable, UpsertTable
+from cohortlens.sources.batch_tables import AppendTable
+from cohortlens.sources.deliveries import loaded_clicks, merged_enrolments
 from cohortlens.sources.export_lines import LOADED, parse_export_lines
 from cohortlens.sources.schemas import CLICK_FILE_FIELDS, CORE_TABLES, SCHEMAS, Schema
 from cohortlens.sources.tables import Tables, table_path, write_table
@@ -29,6 +30,12 @@ def export_tables(tables: Tables, folder: str, file_format: str = "csv") -> Tabl
     return Tables(tables.spark, folder, file_format)
 
 
+def _delivery_time() -> Column:
+    """Midnight on the first date in ``file_name``; null if there is none, or it is no real one."""
+    day = F.regexp_extract("file_name", "[0-9]{4}-[0-9]{2}-[0-9]{2}", 0)
+    return day.try_cast("date").cast("timestamp_ntz")
+
+
 class _FileLoader:
     """Takes in each delivered file once, and sets its bad lines aside.
 
@@ -39,9 +46,9 @@ class _FileLoader:
     fields: Schema
     required: Collection[str]
 
-    def __init__(self, spark: SparkSession, folder: str):
-        self.ledger = AppendTable(spark, f"{folder}/files")
-        self.quarantine = AppendTable(spark, f"{folder}/quarantine")
+    def __init__(self, spark: SparkSession, folder: str, kind: str):
+        self.ledger = AppendTable(spark, f"{folder}/{kind}_files", max_folders=None)
+        self.quarantine = AppendTable(spark, f"{folder}/{kind}_quarantine", max_folders=None)
 
     def _open_batches(self, lines: DataFrame, target: AppendTable) -> list[int]:
         """Enter the new files in the ledger, and list the batches that ``target`` still lacks."""
@@ -69,14 +76,15 @@ class ClickLoader(_FileLoader):
     fields = required = CLICK_FILE_FIELDS
 
     def __init__(self, spark: SparkSession, folder: str):
-        super().__init__(spark, folder)
-        self.clicks = AppendTable(spark, f"{folder}/clicks")
+        super().__init__(spark, folder, "click")
+        self.clicks = loaded_clicks(spark, folder)
 
     def load(self, lines: DataFrame) -> None:
         """Load the files that have not been loaded before. Repeated lines all stay."""
         for batch in self._open_batches(lines, self.clicks):
             with scratch_scope(lines.sparkSession):
-                self.clicks.write(self._accepted(lines, batch), batch)
+                accepted = self._accepted(lines, batch)
+                self.clicks.write(accepted.withColumn("received_at", _delivery_time()), batch)
 
     def line_statuses(self) -> DataFrame:
         """What became of every line so far, with the values of those that were loaded."""
@@ -92,8 +100,8 @@ class EnrolmentMerger(_FileLoader):
     required = ENROLMENT
 
     def __init__(self, spark: SparkSession, folder: str):
-        super().__init__(spark, folder)
-        self.enrolments = UpsertTable(spark, f"{folder}/enrolments", ENROLMENT)
+        super().__init__(spark, folder, "enrolment")
+        self.enrolments = merged_enrolments(spark, folder)
 
     def merge(self, lines: DataFrame, initial: DataFrame) -> None:
         """Merge the files not merged before. The first call starts the table from ``initial``.

@@ -70,6 +70,17 @@ SCHEMAS: Mapping[str, Schema] = {
     "info_export_lines": _EXPORT_LINES,
 }
 
+# The columns without which a record of a flat extract means nothing.
+REQUIRED_VALUES: Mapping[str, tuple[str, ...]] = {
+    "courses": tuple(_COURSE),
+    "assessments": ("id_assessment", *_COURSE),
+    "vle": ("id_site",),
+    "student_info": tuple(_ENROLMENT),
+    "student_registration": tuple(_ENROLMENT),
+    "student_assessment": ("id_assessment", "id_student"),
+    "student_vle": tuple(CLICK_FILE_FIELDS),
+}
+
 # The seven tables that the three batch jobs read.
 CORE_TABLES = (
     "courses",
@@ -91,6 +102,8 @@ EXTRACT_FILE_NAMES = {
 }
 EXTRACT_HEADERS = {"date_due": "date", "date_clicked": "date"}
 EXTRACT_OPTIONAL_COLUMNS = ("start_date", "site_title", "received_at")
+# The large tables hold only codes and numbers, so each of their records is one line.
+ONE_LINE_RECORDS = ("student_vle", "student_assessment", "student_registration")
 
 
 class SchemaError(ValueError):

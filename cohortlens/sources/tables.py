@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from cohortlens.runtime import files
 from cohortlens.runtime.concurrency import run_together
 from cohortlens.sources import schemas
+from cohortlens.sources.deliveries import loaded_clicks, merged_enrolments
 from cohortlens.sources.schemas import SCHEMAS, Schema, SchemaError
 
 FORMATS = ("parquet", "csv")
@@ -21,6 +22,9 @@ _CSV_OPTIONS = {
     "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
 }
 
+# Spark notices a record with too few or too many fields only if it parses all of them.
+_STRICT_READING = {"mode": "FAILFAST", "columnPruning": False, "enforceSchema": False}
+
 # Other stored types that a Parquet column of each declared type may have.
 _INTEGERS = ("tinyint", "smallint", "int", "bigint")
 _ACCEPTED_TYPES = {
@@ -36,14 +40,24 @@ class Tables:
 
     Parquet tables lie at ``<table>.parquet``. A CSV table is either a folder ``<table>``, as
     written by :func:`write_table`, or one file of a flat extract, such as ``studentVle.csv``.
+
+    Clicks and enrolments that the loaders have put into ``deliveries``, by default the same folder,
+    are part of ``student_vle`` and ``student_info``.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, file_format: str = "parquet"):
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        file_format: str = "parquet",
+        deliveries: str | None = None,
+    ):
         if file_format not in FORMATS:
             raise ValueError(f"file_format must be one of {FORMATS}, not {file_format!r}")
         self.spark = spark
         self.folder = str(folder)
         self.file_format = file_format
+        self.deliveries = str(deliveries or folder)
         self._opened: dict[str, DataFrame] = {}
 
     def __getitem__(self, name: str) -> DataFrame:
@@ -56,15 +70,24 @@ class Tables:
         opened = run_together(self.spark, [partial(self.__getitem__, name) for name in names])
         return dict(zip(names, opened))
 
-    def _open(self, name: str) -> DataFrame:
-        schema = SCHEMAS[name]
+    def stored(self, name: str) -> DataFrame:
+        """A table as it lies in the folder, without any deliveries."""
         path = table_path(self.folder, name, self.file_format)
         if self.file_format == "parquet":
-            return read_parquet(self.spark, path, schema)
+            return read_parquet(self.spark, path, SCHEMAS[name])
         if files.exists(self.spark, path):
-            return read_csv(self.spark, path, schema)
+            return read_csv(self.spark, path, SCHEMAS[name])
         file_name = schemas.EXTRACT_FILE_NAMES.get(name, name)
-        return _read_extract(self.spark, f"{self.folder}/{file_name}.csv", schema)
+        return _read_extract(self.spark, f"{self.folder}/{file_name}.csv", name)
+
+    def _open(self, name: str) -> DataFrame:
+        merged = merged_enrolments(self.spark, self.deliveries)
+        if name == "student_info" and merged.batches():
+            return merged.read().select(*SCHEMAS[name])
+        loaded = loaded_clicks(self.spark, self.deliveries)
+        if name == "student_vle" and loaded.batches():
+            return self.stored(name).union(loaded.read().select(*SCHEMAS[name]))
+        return self.stored(name)
 
     @property
     def courses(self) -> DataFrame:
@@ -126,9 +149,10 @@ def read_csv(spark: SparkSession, path: str, schema: Schema) -> DataFrame:
     """The declared columns of CSV files, bound by header name. Extra columns are ignored.
 
     Values may span lines, so each file is read by one task. Empty text becomes null. A value
-    that does not fit its type, or a file whose header differs from the others, fails the job.
+    that does not fit its type, a record with the wrong number of fields, or a file whose header
+    differs from the others, fails the job.
     """
-    stored = spark.read.options(**_CSV_OPTIONS, multiLine=True, enforceSchema=False).csv(path)
+    stored = spark.read.options(**_CSV_OPTIONS, **_STRICT_READING, multiLine=True).csv(path)
     return _conform(stored, schema, path)
 
 
@@ -140,14 +164,21 @@ def write_table(
     rows.write.format(file_format).options(**options).mode(mode).save(path)
 
 
-def _read_extract(spark: SparkSession, path: str, schema: Schema) -> DataFrame:
-    """A file with one record per line, which Spark can split however large it is."""
-    stored = spark.read.options(**_CSV_OPTIONS, enforceSchema=False).csv(path)
+def _read_extract(spark: SparkSession, path: str, table: str) -> DataFrame:
+    """One file of a flat extract. A record that is too long, cut or without its key fails the job.
+
+    Files with one record per line are split among tasks; in the others, text may span lines.
+    """
+    schema, spans_lines = SCHEMAS[table], table not in schemas.ONE_LINE_RECORDS
+    stored = spark.read.options(**_CSV_OPTIONS, **_STRICT_READING, multiLine=spans_lines).csv(path)
     for name in set(schema) - set(stored.columns):
         if name in schemas.EXTRACT_HEADERS:
             stored = stored.withColumnRenamed(schemas.EXTRACT_HEADERS[name], name)
         elif name in schemas.EXTRACT_OPTIONAL_COLUMNS:
             stored = stored.withColumn(name, F.lit(None).cast(schema[name]))
+    for name in set(schemas.REQUIRED_VALUES.get(table, ())) & set(stored.columns):
+        checked = F.assert_true(F.isnotnull(name), f"{path}: a record has no {name}")
+        stored = stored.where(checked.isNull())
     return _conform(stored, schema, path)
 
 

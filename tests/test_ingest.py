@@ -1,12 +1,16 @@
 """Deliveries are loaded exactly once, whatever happens between the writes."""
 
+from datetime import datetime
+
 import pytest
 from pyspark.sql import functions as F
 
+from cohortlens.jobs.delivery import DeliveryRefresh
 from cohortlens.jobs.ingest import ClickLoader, EnrolmentMerger
 from cohortlens.jobs.refresh import WeeklyStore
 from cohortlens.plans import operations_sql
 from cohortlens.sources.export_lines import parse_export_lines
+from cohortlens.sources.tables import Tables
 from tests.odd_rows import CLICK_LINES
 from tests.support import Stopped, assert_same_rows, records, run_sql, stop, table
 
@@ -68,3 +72,48 @@ def test_a_refresh_writes_only_the_weeks_that_a_load_touches(spark, tmp_path):
         (1, 8, 2, 2, 3, 1, 2),
         (2, 1, 1, 1, 9, 1, 1),
     ]
+
+
+def test_a_one_row_load_reads_no_file_of_another_presentation_or_week(spark, odd, tmp_path):
+    store = WeeklyStore(spark, tmp_path)
+    clicks = [("A", code, 1, 1, day, 5) for code in ("2014J", "2015J") for day in (3, 9)]
+    store.merge_clicks(table(spark, "student_vle", clicks), odd.sites, 1)
+    # The other three partitions are corrupted on purpose, so that opening one would fail.
+    others = [path for path in tmp_path.rglob("*.parquet") if "2015J_2_" not in str(path)]
+    for path in others:
+        path.write_text("not Parquet")
+    store.merge_clicks(table(spark, "student_vle", clicks[-1:]), odd.sites, 2)
+    assert len(others) == 3
+    assert store.table.read_batch(2).select("week", "total_clicks").collect() == [(2, 10)]
+
+
+def test_a_stopped_delivery_job_loses_and_doubles_nothing(spark, odd, tmp_path):
+    lines = odd["vle_export_lines"], odd["info_export_lines"]
+    stopped = DeliveryRefresh(odd, tmp_path)
+    write = stopped.store.scores.write
+    stopped.store.scores.write = lambda rows, load, **how: stop() if load else write(rows, 0, **how)
+    with pytest.raises(Stopped):
+        stopped.run(*lines)
+    for _ in range(2):
+        job = DeliveryRefresh(odd, tmp_path)
+        job.run(*lines)
+    assert job.store.scores.batches() == [0, 1]
+    expected = run_sql(odd.folder, operations_sql.DELIVERY_REFRESH_JOB)
+    assert_same_rows(records(job.result()), expected)
+
+    with_deliveries = Tables(spark, odd.folder, deliveries=tmp_path)
+    assert with_deliveries.clicks.count() == odd.clicks.count() + job.loader.clicks.read().count()
+    assert with_deliveries.enrolments.count() > odd.enrolments.count()
+
+
+def test_a_click_is_received_on_the_first_date_in_its_file_name(spark, tmp_path):
+    times = {
+        "a_2015-11-21_2015-12-01.csv": datetime(2015, 11, 21),
+        "b_2015-02-30_2015-12-01.csv": None,
+        "undated.csv": None,
+    }
+    texts = ["code_module,code_presentation,id_student,id_site,date,sum_click", "A,2015J,1,2,3,4"]
+    lines = [(name, number, text) for name in times for number, text in enumerate(texts, 1)]
+    loader = ClickLoader(spark, tmp_path)
+    loader.load(table(spark, "vle_export_lines", lines))
+    assert dict(loader.clicks.read().select("file_name", "received_at").collect()) == times

@@ -5,15 +5,17 @@ from datetime import datetime, timezone
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from cohortlens.jobs.ingest import export_tables
+from cohortlens.runtime import files
 from cohortlens.runtime.arrow import small_table
 from cohortlens.sources.batch_tables import AppendTable, UpsertTable
-from cohortlens.sources.schemas import CORE_TABLES, SchemaError
+from cohortlens.sources.schemas import CORE_TABLES, SCHEMAS, SchemaError
 from cohortlens.sources.tables import Tables
-from tests.support import arrow_table
+from tests.support import Stopped, arrow_table, stop
 
 
 def test_a_csv_export_loses_nothing_but_empty_text(odd, medium, tmp_path):
@@ -63,23 +65,67 @@ def test_compatible_types_are_converted(spark, tmp_path):
     assert Tables(spark, tmp_path).clicks.collect() == [("A", "2015B", 1, 2, 3, 4, moment)]
 
 
-def test_a_batch_counts_once_and_only_when_it_is_complete(spark, tmp_path):
+CLICK_HEADER = "code_module,code_presentation,id_student,id_site,date,sum_click"
+
+
+@pytest.mark.parametrize(
+    "record",
+    ["A,2013J,1,2,3,1,250", "A,2013J,1,2,3", "A,2013J,1,2,3,", "A,2013J,,2,3,4", '"A\nB",J,1,2,3,4'],
+    ids=["long", "cut", "cut after a comma", "no student", "two lines"],
+)
+def test_a_damaged_click_record_fails_whichever_columns_are_read(spark, tmp_path, record):
+    # The records are corrupted on purpose for this test.
+    (tmp_path / "studentVle.csv").write_text(f"{CLICK_HEADER}\nA,2013J,1,2,3,4\n{record}\n")
+    clicks = Tables(spark, tmp_path, "csv").clicks
+    for action in (clicks.count, clicks.select("code_module").collect):
+        with pytest.raises((PySparkException, Py4JJavaError), match="MALFORMED|a record has no"):
+            action()
+
+
+def test_text_in_an_extract_may_span_lines(spark, tmp_path):
+    header = ",".join(SCHEMAS["student_info"])
+    (tmp_path / "studentInfo.csv").write_text(f'{header}\nA,2013J,1,M,"North\nx",,,,0,60,N,Pass\n')
+    found = Tables(spark, tmp_path, "csv").enrolments.select("id_student", "region", "final_result")
+    assert found.collect() == [(1, "North\nx", "Pass")]
+
+
+def test_a_batch_counts_once_and_only_when_it_is_complete(spark, tmp_path, monkeypatch):
     log = AppendTable(spark, str(tmp_path))
     log.write(spark.range(2), 0)
     log.write(spark.range(5), 0)
-    spark.range(100).write.parquet(f"{tmp_path}/batch=1")
-    assert (log.batches(), log.read().count()) == ([0], 2)
+    with monkeypatch.context() as patch, pytest.raises(Stopped):
+        patch.setattr(files, "write_text", stop)
+        log.write(spark.range(100), 1)
+    assert (log.batches(), log.read().count(), len(log.expired_folders())) == ([0], 2, 1)
     log.write(spark.range(3), 1)
     assert (log.batches(), log.read().count()) == ([0, 1], 5)
 
 
-def test_upserts_keep_the_latest_row_across_snapshots(spark, tmp_path):
-    stored, expected = UpsertTable(spark, str(tmp_path), ["key"], snapshot_every=2), {}
+def test_upserts_keep_the_latest_row_across_compactions(spark, tmp_path):
+    stored, expected = UpsertTable(spark, str(tmp_path), ["key"], max_folders=2), {}
     batches = [{1: "a", 2: "b"}, {2: None}, {}, {3: "c"}, {1: "d"}, {2: "e"}]
     for batch, changes in enumerate(batches):
         stored.write(small_table(spark, changes.items(), "key int, value string"), batch)
         expected.update(changes)
         assert sorted(stored.read().collect()) == sorted(expected.items())
-    assert {path.split("/")[-2] for path in stored.read().inputFiles()} == {"batch=4", "batch=5"}
+        assert dict(stored.read_batch(batch).collect()) == changes
     with pytest.raises(ValueError, match="comes after"):
         stored.write(stored.read().withColumn("value", F.lit("stale")), -1)
+
+
+def test_files_stay_bounded_and_other_partitions_are_left_alone(spark, tmp_path):
+    def rows(*values):
+        return small_table(spark, values, "cohort string, value int")
+
+    AppendTable(spark, tmp_path, ["cohort"]).write(rows(("past", 0), (None, 0), ("a/b_é", 0)), 0)
+    log = AppendTable(spark, tmp_path, ["cohort"], max_folders=3, keep_batches=1)
+    past = log.read(touching=rows(("past", 9))).inputFiles()
+    for batch in range(1, 14):
+        log.write(rows(("a/b_é", batch)), batch)
+        assert len(log.read().inputFiles()) <= 2 + 3
+        assert len(list(tmp_path.rglob("*.parquet"))) <= 3 + 4
+    assert log.read(touching=rows(("past", 9))).inputFiles() == past
+    assert log.read(touching=rows((None, 9))).collect() == [(None, 0)]
+    assert sorted(row.value for row in log.read().collect()) == [0, 0, *range(14)]
+    # What an earlier writer made is only listed, never removed.
+    assert [path.split("/")[-2][:2] for path in log.expired_folders()] == ["0-"]
