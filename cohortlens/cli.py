@@ -3,14 +3,19 @@
 import argparse
 import logging
 from collections.abc import Callable, Sequence
+from datetime import date
 
 from pyspark.sql import SparkSession
 
 from cohortlens import plans
-from cohortlens.jobs import early_warning, ingest, runner
+from cohortlens.jobs import early_warning, engagement, ingest, retraining, runner
+from cohortlens.jobs.delivery import DeliveryRefresh
 from cohortlens.jobs.refresh import WeeklyStore
+from cohortlens.operators.engagement import DEFAULT_WEIGHTS
+from cohortlens.operators.engagement_model import EngagementModel
 from cohortlens.runtime.session import build_session
-from cohortlens.sources.schemas import SCHEMAS
+from cohortlens.sources.deliveries import loaded_clicks
+from cohortlens.sources.schemas import CLICK_FILE_FIELDS
 from cohortlens.sources.tables import FORMATS, Tables, read_parquet, write_table
 from cohortlens.streaming import early_warning as live_risk
 from cohortlens.streaming import engagement as live_engagement
@@ -63,6 +68,19 @@ def _score(tables: Tables, options: argparse.Namespace) -> None:
     risks.groupBy("tier").count().show()
 
 
+def _retrain(tables: Tables, options: argparse.Namespace) -> None:
+    """Add a version to the risk model in the output folder, and use it if it is better."""
+    retraining.retrain(tables, options.output, options.known_by, options.test_on).show()
+
+
+def _score_engagement(tables: Tables, options: argparse.Namespace) -> None:
+    """Score the running enrolments with a saved engagement model."""
+    described = engagement.score_running(
+        tables.spark, options.input, options.model, options.output, options.format
+    )
+    described.groupBy("archetype").count().show()
+
+
 def _query(tables: Tables, options: argparse.Namespace) -> None:
     """Write the result of a named query over Parquet tables to a new CSV folder."""
     if options.format != "parquet":
@@ -87,18 +105,34 @@ def _merge_enrolments(tables: Tables, options: argparse.Namespace) -> None:
 
 
 def _refresh(tables: Tables, options: argparse.Namespace) -> None:
-    """Merge one load of clicks into the stored weekly activity."""
-    clicks = read_parquet(tables.spark, options.clicks, SCHEMAS["student_vle"])
-    WeeklyStore(tables.spark, options.output).merge_clicks(clicks, tables.sites, options.load)
+    """Merge one numbered load, or all that load-clicks has written, into the weekly activity."""
+    store = WeeklyStore(tables.spark, options.output)
+    if options.load is not None:
+        clicks = read_parquet(tables.spark, options.clicks, CLICK_FILE_FIELDS)
+        store.merge_clicks(clicks, tables.sites, options.load)
+        return
+    loaded = loaded_clicks(tables.spark, options.clicks)
+    if not loaded.batches():
+        raise SystemExit(f"{options.clicks} is no output of load-clicks; Parquet files need --load")
+    store.merge_clicks(tables.stored("student_vle"), tables.sites, 0)
+    for load in sorted(set(loaded.batches()) - set(store.merged_loads())):
+        store.merge_clicks(loaded.read_batch(load), tables.sites, load)
+
+
+def _deliver(tables: Tables, options: argparse.Namespace) -> None:
+    """Load the new click and enrolment files, and bring the stored weekly scores up to date."""
+    model = options.model and EngagementModel.load(tables.spark, options.model)
+    job = DeliveryRefresh(tables, options.output, model.weights if model else DEFAULT_WEIGHTS)
+    job.run(tables["vle_export_lines"], tables["info_export_lines"])
 
 
 def _stream(tables: Tables, options: argparse.Namespace) -> None:
     """Run a streaming job on the files that arrive in an inbox."""
     job_type = LIVE_JOBS[options.name]
     folders = [options.inbox, options.output]
-    if issubclass(job_type, live_risk.LiveRiskScores):
-        if not options.model:
-            raise SystemExit(f"{options.name} needs --model")
+    if issubclass(job_type, live_risk.LiveRiskScores) and not options.model:
+        raise SystemExit(f"{options.name} needs --model")
+    if issubclass(job_type, (live_risk.LiveRiskScores, live_engagement.LiveEngagementScores)):
         folders.append(options.model)
     job = job_type(tables, *folders)
     if options.backfill:
@@ -126,17 +160,25 @@ def _parser() -> argparse.ArgumentParser:
     )
     command("train", _train)
     command("score", _score).add_argument("--model", required=True, help="saved risk model")
+    retrain = command("retrain", _retrain)
+    retrain.add_argument(
+        "--known-by", required=True, type=date.fromisoformat, help="train on courses ended by then"
+    )
+    retrain.add_argument("--test-on", required=True, help="presentation to compare the models on")
+    score_engagement = command("score-engagement", _score_engagement)
+    score_engagement.add_argument("--model", required=True, help="saved engagement model")
     command("query", _query).add_argument("name", choices=plans.named_queries(), metavar="name")
     command("export", _export).add_argument("--to", choices=FORMATS, required=True)
     command("load-clicks", _load_clicks)
     command("merge-enrolments", _merge_enrolments)
     refresh = command("refresh", _refresh)
-    refresh.add_argument("--clicks", required=True, help="Parquet files of the load")
-    refresh.add_argument("--load", required=True, type=int, help="number of the load")
+    refresh.add_argument("--clicks", required=True, help="output of load-clicks, or Parquet files")
+    refresh.add_argument("--load", type=int, help="number of the load, for Parquet files")
+    command("deliver", _deliver).add_argument("--model", help="saved engagement model")
     stream = command("stream", _stream)
     stream.add_argument("name", choices=LIVE_JOBS)
     stream.add_argument("--inbox", required=True, help="folder with a subfolder per streamed table")
-    stream.add_argument("--model", help="saved risk model")
+    stream.add_argument("--model", help="saved risk or engagement model")
     stream.add_argument("--every", help="keep running, with a batch every '10 minutes' or the like")
     stream.add_argument("--max-files", type=int, help="most files per table in one batch")
     stream.add_argument("--backfill", action="store_true", help="first feed it the stored history")

@@ -1,6 +1,7 @@
 """Quantiles of groups too large for one task."""
 
 from collections.abc import Mapping, Sequence
+from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -14,12 +15,17 @@ FINE_BINS = 2**20
 
 
 def exact_quantiles(
-    rows: DataFrame, columns: Sequence[str], by: Sequence[str], levels: Mapping[str, float]
+    rows: DataFrame,
+    columns: Sequence[str],
+    by: Sequence[str],
+    levels: Mapping[str, float],
+    interpolate: bool = True,
 ) -> DataFrame:
     """One row per group, with ``<column>_<level name>`` for each column and quantile level.
 
     The q-quantile of n values lies at the zero-based position ``q * (n - 1)`` and is interpolated
-    linearly between the values below and above it. Nulls are skipped.
+    linearly between the values below and above it. Without ``interpolate`` it is the value of rank
+    ``ceil(q * n)``, counted from 1. Nulls are skipped.
 
     Spark's ``percentile`` would gather a group's values in one task. Here a histogram shows which
     bin holds each wanted value, and that bin is cut finer until it holds a single distinct value.
@@ -33,7 +39,8 @@ def exact_quantiles(
 
     magnitude = F.signum(value) * F.log(1 + F.abs(value))
     coarse = _histogram(values, group, F.floor(magnitude * COARSE_BINS_PER_UNIT))
-    found, count = evaluate_summary(_narrow(_with_wanted_ranks(coarse, group, levels), search))
+    ranked = _with_wanted_ranks(coarse, group, levels, interpolate)
+    found, count = evaluate_summary(_narrow(ranked, search))
     while not (unsettled := found.where(least < greatest)).isEmpty():
         bounds = broadcast_if_small(unsettled, count * len(found.columns))
         inside = values.join(bounds, group).where(value.between(least, greatest))
@@ -84,12 +91,15 @@ def _histogram(values: DataFrame, key: Sequence[str], bin_no: Column) -> DataFra
 
 
 def _with_wanted_ranks(
-    bins: DataFrame, group: Sequence[str], levels: Mapping[str, float]
+    bins: DataFrame, group: Sequence[str], levels: Mapping[str, float], interpolate: bool
 ) -> DataFrame:
     """Each bin once for the ``rank`` on either side of each quantile of its group."""
     wanted = []
     for name, level in levels.items():
         position = (F.col("total") - 1) * level
+        if not interpolate:
+            above, below = Fraction(level).limit_denominator().as_integer_ratio()
+            position = F.expr(f"greatest(total * {above} - 1, 0) div {below}").cast("double")
         wanted += [
             F.struct(
                 F.lit(name).alias("level"),

@@ -8,7 +8,9 @@ from cohortlens.jobs.early_warning import build_features
 from cohortlens.operators import (
     alerts,
     early_features,
+    evidence,
     explain,
+    monitoring,
     profiles,
     recommend,
     risk_audits,
@@ -127,20 +129,53 @@ def advisor_alert_feed(spark: SparkSession, data_dir: str) -> DataFrame:
 def advisor_dashboard_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Latest engagement, risk tier and a suggested new module for every running enrolment."""
     tables = Tables(spark, data_dir)
+    running = tables.enrolments.where(is_running())
 
     def risks() -> DataFrame:
         features = materialize(build_features(tables))
         train, _ = splits.temporal_split(features)
-        running = features.join(tables.enrolments.where(is_running()), ENROLMENT, "left_semi")
-        return running.select(*ENROLMENT, risk_models.fit_calibrated(train).risk().alias("risk"))
+        risk = risk_models.fit_calibrated(train).risk().alias("risk")
+        return features.join(running, ENROLMENT, "left_semi").select(*ENROLMENT, risk)
+
+    def scores() -> DataFrame:
+        return engagement_scores(spark, data_dir).join(running, ENROLMENT, "left_semi")
 
     def suggestions() -> DataFrame:
-        histories = profiles.student_histories(tables.enrolments)
+        theirs = tables.enrolments.join(running, "id_student", "left_semi")
+        histories = profiles.student_histories(theirs)
         recommender = recommend.ContentRecommender.fit(tables.enrolments, tables.courses)
         return recommender.recommend(recommend.requests_for_all(histories, 1, exclude="taken"))
 
-    parts = run_together(spark, [risks, lambda: engagement_scores(spark, data_dir), suggestions])
-    return alerts.dashboard_rows(*parts)
+    return alerts.dashboard_rows(*run_together(spark, [risks, scores, suggestions]))
+
+
+def alert_evidence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Work due and missed, silence, and clicks against the module's mean, as of day 42."""
+    tables = Tables(spark, data_dir)
+    inputs = tables.require("student_info", "student_vle", "student_assessment", "assessments")
+    return evidence.alert_evidence(*inputs.values())
+
+
+def withdrawal_warning_time(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per course, how many students leave by day 42, and how long leavers were silent before."""
+    inputs = Tables(spark, data_dir).require("student_info", "student_registration", "student_vle")
+    return evidence.withdrawal_warning_time(*inputs.values())
+
+
+def boosting_learning_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Loss and precision of the boosted model after each round, to show where it overfits."""
+    return monitoring.learning_curve(*_train_and_test(spark, data_dir))
+
+
+def risk_feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each feature of each later presentation has moved from the training cohorts."""
+    return monitoring.feature_drift(risk_features(spark, data_dir))
+
+
+def risk_fairness_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Misses and false alarms of the calibrated model in each demographic group."""
+    scored = calibrated_risk_model(spark, data_dir)
+    return monitoring.fairness_audit(scored, Tables(spark, data_dir).enrolments)
 
 
 def rolling_presentation_validation(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -116,3 +116,71 @@ SELECT *, IF(target = 0, 1, 1.5 * sum(1 - target) OVER () / sum(target) OVER ())
 FROM (SELECT {KEY}, {AT_RISK}::INT AS target FROM student_info)
 WHERE code_presentation IN ('2013B', '2013J')
 """
+
+ALERT_EVIDENCE = f"""
+WITH due AS (SELECT * FROM assessments WHERE date_due <= 42),
+per_course AS (SELECT code_module, code_presentation, count(*) AS set_work FROM due GROUP BY ALL),
+handed_in AS (
+    SELECT {KEY}, count(DISTINCT id_assessment) AS done
+    FROM student_assessment JOIN due USING (id_assessment) WHERE date_submitted <= 42 GROUP BY ALL
+),
+clicked AS (
+    SELECT {KEY}, sum(sum_click)::BIGINT AS clicks, max(date_clicked) AS last_day
+    FROM student_vle WHERE date_clicked BETWEEN 0 AND 42 GROUP BY ALL
+),
+per_module AS (SELECT code_module, avg(clicks) AS module_mean_clicks FROM clicked GROUP BY ALL)
+SELECT {KEY}, coalesce(set_work, 0) AS assessments_due, coalesce(done, 0) AS assessments_submitted,
+       assessments_due - assessments_submitted AS assessments_missed,
+       42 - last_day AS days_since_click, coalesce(clicks, 0) AS total_clicks_w6,
+       module_mean_clicks,
+       100 * (total_clicks_w6 / nullif(module_mean_clicks, 0) - 1) AS click_gap_percent
+FROM student_info
+LEFT JOIN per_course USING (code_module, code_presentation)
+LEFT JOIN handed_in USING ({KEY})
+LEFT JOIN clicked USING ({KEY})
+LEFT JOIN per_module USING (code_module)
+"""
+
+WITHDRAWAL_WARNING_TIME = f"""
+WITH gone AS (
+    SELECT {KEY}, date_unregistration AS leaving_day,
+           min(date_unregistration::BIGINT - date_clicked)
+               FILTER (date_clicked <= date_unregistration) AS silence
+    FROM student_info
+    LEFT JOIN student_registration USING ({KEY})
+    LEFT JOIN student_vle USING ({KEY})
+    WHERE final_result = 'Withdrawn' GROUP BY ALL
+)
+SELECT code_module, code_presentation, count(*) AS leavers, count(leaving_day) AS dated_leavers,
+       count(*) FILTER (leaving_day <= 42) AS left_by_cutoff,
+       count(leaving_day) FILTER (silence IS NULL) AS left_without_click,
+       avg(silence) AS mean_silence_days, median(silence::DOUBLE) AS median_silence_days
+FROM gone GROUP BY ALL
+"""
+
+RISK_FEATURE_DRIFT = f"""
+WITH cells AS MATERIALIZED (
+    SELECT IF(code_presentation IN ('2013B', '2013J'), NULL, code_presentation) AS cohort,
+           unnest([{each("'@'", FEATURES)}]) AS feature,
+           unnest([{each("@::DOUBLE", FEATURES)}]) AS x
+    FROM ({RISK_FEATURES})
+),
+edges AS (
+    SELECT feature, [xs[(j * len(xs) + 9) // 10] FOR j IN range(1, 10)] AS edges
+    FROM (SELECT feature, list(x ORDER BY x) AS xs FROM cells WHERE cohort IS NULL GROUP BY ALL)
+),
+shares AS (
+    SELECT cohort, feature, bin, count(*) AS enrolments, avg(x) AS mean,
+           greatest(avg((own_bin = bin)::INT), 0.0001) AS share
+    FROM (
+        SELECT *, len([e FOR e IN edges IF x - e > 1e-7]) AS own_bin, unnest(range(10)) AS bin
+        FROM cells JOIN edges USING (feature)
+    )
+    GROUP BY ALL
+)
+SELECT p.cohort AS code_presentation, feature, max(p.enrolments) AS enrolments,
+       max(q.mean) AS baseline_mean, max(p.mean) AS cohort_mean,
+       sum((p.share - q.share) * ln(p.share / q.share)) AS stability_index
+FROM shares p JOIN shares q USING (feature, bin)
+WHERE p.cohort IS NOT NULL AND q.cohort IS NULL GROUP BY ALL
+"""

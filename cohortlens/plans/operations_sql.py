@@ -2,6 +2,7 @@
 
 from collections.abc import Collection
 
+from cohortlens.plans.engagement_sql import ENGAGEMENT_SCORES, WEEKLY_ACTIVITY
 from cohortlens.plans.shared_sql import AT_RISK, KEY, PASSED, TYPED_CLICKS, each
 from cohortlens.sources.schemas import CLICK_FILE_FIELDS, CORE_TABLES, SCHEMAS, Schema
 
@@ -148,6 +149,26 @@ FROM (
 GROUP BY ALL
 """
 
+DELIVERY_REFRESH_JOB = f"""
+WITH loaded AS MATERIALIZED (SELECT * FROM ({LOAD_CLICK_FILES}) WHERE status = 'loaded'),
+all_clicks AS (SELECT * FROM student_vle UNION ALL BY NAME SELECT * FROM loaded),
+scores AS (
+    WITH student_vle AS (FROM all_clicks)
+    FROM ({ENGAGEMENT_SCORES}) JOIN ({WEEKLY_ACTIVITY}) USING ({KEY}, week)
+),
+delivered AS (
+    SELECT {KEY}, (floor(date_clicked / 7) + 1)::INT AS week, count(*) AS lines,
+           max(try_cast(regexp_extract(file_name, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') AS DATE))
+               AS last_delivery
+    FROM loaded GROUP BY ALL
+)
+SELECT {KEY}, week, total_clicks, active_days, engagement_score, coalesce(lines, 0) AS loaded_rows,
+       last_delivery, final_result
+FROM scores
+LEFT JOIN delivered USING ({KEY}, week)
+LEFT JOIN ({MERGE_ENROLMENT_FILES}) USING ({KEY})
+"""
+
 _SIZES = """count(*) AS row_count, count(DISTINCT code_module) AS module_count,
 count(DISTINCT id_student) AS student_count"""
 

@@ -46,15 +46,22 @@ def configure(spark):
 
 
 @pytest.fixture(scope="session")
-def medium_dir():
+def data_root():
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001 and sf0.01", pytrace=False)
+    return os.environ["TEST_DATA_DIR"]
+
+
+@pytest.fixture(scope="session")
+def medium_dir(data_root):
     """Tables with enough enrolments for the models to learn from."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return os.path.join(data_root, "sf0.01")
 
 
 @pytest.fixture(scope="session")
-def odd_dir(tmp_path_factory):
+def odd_dir(tmp_path_factory, data_root):
     """The smallest tables, with awkward rows added."""
-    base = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    base = os.path.join(data_root, "sf0.001")
     return write_tables(tmp_path_factory.mktemp("odd"), ODD_ROWS, base)
 
 

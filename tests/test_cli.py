@@ -1,9 +1,13 @@
 """The commands that need no trained model."""
 
+import shutil
+
 from cohortlens import cli, plans
 from cohortlens.jobs.ingest import ClickLoader, EnrolmentMerger
 from cohortlens.jobs.refresh import WeeklyStore
+from cohortlens.plans import operations_sql
 from cohortlens.sources.tables import Tables
+from tests.support import assert_same_rows, records, run_sql
 
 
 def test_every_query_is_listed_with_a_description(capsys):
@@ -25,3 +29,19 @@ def test_loading_commands_write_their_tables(spark, odd, tmp_path):
 
     refreshed = run("refresh", "--clicks", f"{odd.folder}/student_vle.parquet", "--load", "7")
     assert WeeklyStore(spark, refreshed).merged_loads() == [7]
+
+
+def test_what_the_loaders_write_feeds_the_refresh_and_the_jobs(spark, odd_dir, tmp_path):
+    data = str(shutil.copytree(odd_dir, tmp_path / "data"))
+    for command in ("load-clicks", "merge-enrolments"):
+        cli.main([command, "--input", data, "--output", data])
+
+    cli.main(["refresh", "--input", data, "--clicks", data, "--output", str(tmp_path / "weeks")])
+    columns = "code_module, code_presentation, id_student, week, total_clicks, active_days"
+    found = WeeklyStore(spark, tmp_path / "weeks").activity().select(*columns.split(", "))
+    expected = run_sql(odd_dir, f"SELECT {columns} FROM ({operations_sql.DELIVERY_REFRESH_JOB})")
+    assert_same_rows(records(found), expected)
+
+    cli.main(["run", "--jobs", "recommendation", "--input", data, "--output", str(tmp_path)])
+    profiles = spark.read.csv(str(tmp_path / "student_profiles"), header=True, multiLine=True)
+    assert profiles.count() == len(run_sql(odd_dir, operations_sql.MERGE_ENROLMENT_FILES))

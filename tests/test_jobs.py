@@ -9,9 +9,11 @@ import pyarrow.parquet as pq
 import pytest
 
 from cohortlens import cli
-from cohortlens.domain import ENROLMENT_WEEK
+from cohortlens.domain import ENROLMENT, ENROLMENT_WEEK
 from cohortlens.jobs import early_warning, engagement, recommendation, runner
+from cohortlens.operators.archetypes import STEPS
 from cohortlens.operators.engagement import SCALED
+from cohortlens.operators.engagement_model import EngagementModel
 from cohortlens.operators.weekly import WEEKLY_FEATURES
 from cohortlens.plans import (
     early_warning_sql,
@@ -22,6 +24,7 @@ from cohortlens.plans import (
 )
 from cohortlens.runtime.scratch import shared_folder
 from cohortlens.sources.schemas import SchemaError
+from cohortlens.streaming.engagement import LiveEngagementScores
 from tests.support import Stopped, assert_same_rows, records, run_sql, stop
 
 
@@ -88,6 +91,55 @@ def test_written_scores_use_the_reported_weights(medium_dir, output):
     assert abs(both.engagement_score - unrounded).max() <= 0.05 + 1e-9
 
 
+def resampled(scores):
+    """Ten evenly spaced scores per enrolment, by plain interpolation."""
+    series = scores.sort_values("week").groupby(ENROLMENT).engagement_score.agg(list)
+    return series.map(lambda s: np.interp(np.linspace(0, len(s) - 1, 10), range(len(s)), s))
+
+
+def assert_nearest_archetypes(rows, scores, model):
+    trajectories = np.stack(resampled(scores).loc[rows.set_index(ENROLMENT).index])
+    assert rows[STEPS].values == pytest.approx(trajectories)
+    nearest = ((trajectories[:, None] - model.centres) ** 2).sum(axis=2).argmin(axis=1)
+    assert rows.cluster_id.tolist() == nearest.tolist()
+    assert rows.archetype.tolist() == [model.names[cluster] for cluster in nearest]
+
+
+def test_written_archetypes_are_those_of_the_saved_model(spark, output):
+    model = EngagementModel.load(spark, output / "engagement_model")
+    members = written(output / "archetypes")
+    assert_nearest_archetypes(members, written(output / "weekly_scores"), model)
+    means = members.groupby("cluster_id")[STEPS].mean().values
+    assert means == pytest.approx(np.array(model.centres), abs=0.1)
+    rises = means[:, -3:].mean(axis=1) - means[:, :3].mean(axis=1)
+    assert model.names[rises.argmax()] == "Late Recoverer"
+    assert model.names[rises.argmin()] == "Declining Engager"
+
+
+def test_the_saved_engagement_model_repeats_the_jobs_scores(spark, medium, output):
+    model_dir = str(output / "engagement_model")
+    folders = ["--input", medium.folder, "--output", str(output)]
+    cli.main(["score-engagement", *folders, "--model", model_dir])
+    rows, scores = written(output / "running_engagement"), written(output / "weekly_scores")
+    assert len(rows) == medium.enrolments.where("final_result IS NULL").count()
+    silent, active = rows[rows.scored_weeks == 0], rows[rows.scored_weeks > 0]
+    assert len(silent) and silent.loc[:, "last_week":].isna().all(axis=None)
+    assert_nearest_archetypes(active, scores, EngagementModel.load(spark, model_dir))
+    latest = active.merge(scores).query("week == last_week")
+    assert len(latest) == len(active) and (latest.last_score == latest.engagement_score).all()
+
+
+def test_live_scores_follow_the_saved_weights_in_every_week(medium, output, tmp_path):
+    early, late = medium.clicks.where("date_clicked != 3"), medium.clicks.where("date_clicked = 3")
+    medium.submissions.write.parquet(str(tmp_path / "student_assessment"))
+    for clicks, model_dir in [(early, None), (late, output / "engagement_model")]:
+        clicks.write.mode("append").parquet(str(tmp_path / "student_vle"))
+        job = LiveEngagementScores(medium, tmp_path, tmp_path / "live", model_dir)
+        job.catch_up()
+    nightly = written(output / "weekly_scores")[[*ENROLMENT_WEEK, "engagement_score"]]
+    assert_same_rows(records(job.result()), as_records(nightly))
+
+
 def test_both_risk_models_do_well_on_the_later_cohorts(medium_dir, output):
     summary = written(output / "reports/risk_summary")
     split = run_sql(medium_dir, early_warning_sql.TEMPORAL_SPLIT_SUMMARY)

@@ -4,13 +4,16 @@ A short run of boosting keeps these tests quick. The job tests cover the full se
 """
 
 from dataclasses import replace
+from datetime import date
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from cohortlens.domain import ENROLMENT
+from cohortlens.jobs import retraining
 from cohortlens.jobs.early_warning import build_features
-from cohortlens.operators import alerts, risk_models, splits
+from cohortlens.operators import alerts, monitoring, risk_models, splits
 from cohortlens.operators.boosting import fit_boosted_trees
 from cohortlens.operators.early_features import RISK_FEATURES
 from cohortlens.operators.risk_models import CalibratedModel
@@ -93,6 +96,42 @@ def test_a_saved_model_loads_unchanged_and_only_for_its_features(spark, calibrat
         CalibratedModel.load(spark, tmp_path, RISK_FEATURES[::-1])
 
 
+def test_the_learning_curve_describes_the_model_after_each_round(spark, features, later_cohorts):
+    train, test = splits.temporal_split(features)
+    curve = monitoring.learning_curve(train, test).toPandas().set_index("round_no").sort_index()
+    assert curve.index.tolist() == list(range(1, 31))
+    assert (curve.train_log_loss.diff().dropna() < 0).all()
+
+    model = risk_models.fit_boosted(train)
+    for rounds in (1, 17, 30):
+        cut = replace(model, nodes=tuple(node for node in model.nodes if node.tree < rounds))
+        risk, target = np.array(test.select(cut.risk(), "target").collect()).T
+        precision = np.mean([target[risk >= own].mean() for own in risk[target == 1]])
+        loss = -np.log(np.where(target, risk, 1 - risk)).mean()
+        found = curve.loc[rounds, ["test_rows", "test_log_loss", "test_average_precision"]]
+        assert found.tolist() == pytest.approx([len(later_cohorts), loss, precision])
+    assert monitoring.learning_curve(train, test.where("target = 1")).isEmpty()
+
+
+def test_retraining_uses_only_ended_courses_and_keeps_the_better_model(medium, tmp_path):
+    found = retraining.retrain(medium, tmp_path, date(2015, 3, 15), "2015B").toPandas()
+    finished = medium.enrolments.dropna(subset="final_result")
+    ended = finished.join(medium.courses, ENROLMENT[:2]).where(
+        "date_add(start_date, module_presentation_length) <= '2015-03-15'"
+    )
+    standard, _ = splits.temporal_split(medium.enrolments)
+    assert found.train_rows.tolist() == [standard.count(), ended.count()]
+    assert set(found.test_rows) == {finished.where("code_presentation = '2015B'").count()}
+    assert found.roc_auc.min() >= 0.7 and found.brier_score.max() < 0.22
+    assert found.in_use.tolist() == (found.brier_score == found.brier_score.min()).tolist()
+
+    # With no outcome known yet there is nothing to learn, and the model in use stays.
+    best = found.model_version[found.in_use].item()
+    again = retraining.retrain(medium, tmp_path, date(2000, 1, 1), "2015B").collect()
+    assert [(row.model_version, row.in_use) for row in again] == [(best, True), (3, False)]
+    assert (again[1].train_rows, again[1].brier_score) == (0, None)
+
+
 def test_folds_share_each_class_evenly(features):
     sizes = splits.with_folds(features, 5).groupBy("target", "fold").count().toPandas()
     assert len(sizes) == 10
