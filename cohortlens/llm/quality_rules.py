@@ -37,6 +37,10 @@ def _surplus(items: Column) -> Column:
     return F.size(items) - F.size(F.array_distinct(items))
 
 
+def _echoed_words(words: Column) -> Column:
+    return F.size(F.filter(words, lambda word, at: word == F.get(words, at - 1)))
+
+
 def _repeat_words(words: Column) -> Column:
     """The number of words that lie in a window which the text has twice or more."""
 
@@ -70,6 +74,7 @@ MEASURES: dict[str, Callable[[Text], Column]] = {
     "n_letterless": lambda t: F.regexp_count(t.text, F.lit(r"(?<!\S)[^\s\p{L}]++(?!\S)")),
     "n_lines": lambda t: F.size(_lines(t.text)),
     "n_dup_lines": lambda t: let(_lines(t.text), _surplus),
+    "n_echoed_words": lambda t: _echoed_words(t.words),
     "n_repeat_words": lambda t: _repeat_words(t.words),
 }
 
@@ -95,6 +100,7 @@ DEFAULT_RULES = (
     *BASE_RULES,
     Rule("too_many_symbols", _over("n_symbols", 20, "n_words")),
     Rule("repeated_lines", _over("n_dup_lines", 50, "n_lines")),
+    Rule("echoed_words", _over("n_echoed_words", 30, "n_words")),
     Rule("words_without_letters", _over("n_letterless", 35, "n_words")),
     Rule("mostly_capitals", _over("n_capitals", 50, "word_chars")),
     Rule("odd_word_length", lambda t: ~F.try_divide(t["word_chars"], t["n_words"]).between(2, 15)),

@@ -38,6 +38,7 @@ def test_each_rule_rejects_its_kind_of_junk_and_rows_keep_their_columns(spark):
         f"{clean} {clean}",
         clean.replace(" ", "$$ "),
         "\n".join(f"{prose(n, 1)}\nmenu\nhome" for n in range(30)),
+        " ".join(f"{word} {word}" for word in clean.split()),
         " ".join(f"{word} {at}" for at, word in enumerate(clean.split())),
         clean.upper(),
         " ".join(word * 5 for word in clean.split()),
