@@ -3,6 +3,10 @@
 Each stage is written as Parquet to shared storage and read again by the next, so that a lost
 executor never repeats an earlier stage. All but the last return the columns of ``documents``.
 
+In every stage a null text counts as empty, a long text is read whole, nulls in other columns and
+extra columns of any name do no harm, and an empty table gives an empty one. Repeated rows and rows
+without an id pass like any other, except that near-deduplication drops them.
+
     spark-submit corpus_pipeline.py DATA_DIR OUTPUT_DIR
 """
 
