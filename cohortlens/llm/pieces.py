@@ -81,7 +81,7 @@ class PieceModel:
         )
 
     def encode(self, texts: pa.Array, memo: TokenMemo) -> pa.Array:
-        """The ids of each text. ``memo`` wraps :meth:`best_paths`."""
+        """The ids of each text. ``memo`` must serve this model alone."""
         parts = []
         for rows in text_slices(texts, MEMO_SLICE_BYTES):
             data, offsets = text_bytes(texts[rows])
@@ -89,7 +89,7 @@ class PieceModel:
             data = np.insert(data, offsets[:-1][filled], 0x20)
             cuts = np.zeros(len(data), bool)
             cuts[1:] = (data[1:] == 0x20) & (data[:-1] != 0x20) & (not self.spans_words)
-            parts.append(memo.encode(data, offsets + offsets_of(filled), cuts))
+            parts.append(memo.encode(data, offsets + offsets_of(filled), cuts, self.best_paths))
         return _with_nulls(parts, texts.is_null())
 
     def best_paths(self, words: pa.Array) -> pa.LargeListArray:
@@ -157,7 +157,7 @@ def encode_pieces(
     bytes, so that it does not come back as a space. Of equally good splits, the one whose last
     piece is longest wins. Rows are independent of each other, and nothing is shuffled.
     """
-    shared = share(docs.sparkSession, (model, TokenMemo(model.best_paths)))
+    shared = share(docs.sparkSession, (model, TokenMemo()))
 
     @F.arrow_udf("array<int>")
     def encode(texts: pa.Array) -> pa.Array:

@@ -7,9 +7,9 @@ import pyarrow as pa
 
 from cohortlens.llm.buffers import byte_strings, even_slices, text_bytes
 
-MAX_REMEMBERED = 1_000_000
+MAX_REMEMBERED = 500_000
 # Every call indexes the remembered words anew, so it pays to bring much text at a time.
-MEMO_SLICE_BYTES = 8 << 20
+MEMO_SLICE_BYTES = 3 << 20
 
 _FRESH_SLICE_BYTES = 256 << 10
 
@@ -20,14 +20,19 @@ def id_lists(ids: np.ndarray, offsets: np.ndarray) -> pa.LargeListArray:
 
 
 class TokenMemo:
-    """Remembers the ids of a bounded number of byte strings, for a tokenizer that is slow."""
+    """Remembers the ids of a bounded number of byte strings, for one tokenizer."""
 
-    def __init__(self, tokenize: Callable[[pa.Array], pa.LargeListArray]):
-        self._tokenize = tokenize
+    def __init__(self):
         self._words = pa.array([], pa.large_binary())
         self._ids = pa.array([], pa.large_list(pa.int32()))
 
-    def encode(self, data: np.ndarray, offsets: np.ndarray, cuts: np.ndarray) -> pa.LargeListArray:
+    def encode(
+        self,
+        data: np.ndarray,
+        offsets: np.ndarray,
+        cuts: np.ndarray,
+        tokenize: Callable[[pa.Array], pa.LargeListArray],
+    ) -> pa.LargeListArray:
         """The ids of the texts between ``offsets``. Words begin at the bytes in ``cuts``."""
         bounds = np.append(cuts, True)
         bounds[offsets] = True
@@ -35,7 +40,7 @@ class TokenMemo:
         coded = pa.concat_arrays([self._words, byte_strings(data, bounds)]).dictionary_encode()
         fresh = coded.dictionary[known:]
         parts = even_slices(text_bytes(fresh)[1], _FRESH_SLICE_BYTES)
-        ids = pa.concat_arrays([self._ids, *(self._tokenize(fresh[part]) for part in parts)])
+        ids = pa.concat_arrays([self._ids, *(tokenize(fresh[part]) for part in parts)])
         # The words that came first are mostly the frequent ones.
         room = np.searchsorted(text_bytes(coded.dictionary)[1], 16 * MAX_REMEMBERED) - 1
         room = min(room, MAX_REMEMBERED)

@@ -61,7 +61,7 @@ class TextEncoder:
         self._tokenizer.no_padding()
         self._memo = None
         if ranks := _byte_level_ranks(json.loads(definition)):
-            self._memo = TokenMemo(self._encode_words)
+            self._memo = TokenMemo()
             self._merger = tiktoken.Encoding(
                 "words", pat_str=_SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={}
             )
@@ -78,7 +78,7 @@ class TextEncoder:
             cuts, before, after = data == 0x20, data[:-2], data[2:] | 0x20
             cuts[1:-1] &= (before > 0x20) & (before < 0x7F) | (after > 0x60) & (after < 0x7B)
             cuts[-1:] = False
-            yield rows, self._memo.encode(data, offsets, cuts)
+            yield rows, self._memo.encode(data, offsets, cuts, self._encode_words)
 
     def _encode_each(self, texts: pa.Array) -> pa.LargeListArray:
         strings = texts.cast(pa.large_string()).fill_null("").to_numpy(zero_copy_only=False)

@@ -22,7 +22,7 @@ def model():
 
 
 def encode(model, texts):
-    return model.encode(pa.array(texts, pa.string()), TokenMemo(model.best_paths))
+    return model.encode(pa.array(texts, pa.string()), TokenMemo())
 
 
 def unigram_model_file(scores):
