@@ -27,6 +27,8 @@ MAX_DISTANCE = 4
 # Fingerprints under one key are compared in pairs up to this number, and by midpoints beyond it.
 MAX_PAIRED_BUCKET = 32
 
+# Each fingerprint makes dozens of keys, so a file split of them would be too much for one task.
+_FINGERPRINTS_PER_TASK = 50_000
 _BITS_OF_BYTE = (np.arange(256)[:, None] >> np.arange(8)) & 1
 
 
@@ -41,8 +43,8 @@ def near_duplicate_groups(
 
     Fingerprints that differ in at most ``max_distance`` bits are linked, and a component is named
     by its least id. Null and wordless texts have fingerprint zero and are linked like any other.
-    Rows without an id are left out, a repeated row is reported each time, and other columns are
-    ignored. An empty table gives an empty result.
+    Ids are integers, and rows without one are left out. A repeated row is reported each time, and
+    other columns are ignored. An empty table gives an empty result.
     """
     rows = docs.select(F.col(id_col).cast("long"), text_or_empty(text_col)).toDF("id", "text")
     sign = partial(_fingerprint_batches, shingle_words=shingle_words)
@@ -114,7 +116,8 @@ def fingerprint_links(
     if not 0 <= max_distance <= MAX_DISTANCE:
         raise ValueError(f"max_distance must lie in 0..{MAX_DISTANCE}")
     make_keys = partial(_key_batches, max_distance=max_distance)
-    keys = distinct.mapInArrow(make_keys, "key long, fingerprint long")
+    shares = distinct.repartition(distinct.count() // _FINGERPRINTS_PER_TASK + 1)
+    keys = shares.mapInArrow(make_keys, "key long, fingerprint long")
     buckets = keys.groupBy("key").count().where("count > 1")
     buckets = buckets.select("key", (F.col("count") > max_paired_bucket).alias("crowded"))
     members = materialize(lookup(keys, buckets, ["key"], "inner"))
