@@ -8,7 +8,7 @@ from cohortlens.runtime.arrow import small_table
 DOCUMENTS = "doc_id long, text string"
 
 # Null, empty, blank, one word, every kind of white space, and characters beyond ASCII.
-ODD_TEXTS = [None, "", " \t\n", "one", "a\x0bb\x0cc\rd\te\n f ", "no break É 😀 中文 \x00 ▁x"]
+ODD_TEXTS = [None, "", " \t\n", "one", "a\vb\fc\rd\te\n f ", "no\xa0break É 😀 中文 \x00 ▁x"]
 
 
 def prose(seed: int, words: int) -> str:

@@ -32,7 +32,7 @@ def unigram_model_file(scores):
         return bytes([field << 3 | 2, len(content)]) + content
 
     def piece(text, score, kind):
-        return nested(1, nested(1, text.encode()) + b"\x15" + struct.pack("<f", score) + bytes([24, kind]))
+        return nested(1, nested(1, text.encode()) + struct.pack("<BfBB", 0x15, score, 0x18, kind))
 
     normal, unknown, byte = 1, 2, 6
     listed = [piece("<unk>", 0, unknown), *(piece(f"<0x{n:02X}>", 0, byte) for n in range(256))]
@@ -45,10 +45,13 @@ def unigram_model_file(scores):
 def test_the_trie_finds_every_key_at_every_place(keys, noise):
     values = {key: number for number, key in enumerate(keys)}
     data = noise + b"".join(keys)
-    places = np.arange(len(data))
-    found = DoubleArrayTrie.build(values).matches(np.frombuffer(data, "u1"), places, places * 0 + len(data))
+    places, limits = np.arange(len(data)), np.full(len(data), len(data))
+    found = DoubleArrayTrie.build(values).matches(np.frombuffer(data, "u1"), places, limits)
     assert {edge for edges in found for edge in zip(*edges, strict=True)} == {
-        (at, at + len(key), values[key]) for key in keys for at in places if data.startswith(key, at)
+        (at, at + len(key), values[key])
+        for key in keys
+        for at in places
+        if data.startswith(key, at)
     }
 
 
@@ -91,9 +94,9 @@ def test_odd_ids_decode_to_the_replacement_character(model):
 
 def test_round_trip_on_spark_and_through_the_library(spark, model):
     texts = [*ODD_TEXTS, "one", "  two  ", prose(1, 50_000), "ab" * 10_000]
-    docs = table(spark, [(None, text, "x") for text in texts], "doc_id long, text string, ids string")
+    docs = table(spark, [(None, t, "x") for t in texts], "doc_id long, text string, ids string")
     rows = pieces.decode_pieces(pieces.encode_pieces(docs, model), model).collect()
     assert [row.text for row in rows] == texts
     assert [row.ids for row in rows[:2]] == [None, []]
-    library = sentencepiece.SentencePieceProcessor(model_file=tokenizer_file(pieces.PIECE_MODEL_FILE))
+    library = sentencepiece.SentencePieceProcessor(tokenizer_file(pieces.PIECE_MODEL_FILE))
     assert [library.decode(row.ids) for row in rows[2:]] == texts[2:]

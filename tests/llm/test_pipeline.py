@@ -75,16 +75,16 @@ def sha256(text):
 @pytest.mark.parametrize(
     "query, of_null, of_text",
     [
-        (queries.repeated_passage_cuts, (0, 0, sha256("")), (3, 0, sha256("é  a@b.c #"))),
+        (queries.repeated_passage_cuts, (0, 0, sha256("")), (3, 0, sha256("é\xa0 a@b.c #"))),
         (queries.quality_rule_verdicts, (0, 0, 0, 0, 0, True, False), (3, 8, 1, 0, 0, True, False)),
         (
             queries.personal_data_spans,
             (0, 0, 0, 0, sha256(""), "", None),
-            (1, 0, 0, 0, sha256("email:5:10"), "email:5:10", "\té  \n[EMAIL]\x0b# "),
+            (1, 0, 0, 0, sha256("email:5:10"), "email:5:10", "\té\xa0 \n[EMAIL]\x0b# "),
         ),
     ],
 )
 def test_digest_columns(spark, tmp_path, query, of_null, of_text):
-    rows = [(1, None, None, None, None), (2, "\té  \na@b.c\x0b# ", None, None, None)]
+    rows = [(1, None, None, None, None), (2, "\té\xa0 \na@b.c\x0b# ", None, None, None)]
     found = query(spark, write_folder(spark, tmp_path, documents=rows))
     assert sorted(found.collect()) == [(1, *of_null), (2, *of_text)]

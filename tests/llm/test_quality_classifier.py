@@ -56,8 +56,9 @@ def test_ratios_count_all_labelled_rows_and_the_model_scores_odd_texts(spark, tm
 
     model.save(spark, str(tmp_path / "model"))
     fresh = [prose(200, 50_000), prose(201, 30).replace(" ", "### "), *ODD_TEXTS, "one"]
-    rows = table(spark, [(None, text, "x") for text in fresh], "doc_id long, text string, score string")
-    scores = [row.score for row in QualityModel.load(spark, str(tmp_path / "model")).score(rows).collect()]
+    rows = table(spark, [(None, t, "x") for t in fresh], "doc_id long, text string, score string")
+    loaded = QualityModel.load(spark, str(tmp_path / "model"))
+    scores = [row.score for row in loaded.score(rows).collect()]
     assert scores == pytest.approx(model.probabilities(pa.array(fresh)))
     assert scores[0] > 0.7 and scores[1] < 0.3 and scores[2] == scores[3]
     assert all(0 < score < 1 for score in scores)
@@ -72,7 +73,7 @@ def test_without_both_classes_every_text_gets_the_smoothed_share(spark, labels,
 
 def test_held_out_accuracy(spark, medium_dir):
     scores = queries.quality_scores(spark, medium_dir)
-    held_out = scores.join(queries.read_table(spark, medium_dir, "labels"), "doc_id").where("held_out")
-    cases = held_out.select("predicted", "quality").toPandas()
+    labelled = scores.join(queries.read_table(spark, medium_dir, "labels"), "doc_id")
+    cases = labelled.where("held_out").select("predicted", "quality").toPandas()
     assert (cases.predicted == cases.quality).mean() >= 0.95
     assert cases[cases.quality == 0].predicted.mean() <= 0.2

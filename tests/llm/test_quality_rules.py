@@ -15,7 +15,8 @@ def plain_measures(text):
     words, lines = split(text), [line for line in (text or "").split("\n") if split(line)]
     windows = [tuple(words[at : at + 8]) for at in range(len(words) - 7)]
     seen = Counter(windows)
-    covered = {at + step for at, window in enumerate(windows) if seen[window] > 1 for step in range(8)}
+    repeated = [at for at, window in enumerate(windows) if seen[window] > 1]
+    covered = {at + step for at in repeated for step in range(8)}
     symbols = len(re.findall("[#*$%&|<>]", text or ""))
     return len(words), sum(map(len, words)), symbols, len(lines) - len(set(lines)), len(covered)
 
@@ -61,7 +62,7 @@ def test_rules_are_ordered_by_rejections_per_cost(spark):
 
 
 def test_a_rejected_text_meets_no_later_rule(spark):
-    trap = Rule("trap", lambda text: F.when(text["n_words"] < 20, F.raise_error("reached")).isNotNull())
+    trap = Rule("trap", lambda text: F.assert_true(text["n_words"] >= 20).isNotNull())
     docs = table(spark, [(1, "short"), (2, prose(1, 30))])
     judged = quality_rules.judge_documents(docs, [quality_rules.BASE_RULES[0], trap], sample_rows=0)
     assert [row.failed_rule for row in judged.collect()] == ["too_few_words", None]

@@ -44,9 +44,9 @@ def identifiers_of(spark, texts):
 
 
 def test_identifiers_equal_the_plain_patterns(spark):
-    parts = "a@b.c _d @ . 1.2.3.4 256 0007 4111111111111111 +1 (274) 555-9629 😀 é - 9 x \n".split(" ")
+    parts = "a@b.c _d @ . 1.2.3.4 256 0007 4111111111111111 +1 (274) 555-9629 😀 é - 9 x".split()
     draw = random.Random(0)
-    texts = ["".join(draw.choices([*parts, " ", " "], k=draw.randint(0, 25))) for _ in range(1500)]
+    texts = ["".join(draw.choices([*parts, *"\n  "], k=draw.randint(0, 25))) for _ in range(1500)]
     texts += ["a@b.c_d@e.f", "+1 (274) 555-9629", "1.2.3.99999999999", "+4111 1111 1117"]
     expected = list(map(plain_spans, texts))
     assert {span[3] for spans in expected for span in spans} == set(PATTERNS)
@@ -70,7 +70,8 @@ def corpus():
 @pytest.fixture(scope="module")
 def sanitised(spark, corpus):
     rows = [(at, None, text, "f", at, "s") for at, text in enumerate(corpus)]
-    docs = table(spark, rows, "at int, doc_id long, text string, found string, digest int, spans string")
+    schema = "at int, doc_id long, text string, found string, digest int, spans string"
+    docs = table(spark, rows, schema)
     result = sanitise(docs)
     assert not re.search("Python|Arrow|Pandas", plan_of(result))
     assert result.columns == docs.columns
@@ -91,7 +92,8 @@ def test_added_spans_are_the_terms_over_the_threshold(sanitised, corpus):
         together = sum(term in terms[at] for at in holders)
         return together >= 3 and information + math.log(together / sum(term in t for t in terms))
 
-    expected = {term for term in terms[0] if disclosed(term) >= Disclosure().threshold * information}
+    allowed = Disclosure().threshold * information
+    expected = {term for term in terms[0] if disclosed(term) >= allowed}
     for at, row in enumerate(sanitised):
         added = {corpus[at][s.start : s.end].lower() for s in row.spans if s.kind not in PATTERNS}
         assert added == (expected - {"jane", "x"} if at in holders else set())

@@ -69,7 +69,7 @@ def test_components_are_found_across_tasks(spark, configure):
     links = [*zip(chain, chain[1:]), *((1000, leaf) for leaf in range(990, 1020)), (7000, 7000)]
     found = connected_components(table(spark, links, "a long, b long"), links_per_task=8)
     expected = least_reachable({node for link in links for node in link}, links)
-    assert sorted(found.collect()) == sorted(item for item in expected.items() if item[0] != item[1])
+    assert sorted(found.collect()) == sorted((a, b) for a, b in expected.items() if a != b)
 
 
 def test_groups_equal_brute_force(spark):
@@ -91,7 +91,7 @@ def test_groups_equal_brute_force(spark):
 def test_one_row_of_each_group_stays_with_its_columns(spark):
     schema = "doc_id long, text string, id string, fingerprint string, row int"
     first, second = (1, prose(1, 50), "a", None, 1), (5, prose(2, 50), None, "f", 2)
-    rows = [first, first, (2, first[1].upper(), "b", "g", 3), second, (None, prose(3, 9), "", "", 4)]
+    rows = [first, first, (2, first[1].upper(), "b", "g", 3), second, (None, "no id", "", "", 4)]
     kept = simhash.drop_near_duplicates(table(spark, rows, schema))
     assert kept.columns == ["doc_id", "text", "id", "fingerprint", "row"]
     assert sorted(kept.collect()) == [first, second]

@@ -46,8 +46,10 @@ def test_cuts_equal_brute_force(spark):
         for n, length in enumerate([49, 49, 50, 50, 51, 100, 49, 50, 51, 110], start=1)
     ]
     twice = f"{prose(50, 60)} and {prose(50, 60)}"
-    texts += [*ODD_TEXTS, twice, twice, "la " * 70, "la " * 60, prose(60, 20_000), prose(60, 30_000)]
-    rows = [*enumerate(texts), (5, texts[5]), (5, prose(70, 80)), (99, prose(70, 80)), (None, twice)]
+    texts += [*ODD_TEXTS, twice, twice, "la " * 70, "la " * 60]
+    texts += [prose(60, 20_000), prose(60, 30_000)]
+    rows = [*enumerate(texts), (5, texts[5]), (None, twice)]
+    rows += [(5, prose(70, 80)), (99, prose(70, 80))]
     assert_equals_brute_force(spark, rows[::-1], 50)
 
 
@@ -60,7 +62,8 @@ def test_any_window_and_a_full_sketch_give_exact_cuts(spark, window, keys_per_bl
 
 def test_layout_and_other_columns_stay(spark):
     rows = [(1, "b c d", "k", None, 1, 9), (2, " a\n\nb  c\td é\nf", None, "r", 2, 9)]
-    docs = table(spark, rows, "doc_id int, text string, key string, runs string, owned int, n_words int")
+    schema = "doc_id int, text string, key string, runs string, owned int, n_words int"
+    docs = table(spark, rows, schema)
     assert sorted(remove_repeated_passages(docs, window=3).collect()) == [
         (1, "b c d", "k", None, 1, 3, 0),
         (2, " a\n\né\nf", None, "r", 2, 6, 3),

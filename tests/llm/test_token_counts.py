@@ -13,14 +13,13 @@ def test_counts_equal_the_tokenizers(spark, byte_bpe):
     versions = {"v1": byte_bpe, "v2": tokenizer_file("word_bpe_49k.json")}
     texts = [*ODD_TEXTS, "one", prose(1, 20_000)]
     rows = [(at or None, text, None, "en", -1) for at, text in enumerate(texts)]
-    docs = table(spark, rows, "doc_id long, text string, source string, lang string, n_tokens int", 1)
-    expected = {
-        (at or None, None, "en", version, len(encoded.ids), len((texts[at] or "").encode()))
-        for version, path in versions.items()
-        for at, encoded in enumerate(
-            Tokenizer.from_file(path).encode_batch([t or "" for t in texts], add_special_tokens=False)
-        )
-    }
+    schema = "doc_id long, text string, source string, lang string, n_tokens int"
+    docs, expected = table(spark, rows, schema, partitions=1), set()
+    for version, path in versions.items():
+        library = Tokenizer.from_file(path)
+        for doc_id, text, source, lang, _ in rows:
+            tokens = len(library.encode(text or "", add_special_tokens=False))
+            expected.add((doc_id, source, lang, version, tokens, len((text or "").encode())))
     assert set(count_tokens(docs, versions).collect()) == expected
 
 

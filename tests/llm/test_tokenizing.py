@@ -10,14 +10,16 @@ from cohortlens.llm import token_memo
 from cohortlens.llm.tokenizing import BYTE_BPE_FILE, TextEncoder, tokenizer_file
 from tests.llm.corpus import ODD_TEXTS, prose
 
-AWKWARD = [" ", "  ", "\n", "\r\n", " ", "　", "\x1c", "\x85", "'s", "'", "<|endoftext|>"]
-TEXTS = st.lists(st.sampled_from([*AWKWARD, " the", "é", " É", "12", "!", "x"]) | st.text(max_size=3))
+AWKWARD = [" ", "  ", "\n", "\r\n", "\xa0", "\u3000", "\x1c", "\x85", "'s", "'", "<|endoftext|>"]
+ORDINARY = [" the", "é", " É", "12", "!", "x"]
+TEXTS = st.lists(st.sampled_from(AWKWARD + ORDINARY) | st.text(max_size=3))
 
 
 @pytest.fixture(scope="module", params=[BYTE_BPE_FILE, "word_bpe_49k.json"])
 def assert_same_ids(request):
     path = tokenizer_file(request.param)
-    encoder, library = TextEncoder(Path(path).read_text(encoding="utf-8")), Tokenizer.from_file(path)
+    encoder = TextEncoder(Path(path).read_text(encoding="utf-8"))
+    library = Tokenizer.from_file(path)
 
     def compare(texts):
         parts = encoder.encode(pa.array(texts, pa.string()))

@@ -32,6 +32,7 @@ def marked_page(n, words):
 
 
 def test_main_text_of_every_page(spark):
+    line = prose(1, 20)
     cases = [
         *map(unmarked_page, range(12)),
         *[unmarked_page(3)] * 40,
@@ -39,7 +40,7 @@ def test_main_text_of_every_page(spark):
         *(marked_page(n, prose(n, 20)) for n in range(20, 25)),
         (None, "<p>No <i>host</i>.<ul><li><a href=x>Home</a></ul>", "No host."),
         ("not a url", "just text", "just text"),
-        ("http://long.example/", f"<p>{prose(1, 20)}</p>" * 20_000, " ".join([prose(1, 20)] * 20_000)),
+        ("http://long.example/", f"<p>{line}</p>" * 20_000, " ".join([line] * 20_000)),
         ("http://deep.example/", "<div>" * 5000 + "deep", "deep"),
         ("http://wide.example/", "<main>" + "<div>w</div>" * 3000, " ".join("w" * 3000)),
         ("http://marked.example/none", None, ""),
@@ -56,7 +57,8 @@ def test_main_text_of_every_page(spark):
     "markup, blocks",
     [
         ('<script>var t="</p><p>x";</script><style>p{}</style><!-- <p>no -->a', ["a"]),
-        ("<p><b>un</b>broken\n\t line<br>next<p>&lt;b&gt; &amp;amp; &#233;&nbsp;x", ["unbroken line", "next", "<b> &amp; é x"]),
+        ("<p><b>un</b>broken\n\t line<br>next<p>last", ["unbroken line", "next", "last"]),
+        ("&lt;b&gt; &amp;amp; &#233;&nbsp;x", ["<b> &amp; é x"]),
         ('<P title="a>b">1 < 2</div></P>tail<a href="x', ["1 < 2", "tail"]),
         ("<svg/><table><tr><td>a<td>b<tr><td>c</table><script>never closed", ["a", "b", "c"]),
     ],
