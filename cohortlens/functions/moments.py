@@ -29,7 +29,7 @@ def merge_moments(one: Column, other: Column) -> Column:
 
 
 def pooled_moments(name: str) -> Column:
-    """Aggregate: the moments of a few parts, such as a module's courses, merged in a fixed order."""
+    """Aggregate: the moments of a few parts, such as a module's courses, merged in order."""
     nothing = F.when(F.lit(False), _moments(F.lit(0).cast("bigint"), *[F.lit(0.0)] * 4))
     return F.aggregate(F.sort_array(F.collect_list(name)), nothing, merge_moments)
 

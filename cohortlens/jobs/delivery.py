@@ -1,6 +1,7 @@
 """The delivery job: from raw click and enrolment files to refreshed weekly scores."""
 
 from collections.abc import Mapping
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -17,7 +18,7 @@ class DeliveryRefresh:
     """Keeps the loaded clicks, the merged enrolments and the weekly scores in one ``folder``.
 
     The stored clicks and submissions are load 0, and each batch of click files is a later load.
-    Every step records the loads that it has done, so a rerun or a restart only does what is missing.
+    Every step records the loads that it has done, so a rerun or a restart does only the rest.
     Other jobs see the loaded data through ``Tables(..., deliveries=folder)``.
     """
 
@@ -31,11 +32,8 @@ class DeliveryRefresh:
 
     def run(self, click_lines: DataFrame, enrolment_lines: DataFrame) -> None:
         """Take in the files that are new, and rescore the weeks that their clicks touch."""
-        initial = self.tables.enrolments
-        run_together(
-            self.tables.spark,
-            [lambda: self._refresh(click_lines), lambda: self.merger.merge(enrolment_lines, initial)],
-        )
+        merge = partial(self.merger.merge, enrolment_lines, self.tables.enrolments)
+        run_together(self.tables.spark, [partial(self._refresh, click_lines), merge])
 
     def result(self) -> DataFrame:
         """Each enrolment-week's score, with what the deliveries added to it, and the outcome."""

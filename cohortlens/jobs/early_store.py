@@ -33,7 +33,7 @@ _MERGES = {
 
 
 class EarlyStore:
-    """Totals of fixed size per enrolment, the sites that each has visited, and moments per course."""
+    """Totals of fixed size per enrolment, their visited sites, and moments per course."""
 
     def __init__(self, spark: SparkSession, folder: str):
         self.totals = UpsertTable(spark, f"{folder}/early_totals", ENROLMENT, _PRESENTATION)
@@ -41,7 +41,7 @@ class EarlyStore:
         self.peers = UpsertTable(spark, f"{folder}/course_moments", COURSE)
 
     def merge(self, events: DataFrame, sites: DataFrame, load: int) -> None:
-        """Merge early clicks, alone or stacked with submissions, unless the load is merged already."""
+        """Merge early clicks, alone or stacked with submissions, unless that was done before."""
         merged = self.totals.batches()
         if load in merged:
             return
@@ -60,7 +60,7 @@ class EarlyStore:
         self.peers.write(behaviour.groupBy(*COURSE).agg(*measures), load)
 
     def behaviour(self, touching: DataFrame | None = None) -> DataFrame:
-        """The measures of ``early_behaviour``, for all presentations or for those of ``touching``."""
+        """The measures of ``early_behaviour``, for all presentations or those of ``touching``."""
         totals = self.totals.read(touching)
         first_day, last_day = F.col("first_active_day_w6"), F.col("last_active_day_w6")
         measures = {

@@ -28,7 +28,7 @@ class BoostingSettings:
     """Settings of the boosted trees.
 
     ``min_child_weight`` is in the usual unit of boosting, the curvature of the loss. A row has at
-    most a quarter of its class weight in that unit, so a leaf needs four times as much class weight.
+    most a quarter of its class weight in that unit, so a leaf needs four times that weight.
     """
 
     trees: int = 300

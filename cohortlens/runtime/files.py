@@ -24,7 +24,7 @@ def same_location(spark: SparkSession, path: str, other: str) -> bool:
 
 
 def list_names(spark: SparkSession, folder: str) -> list[str]:
-    """Sorted names of a folder's entries, but for hidden ones; none if the folder does not exist."""
+    """Sorted names of a folder's visible entries; none if the folder does not exist."""
     system, location = locate(spark, folder)
     if not system.exists(location):
         return []

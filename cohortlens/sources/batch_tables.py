@@ -87,7 +87,7 @@ class AppendTable:
         return self._current(manifest, parts).drop(_BATCH)
 
     def read_batch(self, batch: int) -> DataFrame:
-        """The rows that one batch brought. In a table that is compacted, it must be a recent one."""
+        """The rows that one batch brought. If the table is compacted, it must be a recent one."""
         manifest = self._manifest(batch)
         newest = [manifest["parts"][part][-1] for part in manifest["touched"]]
         return self._scan(manifest, newest).where(F.col(_BATCH) == batch).drop(_BATCH)

@@ -137,7 +137,7 @@ def test_kmeans_counts_copies_and_copes_with_few_points(spark):
 
 
 @pytest.mark.parametrize(
-    ("counts", "starts", "max_passes"), [([4], 20, 300), (range(2, 8), 10, 6)], ids=["four", "elbow"]
+    "counts, starts, max_passes", [([4], 20, 300), (range(2, 8), 10, 6)], ids=["four", "elbow"]
 )
 def test_every_start_converges_or_uses_all_passes(spark, trajectories, counts, starts, max_passes):
     rows = small_table(spark, trajectories, ", ".join(f"{name} double" for name in STEPS))

@@ -31,12 +31,12 @@ def test_evidence_counts_each_due_assessment_once(spark):
 
 
 def test_silence_ends_on_the_leaving_day(spark):
-    leaving_days = {1: 42, 2: 100, 3: -5, 4: None}
+    leaving = [("A", "P", who, 0, day) for who, day in enumerate([42, 100, -5, None], start=1)]
     leavers = [("A", "P", student, *[None] * 8, "Withdrawn") for student in range(1, 6)]
-    clicks = [("A", "P", student, 1, day, 1) for student, day in [(1, -3), (1, 50), (2, 100), (3, 0)]]
+    clicks = [("A", "P", who, 1, day, 1) for who, day in [(1, -3), (1, 50), (2, 100), (3, 0)]]
     found = evidence.withdrawal_warning_time(
         table(spark, "student_info", [*leavers, ("B", "P", 1)]),
-        table(spark, "student_registration", [("A", "P", s, 0, d) for s, d in leaving_days.items()]),
+        table(spark, "student_registration", leaving),
         table(spark, "student_vle", clicks),
     )
     assert found.collect() == [("A", "P", 5, 3, 2, 1, 22.5, 22.5)]

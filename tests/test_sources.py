@@ -70,7 +70,7 @@ CLICK_HEADER = "code_module,code_presentation,id_student,id_site,date,sum_click"
 
 @pytest.mark.parametrize(
     "record",
-    ["A,2013J,1,2,3,1,250", "A,2013J,1,2,3", "A,2013J,1,2,3,", "A,2013J,,2,3,4", '"A\nB",J,1,2,3,4'],
+    ["A,J,1,2,3,1,250", "A,J,1,2,3", "A,J,1,2,3,", "A,J,,2,3,4", '"A\nB",J,1,2,3,4'],
     ids=["long", "cut", "cut after a comma", "no student", "two lines"],
 )
 def test_a_damaged_click_record_fails_whichever_columns_are_read(spark, tmp_path, record):
