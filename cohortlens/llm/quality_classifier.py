@@ -17,8 +17,9 @@ from pyspark.sql import functions as F
 
 from cohortlens.llm.buffers import small_batches, text_slices
 from cohortlens.llm.columns import text_or_empty
+from cohortlens.llm.id_filter import possibly_among
 from cohortlens.llm.ngram_features import FAMILY_ORDERS, feature_count, ngram_indicators
-from cohortlens.operators.joins import broadcast_if_small, lookup
+from cohortlens.operators.joins import lookup
 from cohortlens.runtime.arrow import share, small_table
 from cohortlens.runtime.scratch import materialize, scratch_scope
 
@@ -106,6 +107,8 @@ def fit_quality_model(
     Null ids, null and other labels, and ids labelled both ways teach nothing. A repeated label
     counts once, a repeated document each time, and other columns are ignored. With one class or
     none, the model gives every text the smoothed share of label 1, which is 0.5 without any label.
+
+    A Bloom filter of the labelled ids keeps nearly all other texts out of the join's shuffle.
     """
     spark, size = docs.sparkSession, feature_count(settings.hash_bits)
     labels = labels.select(F.col(id_col).alias("id"), F.col(label_col).cast("int").alias("label"))
@@ -113,7 +116,7 @@ def fit_quality_model(
     texts = docs.select(F.col(id_col).alias("id"), text_or_empty(text_col).alias("text"))
     with scratch_scope(spark):
         labels = materialize(labels.where("label IN (0, 1)"))
-        labelled = lookup(texts, broadcast_if_small(labels, 2 * labels.count()), ["id"], "inner")
+        labelled = lookup(possibly_among(texts, labels, "id"), labels, ["id"], "inner")
         draw = F.xxhash64("id", F.lit(settings.seed)).alias("draw")
         examples = materialize(
             labelled.select(draw, F.col("label").cast("int"), "text").mapInArrow(
