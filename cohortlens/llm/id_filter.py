@@ -1,47 +1,46 @@
-"""A Bloom filter of bounded size, which keeps rows that cannot match out of a join's shuffle.
+"""A Bloom filter of fixed size, which keeps rows that cannot match out of a join's shuffle.
 
-The filter is a table of 64-bit blocks. All bits of an id lie in one block, so one broadcast join
-looks it up. It lets through about 0.1% of the other rows with a million ids and 6% with five
-million; more ids make it less selective, but never wrong.
+The filter is a table of bitmaps, 4 MB in all. All bits of an id lie in one bitmap, so one broadcast
+join looks it up. In theory it lets through 0.02% of the other rows with a million ids and 4% with
+five million; more ids make it less selective, but never wrong.
 """
 
 from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cohortlens.functions.bitsets import WORD_BITS
-from cohortlens.operators.joins import MAX_BROADCAST_VALUES
-
-BLOCKS = MAX_BROADCAST_VALUES // 2
+BITMAPS = 1024
 
+# The size of Spark's bitmaps.
+_BITMAP_BITS = 32_768
 _BITS_PER_ID = 4
-_POSITION_BITS = 6
 
 
-def possibly_among(rows: DataFrame, ids: DataFrame, id_col: str, blocks: int = BLOCKS) -> DataFrame:
+def possibly_among(
+    rows: DataFrame, ids: DataFrame, id_col: str, bitmaps: int = BITMAPS
+) -> DataFrame:
     """Every row whose id is in ``ids``, and a few others, without a shuffle of ``rows``.
 
     Rows with a null id go, repeated rows stay, and all columns are kept. The two id columns may be
-    of different types. At most ``blocks`` pairs of numbers are broadcast.
+    of different types. At most ``bitmaps`` rows of 4 KB are broadcast.
     """
     common = rows.select(id_col).union(ids.select(id_col)).schema[0].dataType
 
-    def place(table: DataFrame) -> tuple[Column, Column]:
-        code = F.xxhash64(table[id_col].cast(common))
-        return F.shiftrightunsigned(code, _BITS_PER_ID * _POSITION_BITS) % blocks, _mask(code)
+    def places(table: DataFrame) -> list[Column]:
+        """An id's bitmap, and then its bits there."""
+        key, sizes = table[id_col].cast(common), [bitmaps, *[_BITMAP_BITS] * _BITS_PER_ID]
+        return [F.pmod(F.xxhash64(key, F.lit(seed)), size) for seed, size in enumerate(sizes)]
 
-    block, mask = place(ids)
-    bloom = ids.groupBy(block.alias("block")).agg(F.bit_or(mask).alias("bits"))
-    block, mask = place(rows)
-    found = (bloom["block"] == block) & (bloom["bits"].bitwiseAND(mask) == mask)
+    block, *bits = places(ids)
+    marks = ids.select(block.alias("block"), F.explode(F.array(*bits)).alias("bit"))
+    bloom = marks.groupBy("block").agg(F.bitmap_construct_agg("bit").alias("bits"))
+    block, *bits = places(rows)
+    found = reduce(and_, (_is_set(bloom["bits"], bit) for bit in bits), bloom["block"] == block)
     return rows.where(rows[id_col].isNotNull()).join(F.broadcast(bloom), found, "semi")
 
 
-def _mask(code: Column) -> Column:
-    positions = (
-        F.shiftright(code, at * _POSITION_BITS).bitwiseAND(WORD_BITS - 1).cast("int")
-        for at in range(_BITS_PER_ID)
-    )
-    bits = (F.call_function("shiftleft", F.lit(1).cast("long"), at) for at in positions)
-    return reduce(lambda mask, bit: mask.bitwiseOR(bit), bits)
+def _is_set(bitmap: Column, bit: Column) -> Column:
+    byte = F.substring(bitmap, F.shiftright(bit, 3).cast("int") + 1, 1)
+    return F.getbit(F.conv(F.hex(byte), 16, 10).cast("int"), (bit % 8).cast("int")) == 1

@@ -4,12 +4,12 @@ from cohortlens.llm.id_filter import possibly_among
 from tests.llm.corpus import plan_of, table
 
 
-@pytest.mark.parametrize("blocks, most_others", [(500, 100), (100, 2_000), (1, 19_000)])
-def test_no_listed_row_is_lost_however_full_the_filter(spark, blocks, most_others):
-    listed = spark.range(-10_000, 10_000, 20).selectExpr("int(id) AS id")
-    kept = possibly_among(spark.range(-10_000, 10_000), listed, "id", blocks).collect()
+@pytest.mark.parametrize("bitmaps, most_others", [(1024, 0), (10, 40), (2, 4_500), (1, 25_000)])
+def test_no_listed_row_is_lost_however_full_the_filter(spark, bitmaps, most_others):
+    listed = spark.range(-50_000, 50_000, 10).selectExpr("int(id) AS id")
+    kept = possibly_among(spark.range(-50_000, 50_000), listed, "id", bitmaps).collect()
     assert set(listed.collect()) <= set(kept)
-    assert len(kept) - 1_000 <= most_others
+    assert len(kept) - 10_000 <= most_others
 
 
 def test_rows_keep_their_columns_and_are_not_shuffled(spark, configure):
