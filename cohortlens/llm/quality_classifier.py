@@ -15,7 +15,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortlens.llm.buffers import small_batches, text_slices
+from cohortlens.llm.buffers import even_slices, offsets_of, small_batches, text_slices
 from cohortlens.llm.columns import text_or_empty
 from cohortlens.llm.id_filter import possibly_among
 from cohortlens.llm.ngram_features import FAMILY_ORDERS, feature_count, ngram_indicators
@@ -26,6 +26,8 @@ from cohortlens.runtime.scratch import materialize, scratch_scope
 _MODEL = "hash_bits int, ratios array<double>, weights array<double>, intercept double"
 # One row in this many of the sample is kept from the machine, to fit the sigmoid.
 _CALIBRATION_STRIDE = 5
+# The bytes of text, or the n-grams, that a task works on at once.
+_SLICE = 1 << 19
 
 
 @dataclass(frozen=True)
@@ -65,7 +67,8 @@ class QualityModel:
 
         @F.arrow_udf("double")
         def probability(texts: pa.Array) -> pa.Array:
-            parts = [shared.value.probabilities(texts[rows]) for rows in text_slices(texts)]
+            slices = text_slices(texts, _SLICE)
+            parts = [shared.value.probabilities(texts[rows]) for rows in slices]
             return pa.array(np.concatenate([[], *parts]))
 
         return docs.withColumn(score_col, probability(text_or_empty(text_col)))
@@ -116,7 +119,9 @@ def fit_quality_model(
     texts = docs.select(F.col(id_col).alias("id"), text_or_empty(text_col).alias("text"))
     with scratch_scope(spark):
         labels = materialize(labels.where("label IN (0, 1)"))
-        labelled = lookup(possibly_among(texts, labels, "id"), labels, ["id"], "inner")
+        candidates = possibly_among(texts, labels, "id")
+        # A task holds its share of the labels and streams the texts, instead of sorting them.
+        labelled = lookup(candidates, labels.hint("shuffle_hash"), ["id"], "inner")
         draw = F.xxhash64("id", F.lit(settings.seed)).alias("draw")
         examples = materialize(
             labelled.select(draw, F.col("label").cast("int"), "text").mapInArrow(
@@ -250,7 +255,7 @@ def _unit_length(values: np.ndarray, rows: np.ndarray | int, families: np.ndarra
 
 
 def _example_batches(batches: Iterator[pa.RecordBatch], hash_bits: int) -> Iterator[pa.RecordBatch]:
-    for batch in small_batches(batches, "text"):
+    for batch in small_batches(batches, "text", _SLICE):
         rows, features = ngram_indicators(batch["text"], hash_bits)
         offsets = np.searchsorted(rows, np.arange(batch.num_rows + 1)).astype(np.int32)
         lists = pa.ListArray.from_arrays(offsets, features.astype(np.int32))
@@ -262,8 +267,9 @@ def _class_counts(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.R
     """A task's documents in each cell ``label * size + feature``."""
     counts = np.zeros(2 * size, np.int64)
     for batch in batches:
-        for label in (0, 1):
-            features = batch["features"].filter(batch["label"].to_numpy() == label).flatten()
-            counts[label * size :][:size] += np.bincount(features.to_numpy(), minlength=size)
+        labels, sizes = batch["label"].to_numpy(), batch["size"].to_numpy()
+        for rows in even_slices(offsets_of(sizes), _SLICE):
+            features = batch["features"][rows].flatten().to_numpy()
+            np.add.at(counts, np.repeat(labels[rows], sizes[rows]) * size + features, 1)
     cells = np.flatnonzero(counts)
     yield pa.record_batch({"cell": cells, "documents": counts[cells]})
