@@ -30,7 +30,9 @@ class Disclosure:
 
     ``threshold`` is the share of an identifier's information from which a term is sanitised. The
     two must meet in at least ``min_texts`` different texts: in one text, or in its exact copies,
-    every rare word would look revealing. A stem is a term's first ``stem_length`` characters.
+    every rare word would look revealing. A term that is part of the identifier, like the name in an
+    address, does not meet it by chance, and is weighed even in a single text. A stem is a term's
+    first ``stem_length`` characters.
     """
 
     threshold: float = 0.95
@@ -81,6 +83,11 @@ def _terms(text: Column) -> Column:
     return F.array_distinct(F.regexp_extract_all(F.lower(text), F.lit(TERM), 0))
 
 
+def _outside_identifiers() -> Column:
+    """The ``text`` with spaces where identifiers were ``found``."""
+    return replace_spans(F.col("text"), F.col("found"), lambda _, size: F.repeat(F.lit(" "), size))
+
+
 def _revealing_spans(
     corpus: DataFrame, holders: DataFrame, limits: Disclosure, rank: int
 ) -> DataFrame:
@@ -88,6 +95,8 @@ def _revealing_spans(
     exposed = materialize(_exposed_texts(holders, limits))
     pairs = exposed.select("digest", "copies", "entities", F.explode(_terms("text")).alias("term"))
     pairs = pairs.select("digest", "copies", "term", F.inline("entities"))
+    echoes = exposed.select("digest", F.inline("echoes"), F.lit(True).alias("is_part"))
+    pairs = pairs.unionByName(echoes, allowMissingColumns=True)
     risky = materialize(_risky_pairs(corpus, pairs, limits))
     verdicts = (
         lookup(pairs, risky, ["entity", "term"], "inner")
@@ -95,10 +104,7 @@ def _revealing_spans(
         .agg(F.bool_and("stem_is_safe").alias("stem_is_safe"))
     )
 
-    # Parts of an identifier are terms too, but go with it.
-    text, space = F.col("text"), F.lit(" ")
-    blanked = replace_spans(text, F.col("found"), lambda _, length: F.repeat(space, length))
-    located = let(blanked, lambda rest: located_matches(rest, TERM))
+    located = let(_outside_identifiers(), lambda rest: located_matches(rest, TERM))
     places = exposed.select("digest", F.inline_outer(located))
     places = places.withColumn("term", F.lower("value")).join(verdicts, ["digest", "term"])
     stem = F.concat(F.substring("value", 1, limits.stem_length), F.lit("*"))
@@ -114,27 +120,48 @@ def _revealing_spans(
 
 
 def _exposed_texts(holders: DataFrame, limits: Disclosure) -> DataFrame:
-    """The distinct texts with an identifier that enough texts have, and those ``entities``.
+    """The distinct texts in which a term may reveal an identifier.
+
+    Their ``entities`` are the identifiers that enough texts have. Their ``echoes`` pair any
+    identifier with those of its parts that the text repeats elsewhere.
 
     Identifiers that are in exactly the same texts have the same statistics and count as one entity,
     so that a list of thousands of addresses is not paired term by term with each of them.
     """
-    values = F.transform("found", lambda span: F.concat_ws(":", span["kind"], span["value"]))
-    mentions = holders.select("digest", F.explode(F.array_distinct(values)).alias("value"))
-    mentions = mentions.groupBy("digest", "value").agg(F.count("*").alias("copies"))
+    mentions = materialize(_mentions(holders))
     entities = mentions.groupBy("value").agg(
         F.bit_xor(F.xxhash64("digest")).alias("entity"),
         F.sum("copies").alias("entity_docs"),
         F.count("*").alias("texts"),
     )
-    known = lookup(mentions, entities.where(F.col("texts") >= limits.min_texts), ["value"], "inner")
+    recurs, entity = F.col("texts") >= limits.min_texts, F.struct("entity", "entity_docs")
+    known = lookup(mentions, entities, ["value"], "inner").where(recurs | (F.size("echoed") > 0))
+    echoes = F.transform("echoed", lambda term: entity.withField("term", term))
     by_text = known.groupBy("digest").agg(
         F.max("copies").alias("copies"),
-        F.collect_set(F.struct("entity", "entity_docs")).alias("entities"),
+        F.collect_set(F.when(recurs, entity)).alias("entities"),
+        F.flatten(F.collect_set(echoes)).alias("echoes"),
     )
     return holders.dropDuplicates(["digest"]).join(by_text, "digest")
 
 
+def _mentions(holders: DataFrame) -> DataFrame:
+    """Per distinct text and identifier: the text's ``copies``, and the parts ``echoed`` in it."""
+
+    def listed(echoed: Column) -> Column:
+        def mention(value: Column) -> Column:
+            own = _terms(F.regexp_replace(value, "^[^:]*", ""))
+            return F.struct(value.alias("value"), F.array_intersect(own, echoed).alias("echoed"))
+
+        return F.transform(F.array_distinct(values), mention)
+
+    values = F.transform("found", lambda span: F.concat_ws(":", span["kind"], span["value"]))
+    parts = _terms(F.array_join("found.value", " "))
+    echoed = F.array_intersect(_terms(_outside_identifiers()), parts)
+    mentions = holders.select("digest", F.inline_outer(let(echoed, listed)))
+    return mentions.groupBy("digest", "value", "echoed").agg(F.count("*").alias("copies"))
+
+
 def _risky_pairs(corpus: DataFrame, pairs: DataFrame, limits: Disclosure) -> DataFrame:
     """The pairs of ``entity`` and ``term`` beyond the threshold, and whether the stem is safe."""
     total = corpus.count()
@@ -145,10 +172,13 @@ def _risky_pairs(corpus: DataFrame, pairs: DataFrame, limits: Disclosure) -> Dat
     terms = corpus.select(F.explode(_terms("text")).alias("term")).groupBy("term")
     terms = materialize(terms.agg(F.count("*").alias("term_docs")))
     terms = terms.withColumn("stem", F.substring("term", 1, limits.stem_length))
+    # Wherever an identifier is, so are its parts.
+    is_part = F.count("is_part") > 0
     together = pairs.groupBy("entity", "entity_docs", "term").agg(
-        F.sum("copies").alias("joint_docs"), F.count("*").alias("texts")
+        F.when(is_part, F.col("entity_docs")).otherwise(F.sum("copies")).alias("joint_docs"),
+        (is_part | (F.count("*") >= limits.min_texts)).alias("beyond_chance"),
     )
-    together = lookup(together.where(F.col("texts") >= limits.min_texts), terms, ["term"], "inner")
+    together = lookup(together.where("beyond_chance"), terms, ["term"], "inner")
     disclosed = information("entity_docs") + F.log(F.col("joint_docs") / F.col("term_docs"))
     allowed = limits.threshold * information("entity_docs")
     risky = together.where((disclosed >= allowed) & (disclosed > 0))

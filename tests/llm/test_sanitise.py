@@ -112,3 +112,14 @@ def test_overlapping_and_numerous_spans_are_masked(sanitised):
     overlapping, many = (row.text for row in sanitised[-len(ODD_TEXTS) - 2 : -len(ODD_TEXTS)])
     assert overlapping == "[PHONE] or [EMAIL]!"
     assert many == "é".join([" [IP] "] * 3000)
+
+
+def test_rare_parts_of_an_identifier_go_even_from_a_single_text(spark):
+    texts = {
+        "Ask Qwertz Annabel: annabel.qwertz@mail.org": "Ask [REDACTED] Ann*: [EMAIL]",
+        "Ring +1 (274) 555-9629, or 12745559629": "Ring [PHONE], or [REDACTED]",
+        "Uniquely, mail the office at office@mail.org": "Uniquely, mail the office at [EMAIL]",
+    }
+    texts |= {text: text for text in (f"annual office mail {prose(n, 5)}" for n in range(30))}
+    result = sanitise(table(spark, enumerate(texts))).orderBy("doc_id").collect()
+    assert [row.text for row in result] == list(texts.values())
