@@ -37,12 +37,23 @@ def _surplus(items: Column) -> Column:
     return F.size(items) - F.size(F.array_distinct(items))
 
 
+def _letterless_words(text: Column) -> Column:
+    return F.regexp_count(F.concat(F.lit(" "), text), F.lit(r"\s[^\s\p{L}]++(?!\S)"))
+
+
 def _echoed_words(words: Column) -> Column:
     return F.size(F.filter(words, lambda word, at: word == F.get(words, at - 1)))
 
 
 def _repeat_words(words: Column) -> Column:
-    """The number of words that lie in a window which the text has twice or more."""
+    """The number of words that lie in a window which the text has twice or more.
+
+    Most texts have none, which a hash of some words of each window is enough to show. Only the
+    other texts' windows are spelled out and compared.
+    """
+
+    def window_hash(word: Column, at: Column) -> Column:
+        return F.xxhash64(word, *(F.get(words, at + step) for step in range(1, REPEAT_WINDOW, 2)))
 
     def repeated_starts(ordered: Column) -> Column:
         def has_twin(item: Column, at: Column) -> Column:
@@ -56,14 +67,14 @@ def _repeat_words(words: Column) -> Column:
         added = F.transform(starts, lambda start, at: F.least(start - F.get(starts, at - 1), width))
         return F.aggregate(added, F.lit(0), lambda total, more: total + more)
 
-    def count(windows: Column) -> Column:
-        placed = F.transform(windows, lambda w, at: F.struct(w.alias("window"), at.alias("start")))
-        starts = let(F.sort_array(placed), repeated_starts)
-        return F.when(_surplus(windows) > 0, let(starts, covered)).otherwise(0)
+    def spelled_out(start: Column) -> Column:
+        window = F.array_join(F.slice(words, start, REPEAT_WINDOW), " ")
+        return F.struct(window.alias("window"), start.alias("start"))
 
-    firsts = F.sequence(F.lit(1), F.size(words) - REPEAT_WINDOW + 1)
-    windows = F.transform(firsts, lambda at: F.array_join(F.slice(words, at, REPEAT_WINDOW), " "))
-    return F.when(F.size(words) > REPEAT_WINDOW, let(windows, count)).otherwise(0)
+    windows = F.transform(F.sequence(F.lit(1), F.size(words) - REPEAT_WINDOW + 1), spelled_out)
+    exact = let(let(F.sort_array(windows), repeated_starts), covered)
+    may_repeat = let(F.transform(words, window_hash), _surplus) > 0
+    return F.when((F.size(words) > REPEAT_WINDOW) & may_repeat, exact).otherwise(0)
 
 
 MEASURES: dict[str, Callable[[Text], Column]] = {
@@ -71,7 +82,7 @@ MEASURES: dict[str, Callable[[Text], Column]] = {
     "word_chars": lambda t: F.length(F.array_join(t.words, "")),
     "n_symbols": lambda t: F.regexp_count(t.text, F.lit("[#*$%&|<>]")),
     "n_capitals": lambda t: F.regexp_count(t.text, F.lit(r"\p{Lu}")),
-    "n_letterless": lambda t: F.regexp_count(t.text, F.lit(r"(?<!\S)[^\s\p{L}]++(?!\S)")),
+    "n_letterless": lambda t: _letterless_words(t.text),
     "n_lines": lambda t: F.size(_lines(t.text)),
     "n_dup_lines": lambda t: let(_lines(t.text), _surplus),
     "n_echoed_words": lambda t: _echoed_words(t.words),

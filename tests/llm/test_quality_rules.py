@@ -31,6 +31,13 @@ def test_measures_equal_brute_force(spark):
     assert not re.search("Python|Arrow|Pandas|Exchange", plan_of(judged))
 
 
+def test_words_without_letters_are_counted_wherever_they_stand(spark):
+    texts = ["1 2\t3", "1", "a1 1a -\n", "12  é 😀", *ODD_TEXTS]
+    judged = quality_rules.judge_documents(table(spark, enumerate(texts)), report=["n_letterless"])
+    expected = [sum(not any(map(str.isalpha, word)) for word in split(text)) for text in texts]
+    assert [row.n_letterless for row in judged.collect()] == expected
+
+
 def test_each_rule_rejects_its_kind_of_junk_and_rows_keep_their_columns(spark):
     clean = prose(1, 60)
     # Made-up junk, one kind for each rule.
