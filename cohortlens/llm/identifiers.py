@@ -1,4 +1,4 @@
-"""Personal identifiers that a pattern and a check can find: the entities that are protected."""
+"""The entities that are protected: identifiers and credentials that a pattern and a check find."""
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
@@ -52,13 +52,36 @@ def _is_phone(value: Column) -> Column:
 # stack, or from starting over at every character, in a very long run of letters or digits.
 _MAILBOX = "[A-Za-z0-9._%+-]"
 _EMAIL = rf"(?:\G|(?<!{_MAILBOX})){_MAILBOX}++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++"
-DEFAULT_DETECTORS = (
+BASE_DETECTORS = (
     Detector("email", _EMAIL, "@"),
     Detector("ip", r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}", "[0-9]", _is_address),
     Detector("card", r"[0-9](?:[\x20-]?[0-9])++", "[0-9]", _is_card, _digits),
     Detector("phone", r"\+[0-9][\x20().0-9-]+[0-9]", "[0-9]", _is_phone, _digits),
 )
 
+# The published formats of cloud access key ids, code host and chat tokens, and JSON web tokens.
+_TOKEN_FORMATS = (
+    r"A[KS]IA[0-9A-Z]{16}(?![A-Za-z0-9])",
+    r"gh[pousr]_[A-Za-z0-9]{36,}+",
+    r"xox[abprs]-[A-Za-z0-9-]{10,}+",
+    r"eyJ[\w-]++\.eyJ[\w-]++\.[\w-]*+",
+)
+_ISSUED_TOKEN = rf"(?<![\w-])(?:{'|'.join(_TOKEN_FORMATS)})"
+_KEY_LABEL = "[A-Z ]{1,20}PRIVATE KEY-----"
+_PRIVATE_KEY = f"-----BEGIN{_KEY_LABEL}(?:[^-]++|-(?!----))*+-----END{_KEY_LABEL}"
+# A value given to one of these names. It needs a digit, which tells it from prose after a colon.
+_SECRET_NAMES = "(?i:token|secret|password|passwd|(?:api|access|secret)[_-]?key)"
+_ASSIGNED_SECRET = (
+    r"""(?<=["' :=])(?=[^\s"',;:=0-9]*+[0-9])"""
+    rf"""(?<={_SECRET_NAMES}["']? ?[:=] ?["']?)[^\s"',;]{{8,}}+"""
+)
+SECRET_DETECTOR = Detector(
+    "secret",
+    f"{_PRIVATE_KEY}|{_ASSIGNED_SECRET}|{_ISSUED_TOKEN}",
+    hint=r"[0-9_-]|A[KS]IA|eyJ",
+)
+DEFAULT_DETECTORS = (*BASE_DETECTORS, SECRET_DETECTOR)
+
 
 def find_identifiers(text: Column, detectors: Sequence[Detector] = DEFAULT_DETECTORS) -> Column:
     """The identifiers in a text that is not null, by start and then in the detectors' order.

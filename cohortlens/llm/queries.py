@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from cohortlens.llm import packing, pieces, quality_rules, simhash, top_k
 from cohortlens.llm.columns import single_spaced, text_or_empty
-from cohortlens.llm.identifiers import DEFAULT_DETECTORS
+from cohortlens.llm.identifiers import BASE_DETECTORS
 from cohortlens.llm.quality_classifier import fit_quality_model
 from cohortlens.llm.sanitise import sanitise
 from cohortlens.llm.substring_dedup import remove_repeated_passages
@@ -48,8 +48,11 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per document: identifiers by kind, a digest of their places, all spans, the clean text."""
-    kinds = [detector.kind for detector in DEFAULT_DETECTORS]
+    """Per document: identifiers by kind, a digest of their places, all spans, the clean text.
+
+    Credentials and revealing terms are among the spans, but in neither the counts nor the digest.
+    """
+    kinds = [detector.kind for detector in BASE_DETECTORS]
 
     def of_kinds(*wanted: str) -> Column:
         return F.filter("spans", lambda span: span["kind"].isin(*wanted))

@@ -1,4 +1,4 @@
-"""Mask personal identifiers, and the terms that would give them away once they are masked.
+"""Mask personal identifiers and credentials, and the terms that would still give them away.
 
 This is information-theoretic sanitisation (Sanchez and Batet, 2016), with probabilities taken from
 the corpus. An identifier c carries IC(c) = -log p(c). A term t discloses PMI(c; t) =

@@ -72,6 +72,14 @@ def sha256(text):
     return hashlib.sha256(text.encode()).hexdigest()
 
 
+def test_credentials_add_spans_and_leave_the_digest_alone(spark, tmp_path):
+    # The token is made up for the test.
+    folder = write_folder(spark, tmp_path, documents=[(1, "token=madeup12 a@b.c", None, None, 20)])
+    assert queries.personal_data_spans(spark, folder).collect() == [
+        (1, 1, 0, 0, 0, sha256("email:15:20"), "secret:6:14,email:15:20", "token=[SECRET] [EMAIL]")
+    ]
+
+
 @pytest.mark.parametrize(
     "query, of_null, of_text",
     [

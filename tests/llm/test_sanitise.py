@@ -1,4 +1,4 @@
-"""Every address, number and name in this module is made up for the tests."""
+"""Every address, number, name and credential in this module is made up for the tests."""
 
 import math
 import random
@@ -58,6 +58,31 @@ def test_very_long_runs_neither_overflow_nor_crawl(spark):
     assert identifiers_of(spark, texts) == [[], [], [], [(0, 0, 200_003, "email")]]
 
 
+def test_credentials_are_masked_and_prose_about_them_is_not(spark):
+    # Made-up credentials, which have only the shape of real ones.
+    label = "RSA PRIVATE KEY-----"
+    texts = {
+        'é😀 token = "0123456789abcdef"### on': 'é😀 token = "[SECRET]"### on',
+        "DB_PASSWORD=made-up-1; go": "DB_PASSWORD=[SECRET]; go",
+        "{'api-key': 'bWFkZSB1cA=='}": "{'api-key': '[SECRET]'}",
+        f"id AKIA{'X' * 16}, ghp_{'x' * 36}.": "id [SECRET], [SECRET].",
+        f"secret: xoxb-{'x1' * 6}": "secret: [SECRET]",
+        "Bearer eyJmade.eyJup.sign": "Bearer [SECRET]",
+        f"a\n-----BEGIN {label}\nProc-Type: x\nmadeup\n-----END {label}\nb": "a\n[SECRET]\nb",
+    }
+    harmless = [
+        "Password: forgotten, 1 token = 4 letters",
+        f"the monkey = 1234abcd and ASIA{'X' * 17}",
+        f"It starts with -----BEGIN {label} and goes on",
+        "1 " + "token=" * 50_000,
+        "eyJ-" * 50_000,
+        f"-----BEGIN {label}" + "a-" * 100_000,
+    ]
+    texts |= {text: text for text in harmless}
+    result = sanitise(table(spark, enumerate(texts))).orderBy("doc_id").collect()
+    assert [row.text for row in result] == list(texts.values())
+
+
 @pytest.fixture(scope="module")
 def corpus():
     letters = [f"😀 Write to jane@x.org, the Zyxwv of Springfield. {prose(n, 8)}" for n in range(4)]
