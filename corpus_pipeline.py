@@ -44,7 +44,7 @@ def substring_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 
 def pii(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Mask personal identifiers and the terms that reveal them. Every row stays."""
+    """Mask personal identifiers, credentials and the terms that reveal them. Every row stays."""
     spans = spare_name(docs, "spans")
     return _remeasured(sanitise(docs, spans_col=spans).drop(spans))
 
