@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortlens.llm.buffers import gathered
+from cohortlens.llm.workers import map_batches
 from cohortlens.operators.joins import lookup
 from cohortlens.runtime.scratch import materialize
 
@@ -28,7 +29,7 @@ def connected_components(links: DataFrame, links_per_task: int = LINKS_PER_TASK)
         edges = materialize(edges.where("node != root").distinct())
         shares = edges.coalesce(edges.count() // links_per_task + 1)
         contract = partial(_contract, links_per_task=links_per_task)
-        edges = materialize(shares.mapInArrow(contract, "node long, root long"))
+        edges = materialize(map_batches(shares, contract, "node long, root long"))
         if _only_stars(edges):
             return edges
         edges = _small_star(materialize(_large_star(edges)))

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortlens.llm.buffers import gathered
+from cohortlens.llm.workers import map_batches
 from cohortlens.operators.joins import lookup
 
 DEPTH = 3
@@ -41,8 +42,8 @@ def probably_repeated(
     """
     blocks = rows.count() // keys_per_block + 1
     sketch = partial(_partition_sketches, blocks=blocks, blocks_per_tile=blocks_per_tile)
-    parts = rows.select(key_col).mapInArrow(
-        sketch, "tile long, counters array<int>, counts array<tinyint>"
+    parts = map_batches(
+        rows.select(key_col), sketch, "tile long, counters array<int>, counts array<tinyint>"
     )
     merged = parts.groupBy("tile").applyInArrow(lambda t: _merge(t, blocks_per_tile), _SKETCH)
 

@@ -20,6 +20,7 @@ from cohortlens.llm.buffers import byte_strings, offsets_of, ranges
 from cohortlens.llm.columns import text_or_empty
 from cohortlens.llm.packing_plan import Layout, plan_layouts
 from cohortlens.llm.tokenizing import share_tokenizer
+from cohortlens.llm.workers import map_batches
 from cohortlens.operators.joins import broadcast_if_small, lookup
 from cohortlens.runtime.arrow import small_table
 from cohortlens.runtime.scratch import materialize
@@ -60,7 +61,8 @@ def cut_documents(
     """
     rows = docs.select(F.col(id_col).alias("id"), text_or_empty(text_col).alias("text"))
     tokenizer = share_tokenizer(docs.sparkSession, tokenizer_path)
-    pieces = rows.mapInArrow(
+    pieces = map_batches(
+        rows,
         partial(_piece_batches, tokenizer=tokenizer, capacity=capacity, end_id=end_id),
         f"id {rows.dtypes[0][1]}, piece int, start long, length long, ids binary",
     )

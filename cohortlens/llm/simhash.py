@@ -19,6 +19,7 @@ from cohortlens.llm import golay
 from cohortlens.llm.buffers import Words, ranges, small_batches
 from cohortlens.llm.columns import spare_name, text_or_empty
 from cohortlens.llm.components import connected_components
+from cohortlens.llm.workers import map_batches
 from cohortlens.operators.joins import broadcast_if_small, lookup
 from cohortlens.runtime.scratch import materialize
 
@@ -48,7 +49,7 @@ def near_duplicate_groups(
     """
     rows = docs.select(F.col(id_col).cast("long"), text_or_empty(text_col)).toDF("id", "text")
     sign = partial(_fingerprint_batches, shingle_words=shingle_words)
-    signed = materialize(rows.where("id IS NOT NULL").mapInArrow(sign, "id long, fingerprint long"))
+    signed = materialize(map_batches(rows.dropna(subset="id"), sign, "id long, fingerprint long"))
     distinct = materialize(signed.groupBy("fingerprint").agg(F.min("id").alias("first_id")))
 
     stars = connected_components(fingerprint_links(distinct.select("fingerprint"), max_distance))
@@ -117,7 +118,7 @@ def fingerprint_links(
         raise ValueError(f"max_distance must lie in 0..{MAX_DISTANCE}")
     make_keys = partial(_key_batches, max_distance=max_distance)
     shares = distinct.repartition(distinct.count() // _FINGERPRINTS_PER_TASK + 1)
-    keys = shares.mapInArrow(make_keys, "key long, fingerprint long")
+    keys = map_batches(shares, make_keys, "key long, fingerprint long")
     buckets = keys.groupBy("key").count().where("count > 1")
     buckets = buckets.select("key", (F.col("count") > max_paired_bucket).alias("crowded"))
     members = materialize(lookup(keys, buckets, ["key"], "inner"))

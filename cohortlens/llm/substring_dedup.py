@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from cohortlens.llm.buffers import Words, byte_strings, ranges, scramble, small_batches, text_bytes
 from cohortlens.llm.columns import spare_name, text_or_empty, words_of
 from cohortlens.llm.count_min import KEYS_PER_BLOCK, probably_repeated
+from cohortlens.llm.workers import map_batches
 from cohortlens.runtime.scratch import materialize
 
 
@@ -51,15 +52,16 @@ def remove_repeated_passages(
     keyed = docs.where(F.col(id_col).isNotNull()).withColumn(key, F.col(id_col).cast("long"))
 
     texts = keyed.select(F.col(key).alias("id"), F.col(text_col).alias("text"))
-    anchored = texts.mapInArrow(
-        partial(_anchor_runs, window=window), "id long, start int, length int, anchor long"
+    anchored = map_batches(
+        texts, partial(_anchor_runs, window=window), "id long, start int, length int, anchor long"
     )
     suspected = probably_repeated(materialize(anchored), "anchor", keys_per_block)
     by_document = suspected.groupBy(F.col("id").alias(key))
     suspects = by_document.agg(F.collect_set(F.struct("start", "length")).alias(runs))
     marked = keyed.join(suspects, key, "left")
 
-    digests = marked.where(F.col(runs).isNotNull()).mapInArrow(
+    digests = map_batches(
+        marked.where(F.col(runs).isNotNull()),
         partial(_digest_batches, key=key, text=text_col, runs=runs, window=window),
         "id long, high long, low long",
     )
@@ -72,7 +74,7 @@ def remove_repeated_passages(
     decided = marked.join(owners, key, "left").drop(key)
     n_words = F.size(words_of(text_or_empty(text_col))).cast("long")
     without_id = docs.where(F.col(id_col).isNull()).withColumn(count_cols[0], n_words)
-    return decided.mapInArrow(cut, docs.schema).union(without_id)
+    return map_batches(decided, cut, docs.schema).union(without_id)
 
 
 def window_anchors(hashes: np.ndarray, window: int) -> np.ndarray:

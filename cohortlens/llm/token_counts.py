@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from cohortlens.llm.columns import text_or_empty
 from cohortlens.llm.tokenizing import share_tokenizer
+from cohortlens.llm.workers import map_batches
 from cohortlens.runtime import files
 from cohortlens.runtime.arrow import small_table
 
@@ -42,7 +43,8 @@ def count_tokens(
         text_or_empty(text_col).alias("text"),
     )
     shared = {name: share_tokenizer(docs.sparkSession, path) for name, path in tokenizers.items()}
-    counts = rows.mapInArrow(
+    counts = map_batches(
+        rows,
         partial(_count_batches, tokenizers=shared),
         f"id {rows.dtypes[0][1]}, {_GROUP_TYPES}, n_tokens long, n_bytes long",
     )

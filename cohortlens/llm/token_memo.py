@@ -7,9 +7,9 @@ import pyarrow as pa
 
 from cohortlens.llm.buffers import byte_strings, even_slices, text_bytes
 
-MAX_REMEMBERED = 500_000
+MAX_REMEMBERED = 250_000
 # Every call indexes the remembered words anew, so it pays to bring much text at a time.
-MEMO_SLICE_BYTES = 3 << 20
+MEMO_SLICE_BYTES = 2 << 20
 
 _FRESH_SLICE_BYTES = 256 << 10
 
