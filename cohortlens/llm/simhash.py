@@ -121,7 +121,8 @@ def fingerprint_links(
     keys = map_batches(shares, make_keys, "key long, fingerprint long")
     buckets = keys.groupBy("key").count().where("count > 1")
     buckets = buckets.select("key", (F.col("count") > max_paired_bucket).alias("crowded"))
-    members = materialize(lookup(keys, buckets, ["key"], "inner"))
+    # Spark takes the keys to be as few as their fingerprints, and would broadcast all of them.
+    members = materialize(lookup(keys, buckets.hint("merge"), ["key"], "inner"))
 
     few = members.where("NOT crowded").drop("crowded")
     pairs = few.join(few.withColumnRenamed("fingerprint", "other"), "key").drop("key")

@@ -7,7 +7,9 @@ import xxhash
 
 from cohortlens.llm import golay, simhash
 from cohortlens.llm.components import connected_components
+from cohortlens.runtime.scratch import materialize
 from tests.llm.corpus import ODD_TEXTS, prose, split, table
+from tests.support import final_plan
 
 
 def plain_fingerprint(text):
@@ -63,6 +65,18 @@ def test_links_connect_a_dense_cloud_as_all_pairs_do(spark, max_paired_bucket):
     assert least_reachable(cloud, links) == expected
 
 
+def test_the_keys_of_a_small_table_of_fingerprints_are_not_broadcast(spark, monkeypatch):
+    plans = []
+
+    def watched(rows):
+        plans.append(final_plan(rows))
+        return materialize(rows)
+
+    monkeypatch.setattr(simhash, "materialize", watched)
+    simhash.fingerprint_links(materialize(spark.range(50).toDF("fingerprint")), 2)
+    assert "Join" in plans[0] and "Broadcast" not in plans[0]
+
+
 def test_components_are_found_across_tasks(spark, configure):
     configure({"spark.sql.execution.arrow.maxRecordsPerBatch": "8"})
     chain = random.Random(2).sample(range(-50, 50), 24)
