@@ -20,7 +20,7 @@ from cohortlens.operators.scaling import zscore_by_moments
 from cohortlens.runtime.scratch import materialize, scratch_scope
 from cohortlens.sources.batch_tables import AppendTable, UpsertTable
 
-_PRESENTATION = ["code_presentation"]
+_LAYOUT = {"partition_by": ["code_presentation"], "spread_by": "id_student"}
 _MERGES = {
     "clicks": moments.merge_moments,
     "marks": moments.merge_moments,
@@ -36,8 +36,8 @@ class EarlyStore:
     """Totals of fixed size per enrolment, their visited sites, and moments per course."""
 
     def __init__(self, spark: SparkSession, folder: str):
-        self.totals = UpsertTable(spark, f"{folder}/early_totals", ENROLMENT, _PRESENTATION)
-        self.visits = AppendTable(spark, f"{folder}/visited_sites", _PRESENTATION)
+        self.totals = UpsertTable(spark, f"{folder}/early_totals", ENROLMENT, **_LAYOUT)
+        self.visits = AppendTable(spark, f"{folder}/visited_sites", **_LAYOUT)
         self.peers = UpsertTable(spark, f"{folder}/course_moments", COURSE)
 
     def merge(self, events: DataFrame, sites: DataFrame, load: int) -> None:

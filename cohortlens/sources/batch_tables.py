@@ -17,7 +17,8 @@ from pyspark.sql.types import StructType
 
 from cohortlens.runtime import files
 
-_BATCH, _PART = "_batch", "part"
+_BATCH, _PART, _SHARE = "_batch", "part", "_share"
+_SHARES_PER_PART = 64
 
 
 class AppendTable:
@@ -25,6 +26,9 @@ class AppendTable:
 
     A partition is compacted once it has more than ``max_folders``; None turns that off. Folders
     that were replaced stay for ``keep_batches`` batches, for readers that are still under way.
+
+    A writing task sorts its rows. If partitions are few and large, name a column with many values
+    as ``spread_by``, so that several tasks share each of them.
     """
 
     def __init__(
@@ -34,12 +38,14 @@ class AppendTable:
         partition_by: Sequence[str] = (),
         max_folders: int | None = 8,
         keep_batches: int = 4,
+        spread_by: str | None = None,
     ):
         self.spark = spark
         self.path = str(path)
         self.partition_by = list(partition_by)
         self.max_folders = max_folders
         self.keep_batches = keep_batches
+        self.spread_by = spread_by
         self._own_folders: set[str] = set()
 
     def batches(self) -> list[int]:
@@ -123,7 +129,7 @@ class AppendTable:
         """Write the rows to a new place, and return the folder of each partition that got any."""
         name = f"{batch}-{uuid.uuid4().hex[:12]}"
         part = F.concat_ws("_", *map(_label, self.partition_by), F.lit("rows"))
-        placed = rows.withColumn(_PART, part).hint("rebalance", *self.partition_by)
+        placed = self._dealt_to_writers(rows).withColumn(_PART, part)
         placed.write.partitionBy(_PART).parquet(f"{self.path}/data/{name}")
         folders = {
             entry.removeprefix(f"{_PART}="): f"{name}/{entry}"
@@ -133,6 +139,12 @@ class AppendTable:
         self._own_folders.update(folders.values())
         return folders
 
+    def _dealt_to_writers(self, rows: DataFrame) -> DataFrame:
+        if self.spread_by is None:
+            return rows.hint("rebalance", *self.partition_by)
+        shared = rows.withColumn(_SHARE, F.pmod(F.xxhash64(self.spread_by), _SHARES_PER_PART))
+        return shared.hint("rebalance", *self.partition_by, _SHARE).drop(_SHARE)
+
     def _manifest(self, batch: int | None) -> dict:
         if batch is None:
             raise FileNotFoundError(f"{self.path} has no committed batch")

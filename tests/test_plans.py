@@ -85,6 +85,24 @@ def test_a_stream_broadcasts_the_counted_sites(plain_session, odd_dir, tmp_path)
     assert re.search(r"BroadcastHashJoin \[id_site", plans_seen[0])
 
 
+def test_no_task_writes_a_whole_presentation(spark, odd, configure, tmp_path):
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    clicks = spark.range(4000).selectExpr(
+        "'A' AS code_module",
+        "'2015J' AS code_presentation",
+        "id div 4 AS id_student",
+        "id % 4 AS id_site",
+        "1 AS date_clicked",
+        "1 AS sum_click",
+    )
+    job = LiveEarlyActivity(odd, tmp_path / "inbox", tmp_path / "output")
+    job.process(job.changes(clicks), 0)
+    for stored, count in [(job.store.visits, 4000), (job.store.totals, 1000)]:
+        per_file = stored.read().select(F.input_file_name().alias("file")).groupBy("file").count()
+        sizes = [size for _, size in per_file.collect()]
+        assert max(sizes) < sum(sizes) == count
+
+
 def test_the_dashboard_works_only_on_running_enrolments(plain_session, odd_dir, monkeypatch):
     untrained = CalibratedModel(((TreeEnsemble(("gender",), ()), Sigmoid(0.0, 0.0)),))
     monkeypatch.setattr(risk_models, "fit_calibrated", lambda train: untrained)
