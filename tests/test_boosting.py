@@ -132,6 +132,28 @@ def test_contributions_are_exact_shapley_values(model, cases, training):
     assert not found.xs("constant", level="feature").contribution.any()
 
 
+def test_explaining_a_full_tree_takes_fewer_than_two_lookups_a_leaf():
+    random, tree, lookups = np.random.default_rng(1), {}, []
+    for position in range(127, 0, -1):
+        if position >= 64:
+            tree[position] = Node(0, position, value=random.normal(), weight=random.uniform(1, 9))
+        else:
+            weight = tree[2 * position].weight + tree[2 * position + 1].weight
+            tree[position] = Node(0, position, random.integers(4), random.normal(), weight=weight)
+
+    class Counted(list):
+        def __setitem__(self, feature, values):
+            lookups.append(feature)
+            super().__setitem__(feature, values)
+
+    inputs, effects = random.normal(size=(6, 4)), Counted(np.zeros((4, 6)))
+    explain._add_tree_effects(explain._leaf_paths(tree), inputs.T, effects)
+    ensemble = TreeEnsemble(FEATURES[:4], tuple(tree.values()))
+    expected = [shapley_by_enumeration(ensemble, row) for row in inputs]
+    assert np.array(effects).T == pytest.approx(np.array(expected))
+    assert len(lookups) < 2 * 64
+
+
 def test_summaries_rank_the_planted_feature_first(spark, model, training):
     explained = explain.contributions(training, model)
     means = explained.toPandas().groupby("feature").contribution.agg(lambda x: x.abs().mean())
