@@ -12,6 +12,7 @@ from cohortlens.operators import metrics
 from cohortlens.operators.boosting import BoostingSettings
 from cohortlens.operators.early_features import RISK_FEATURES
 from cohortlens.operators.joins import attach_summary
+from cohortlens.operators.precisions import average_precisions
 from cohortlens.operators.quantiles import exact_quantiles
 from cohortlens.operators.risk_models import fit_boosted
 from cohortlens.operators.splits import class_counts, with_class_weights
@@ -51,12 +52,12 @@ def learning_curve(
     loss = F.greatest(wrong_way, F.lit(0.0)) + F.log1p(F.exp(-F.abs(wrong_way)))
     weighted_loss = F.sum(loss * F.col("class_weight")) / F.sum("class_weight")
     fitted = by_round(with_class_weights(train), "class_weight").groupBy("round_no")
-    tested = by_round(test).withColumn("risk", sigmoid(F.col("margin")))
-    sweep = metrics.threshold_sweep(tested, ["round_no"])
+    tested = by_round(test).groupBy("round_no")
+    precisions = average_precisions(test, F.transform(margins, sigmoid))
     return (
         fitted.agg(weighted_loss.alias("train_log_loss"))
-        .join(tested.groupBy("round_no").agg(F.avg(loss).alias("test_log_loss")), "round_no")
-        .join(metrics.average_precision(sweep, ["round_no"]), "round_no")
+        .join(tested.agg(F.avg(loss).alias("test_log_loss")), "round_no")
+        .join(precisions.withColumnRenamed("model_no", "round_no"), "round_no")
         .select(
             "round_no",
             F.lit(train_counts.rows).cast("bigint").alias("train_rows"),
