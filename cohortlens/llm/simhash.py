@@ -117,7 +117,8 @@ def fingerprint_links(
     if not 0 <= max_distance <= MAX_DISTANCE:
         raise ValueError(f"max_distance must lie in 0..{MAX_DISTANCE}")
     make_keys = partial(_key_batches, max_distance=max_distance)
-    shares = distinct.repartition(distinct.count() // _FINGERPRINTS_PER_TASK + 1)
+    # Given a single share, Spark would also count, sort and join all its keys in that one task.
+    shares = distinct.repartition(max(distinct.count() // _FINGERPRINTS_PER_TASK + 1, 2))
     keys = map_batches(shares, make_keys, "key long, fingerprint long")
     buckets = keys.groupBy("key").count().where("count > 1")
     buckets = buckets.select("key", (F.col("count") > max_paired_bucket).alias("crowded"))
@@ -142,7 +143,8 @@ def _midpoint_links(crowded: DataFrame, max_distance: int) -> DataFrame:
     around = around.withColumn("point", F.expr("fingerprint ^ mask"))
     near = around.where(F.bit_count("mask") <= max_distance // 2)
     hubs = near.groupBy("point").agg(F.min("fingerprint").alias("other"))
-    links = lookup(around, hubs, ["point"], "inner").select("fingerprint", "other")
+    # Spark's size estimate leaves out the explosion, so either side could be broadcast.
+    links = lookup(around, hubs.hint("merge"), ["point"], "inner").select("fingerprint", "other")
     return links.where("fingerprint != other")
 
 

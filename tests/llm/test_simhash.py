@@ -75,6 +75,13 @@ def test_the_keys_of_a_small_table_of_fingerprints_are_not_broadcast(spark, monk
     monkeypatch.setattr(simhash, "materialize", watched)
     simhash.fingerprint_links(materialize(spark.range(50).toDF("fingerprint")), 2)
     assert "Join" in plans[0] and "Broadcast" not in plans[0]
+    assert "hashpartitioning(key" in plans[0]
+
+
+def test_the_points_around_crowded_fingerprints_are_not_broadcast(spark):
+    crowded = materialize(spark.range(50).toDF("fingerprint"))
+    plan = final_plan(simhash._midpoint_links(crowded, 2))
+    assert "Join" in plan and "Broadcast" not in plan
 
 
 def test_components_are_found_across_tasks(spark, configure):
