@@ -3,6 +3,7 @@
 import itertools
 import math
 from dataclasses import replace
+from functools import partial
 
 import numpy as np
 import pytest
@@ -12,6 +13,7 @@ from cohortlens.operators.boosting import BoostingSettings, fit_boosted_trees
 from cohortlens.operators.risk_models import fit_forest
 from cohortlens.operators.trees import ROOT, Node, TreeEnsemble
 from cohortlens.runtime.arrow import small_table
+from cohortlens.runtime.concurrency import run_together
 
 FEATURES = ("wide", "coarse", "flag", "noise", "constant")
 SETTINGS = BoostingSettings(trees=7, learning_rate=0.2)
@@ -111,6 +113,23 @@ def test_the_fit_does_not_depend_on_the_input_layout(model, training):
     assert [node[:4] for node in again.nodes] == [node[:4] for node in model.nodes]
 
 
+def test_fits_that_fill_the_cluster_take_turns(spark, model, training, monkeypatch):
+    running, crowds, fit = [], [], boosting.GBTClassifier.fit
+
+    def counted(learner, vectors):
+        running.append(learner)
+        crowds.append(len(running))
+        fitted = fit(learner, vectors)
+        running.remove(learner)
+        return fitted
+
+    monkeypatch.setattr(boosting.GBTClassifier, "fit", counted)
+    monkeypatch.setattr(boosting, "_CACHED_ROWS_PER_CORE", 1)
+    models = run_together(spark, [partial(fit_boosted_trees, training, FEATURES, SETTINGS)] * 3)
+    assert crowds == [1, 1, 1]
+    assert models == [model] * 3
+
+
 @pytest.mark.parametrize("rows", [0, 1, 5])
 def test_too_few_rows_give_trees_without_splits(spark, training, rows):
     few = fit_boosted_trees(training.limit(rows), FEATURES, replace(SETTINGS, trees=2))
