@@ -63,22 +63,22 @@ class TreeEnsemble:
 
     def margin(self) -> Column:
         """The log-odds for a row that has the model's feature columns."""
-        tables, width = [_route_table(tree) for tree in self.trees()], len(self.features)
+        routes, width = _routes(self.trees()), len(self.features)
 
         @F.arrow_udf("double")
         def tree_margin(inputs: pa.Array) -> pa.Array:
-            values = _leaf_values(tables, to_matrix(inputs, width))
+            values = _leaf_values(routes, to_matrix(inputs, width))
             return pa.array(sum(values, np.zeros(len(inputs))))
 
         return tree_margin(feature_array(self.features))
 
     def margins_by_round(self) -> Column:
         """The log-odds after each of the trees, of which there must be one at least."""
-        tables, width = [_route_table(tree) for tree in self.trees()], len(self.features)
+        routes, width = _routes(self.trees()), len(self.features)
 
         @F.arrow_udf("array<double>")
         def tree_margins(inputs: pa.Array) -> pa.Array:
-            values = list(_leaf_values(tables, to_matrix(inputs, width)))
+            values = list(_leaf_values(routes, to_matrix(inputs, width)))
             return from_matrix(np.cumsum(values, axis=0).T)
 
         return tree_margins(feature_array(self.features))
@@ -88,28 +88,49 @@ class TreeEnsemble:
         return sigmoid(self.margin())
 
 
-def _route_table(tree: dict[int, Node]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Features, thresholds and values by position, with every leaf moved to the deepest level."""
-    levels = max(tree).bit_length()
-    features = np.zeros(2**levels, dtype=np.intp)
-    thresholds, values = np.full(2**levels, np.inf), np.zeros(2**levels)
-    for position, node in tree.items():
-        if node.feature is None:
-            values[position << (levels - position.bit_length())] = node.value
-        else:
-            features[position], thresholds[position] = node.feature, node.threshold
-    return features, thresholds, values
-
-
-def _leaf_values(tables: Sequence[tuple], inputs: np.ndarray) -> Iterator[np.ndarray]:
-    """For each tree, the value of the leaf that each row reaches."""
-    cells, row_starts = inputs.ravel(), np.arange(len(inputs)) * inputs.shape[1]
-    for features, thresholds, values in tables:
-        positions = np.full(len(inputs), ROOT)
-        for _ in range(len(values).bit_length() - 2):
-            beyond = cells[row_starts + features[positions]] > thresholds[positions]
-            positions = 2 * positions + beyond
-        yield values[positions]
+class _Routes(NamedTuple):
+    """The distinct ``splits`` of all trees, as feature and threshold, and two tables for each tree.
+
+    One has the number of the split at each position, the other the values of the deepest level.
+    A leaf further up is moved there by way of split 0, which sends all rows to the first child.
+    """
+
+    splits: list[tuple[int, float]]
+    tables: list[tuple[np.ndarray, np.ndarray]]
+
+
+def _routes(trees: Sequence[dict[int, Node]]) -> _Routes:
+    splits, tables = {(0, np.inf): 0}, []
+    for tree in trees:
+        levels = max(tree).bit_length()
+        leaves = 2 ** (levels - 1)
+        numbers, values = np.zeros(leaves, dtype=np.intp), np.zeros(leaves)
+        for position, node in tree.items():
+            if node.feature is None:
+                values[(position << (levels - position.bit_length())) - leaves] = node.value
+            else:
+                numbers[position] = splits.setdefault((node.feature, node.threshold), len(splits))
+        tables.append((numbers, values))
+    return _Routes(list(splits), tables)
+
+
+def _leaf_values(routes: _Routes, inputs: np.ndarray) -> Iterator[np.ndarray]:
+    """For each tree, the value of the leaf that each row reaches.
+
+    The trees share few thresholds, so each is compared once. The rows at a node are kept as bits.
+    """
+    count, by_feature = len(inputs), inputs.T.copy()
+    beyond = np.array([np.packbits(by_feature[at] > threshold) for at, threshold in routes.splits])
+    for numbers, values in routes.tables:
+        at_node = np.empty((2 * len(values), beyond.shape[1]), dtype=np.uint8)
+        at_node[ROOT], leaves = 0xFF, np.zeros(count, dtype=np.uint16)
+        for level in range(len(values).bit_length() - 1):
+            first, end = 2**level, 2 ** (level + 1)
+            turning = at_node[first:end] & beyond.take(numbers[first:end], axis=0)
+            at_node[end : 2 * end : 2] = at_node[first:end] ^ turning
+            at_node[end + 1 : 2 * end : 2] = turning
+            leaves += leaves + np.unpackbits(np.bitwise_or.reduce(turning), count=count)
+        yield values.take(leaves)
 
 
 ship_with_tasks(__name__)
