@@ -32,7 +32,10 @@ class LiveJob(ABC):
 
     @abstractmethod
     def changes(self, *streams: DataFrame) -> DataFrame:
-        """The rows that each micro-batch is made of, from one stream per streamed table."""
+        """The rows that each micro-batch is made of, from one stream per streamed table.
+
+        Every use of a micro-batch reads all of these columns, so leave out those not needed.
+        """
 
     @abstractmethod
     def process(self, changed: DataFrame, batch: int) -> None:

@@ -28,7 +28,7 @@ class LiveEarlyActivity(LiveJob):
 
     def changes(self, clicks: DataFrame) -> DataFrame:
         """The new early clicks."""
-        return early_features.early_clicks(clicks)
+        return early_features.early_clicks(clicks).drop("received_at")
 
     def process(self, changed: DataFrame, batch: int) -> None:
         """Upsert the enrolments that the batch touches."""
@@ -58,7 +58,7 @@ class LiveRiskScores(LiveEarlyActivity):
     def changes(self, clicks: DataFrame, submissions: DataFrame) -> DataFrame:
         """The new early clicks and submissions."""
         handed_in = early_features.early_submissions(submissions, self.tables.assessments)
-        return stack([early_features.early_clicks(clicks), handed_in])
+        return stack([super().changes(clicks), handed_in])
 
     def process(self, changed: DataFrame, batch: int) -> None:
         """Merge the batch, and rescore."""
