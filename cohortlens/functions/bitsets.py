@@ -4,12 +4,16 @@ A bit set has a fixed width and merges with ``bit_or``, so it is combined before
 stays in generated code and is allowed in streaming aggregates, unlike ``count_distinct``.
 """
 
+import json
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from cohortlens.functions.numeric import add_up
 
 WORD_BITS = 64
+_BYTE_BITS = 8
 
 
 def bit_set(position: Column) -> Column:
@@ -22,6 +26,22 @@ def set_size(word: Column) -> Column:
     return F.coalesce(F.bit_count(word), F.lit(0)).cast("bigint")
 
 
+def set_members(word: Column, names: Sequence[str]) -> Column:
+    """The ``names`` at the positions in a bit set, in their order; none for null.
+
+    Each byte is looked up in a table. A ``filter`` would take the whole step out of generated code.
+    """
+    members = []
+    for start in range(0, len(names) or 1, _BYTE_BITS):
+        subsets = [[]]
+        for name in names[start : start + _BYTE_BITS]:
+            subsets += [[*subset, name] for subset in subsets]
+        table = F.from_json(F.lit(json.dumps(subsets)), "array<array<string>>")
+        byte = F.shiftright(F.zeroifnull(word), start).bitwiseAND(len(subsets) - 1)
+        members.append(F.get(table, byte.cast("int")))
+    return F.concat(*members)
+
+
 def count_distinct_below(value: Column, limit: int) -> Column:
     """Aggregate: the number of distinct values, all of which must lie in ``0..limit - 1``."""
     return add_up(

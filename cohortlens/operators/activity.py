@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortlens.domain import COURSE, ENROLMENT
-from cohortlens.functions.bitsets import WORD_BITS, bit_set, set_size
+from cohortlens.functions.bitsets import WORD_BITS, bit_set, set_members, set_size
 from cohortlens.functions.numeric import nan_to_null
 from cohortlens.operators.joins import broadcast_if_small, lookup
 
@@ -48,8 +48,7 @@ def with_activity_types(clicks: DataFrame, sites: DataFrame) -> TypedClicks:
     ascending = F.lit(names).cast("array<string>")
     position = (F.array_position(ascending, F.col("activity_type")) - 1).cast("int")
     seen = bit_set(F.col("activity"))
-    seen_names = F.filter(ascending, lambda _, index: F.getbit(seen, index) == 1)
-    return TypedClicks(joined(position), set_size(seen), seen_names)
+    return TypedClicks(joined(position), set_size(seen), set_members(seen, names))
 
 
 def course_submissions(submissions: DataFrame, assessments: DataFrame) -> DataFrame:

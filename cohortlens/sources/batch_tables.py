@@ -13,7 +13,7 @@ from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import IntegralType, StructType
 
 from cohortlens.runtime import files
 
@@ -87,7 +87,7 @@ class AppendTable:
         parts = list(manifest["parts"])
         if touching is not None:
             given = [at for at, name in enumerate(self.partition_by) if name in touching.columns]
-            labels = F.array(*(_label(self.partition_by[at]) for at in given))
+            labels = F.array(*(_label(touching, self.partition_by[at]) for at in given))
             wanted = {tuple(row[0]) for row in touching.select(labels).distinct().collect()}
             parts = [part for part in parts if tuple(part.split("_")[at] for at in given) in wanted]
         return self._current(manifest, parts).drop(_BATCH)
@@ -128,7 +128,7 @@ class AppendTable:
     def _store(self, rows: DataFrame, batch: int) -> dict[str, str]:
         """Write the rows to a new place, and return the folder of each partition that got any."""
         name = f"{batch}-{uuid.uuid4().hex[:12]}"
-        part = F.concat_ws("_", *map(_label, self.partition_by), F.lit("rows"))
+        part = F.concat_ws("_", *(_label(rows, by) for by in self.partition_by), F.lit("rows"))
         placed = self._dealt_to_writers(rows).withColumn(_PART, part)
         placed.write.partitionBy(_PART).parquet(f"{self.path}/data/{name}")
         folders = {
@@ -166,6 +166,7 @@ class UpsertTable(AppendTable):
 
     The partition columns must be part of the key. A write costs only the changed rows, and reading
     shuffles nothing while the changes since the last compaction are small enough to broadcast.
+    Beyond that, it shuffles only the partitions that have such changes.
     """
 
     def __init__(self, spark: SparkSession, path: str, key: Sequence[str], *layout, **options):
@@ -181,17 +182,22 @@ class UpsertTable(AppendTable):
         self.write(rows, batch)
 
     def _current(self, manifest: dict, parts: Collection[str]) -> DataFrame:
-        versions = super()._current(manifest, parts)
-        later = [name for part in parts for name in manifest["parts"][part][1:]]
-        if not later:
-            return versions
+        revised = [part for part in parts if len(manifest["parts"][part]) > 1]
+        if not revised:
+            return super()._current(manifest, parts)
+        versions = super()._current(manifest, revised)
+        later = [name for part in revised for name in manifest["parts"][part][1:]]
         superseded = [F.col(f"newer.{name}") == F.col(f"row.{name}") for name in self.key]
         superseded.append(F.col(f"newer.{_BATCH}") > F.col(f"row.{_BATCH}"))
         changes = self._scan(manifest, later).alias("newer")
-        return versions.alias("row").join(changes, superseded, "left_anti")
+        latest = versions.alias("row").join(changes, superseded, "left_anti")
+        settled = [part for part in parts if len(manifest["parts"][part]) == 1]
+        return latest.union(super()._current(manifest, settled)) if settled else latest
 
 
-def _label(column: str) -> Column:
+def _label(rows: DataFrame, column: str) -> Column:
     """A value as part of a folder name. Values that come out alike merely share a partition."""
-    text = F.substring(F.upper(F.coalesce(F.col(column).cast("string"), F.lit(""))), 1, 40)
-    return F.regexp_replace(text, "[^0-9A-Z]", "-")
+    text = F.coalesce(F.col(column).cast("string"), F.lit(""))
+    if isinstance(rows.schema[column].dataType, IntegralType):
+        return text
+    return F.regexp_replace(F.substring(F.upper(text), 1, 40), "[^0-9A-Z]", "-")
