@@ -1,7 +1,8 @@
-"""Gradient-boosted trees under log loss, fitted by Spark ML and kept as a table of nodes.
+"""Gradient-boosted trees under log loss, kept as a table of nodes.
 
-Every tree is fitted to the errors that all earlier ones leave. Spark bins the features once and
-keeps them cached; only each row's running prediction is checkpointed to shared storage.
+Every tree is fitted to the errors that all earlier ones leave. Spark ML fits small tables. Large
+ones are summed as packed rows, which gives the same trees until rounding decides between two
+equally good splits in Spark ML.
 """
 
 import math
@@ -16,12 +17,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortlens.domain import ENROLMENT, SEED
+from cohortlens.operators.packed_boosting import boosted_nodes
 from cohortlens.operators.trees import MAX_DEPTH, ROOT, Node, TreeEnsemble, feature_array
 from cohortlens.runtime.concurrency import Allowance
 from cohortlens.runtime.scratch import enable_checkpoints, scratch_scope
 
 _TREE_ROWS_OF_ONE_TASK = 50_000
 _MAX_ROWS_PER_TASK = 1_000_000
+# A pass over packed rows costs less per row than one of Spark ML, but takes longer to start.
+_ROWS_WORTH_PACKING = 150_000
 # The greatest second derivative of the log loss, per unit of a row's weight.
 _MAX_CURVATURE = 0.25
 # Fits with this many rows in all have a task for every core. More of them at once would only
@@ -51,6 +55,11 @@ class BoostingSettings:
         if not 1 <= self.max_depth <= MAX_DEPTH:
             raise ValueError(f"max_depth must lie between 1 and {MAX_DEPTH}")
 
+    @property
+    def least_leaf_weight(self) -> float:
+        """The class weight that each side of a split must have."""
+        return self.min_child_weight / _MAX_CURVATURE
+
 
 def training_vectors(
     training: DataFrame, features: Sequence[str], count: int, trees_at_once: int = 1
@@ -78,9 +87,22 @@ def fit_boosted_trees(
     count, weight = training.agg(F.count("*"), F.round(F.sum("class_weight"), 3)).first()
     if count == 0:
         return TreeEnsemble(tuple(features), ())
-    least_share = settings.min_child_weight / _MAX_CURVATURE / weight
+    enable_checkpoints(training.sparkSession)
+    # Without this cut, each of the fit's thousands of stages would carry the whole feature plan.
+    vectors = training_vectors(training, features, count).checkpoint()
+    cores = training.sparkSession.sparkContext.defaultParallelism
+    with _cached_rows.take(count, limit=cores * _CACHED_ROWS_PER_CORE):
+        if count > _ROWS_WORTH_PACKING:
+            nodes = boosted_nodes(vectors, settings)
+        else:
+            nodes = _saved_nodes(training.sparkSession, _learner(settings, weight).fit(vectors))
+    return TreeEnsemble(tuple(features), tuple(sorted(nodes)))
+
+
+def _learner(settings: BoostingSettings, weight: float) -> GBTClassifier:
+    least_share = settings.least_leaf_weight / weight
     can_split = least_share < 0.5
-    learner = GBTClassifier(
+    return GBTClassifier(
         labelCol="target",
         weightCol="class_weight",
         maxIter=settings.trees,
@@ -91,14 +113,6 @@ def fit_boosted_trees(
         featureSubsetStrategy=str(float(settings.feature_share)),
         seed=settings.seed,
     )
-    enable_checkpoints(training.sparkSession)
-    # Without this cut, each of the fit's thousands of stages would carry the whole feature plan.
-    vectors = training_vectors(training, features, count).checkpoint()
-    cores = training.sparkSession.sparkContext.defaultParallelism
-    with _cached_rows.take(count, limit=cores * _CACHED_ROWS_PER_CORE):
-        model = learner.fit(vectors)
-    nodes = _saved_nodes(training.sparkSession, model)
-    return TreeEnsemble(tuple(features), tuple(sorted(nodes)))
 
 
 @contextmanager
