@@ -93,7 +93,7 @@ def fit_boosted_trees(
     cores = training.sparkSession.sparkContext.defaultParallelism
     with _cached_rows.take(count, limit=cores * _CACHED_ROWS_PER_CORE):
         if count > _ROWS_WORTH_PACKING:
-            nodes = boosted_nodes(vectors, settings)
+            nodes = boosted_nodes(vectors, settings, lambda: cores * count / _cached_rows.taken)
         else:
             nodes = _saved_nodes(training.sparkSession, _learner(settings, weight).fit(vectors))
     return TreeEnsemble(tuple(features), tuple(sorted(nodes)))

@@ -4,6 +4,7 @@ Each level of a tree is one Spark job that sums cached blocks of packed rows. On
 child of a split is summed; the other has what that leaves of their parent's sums.
 """
 
+import math
 import pickle
 from collections.abc import Callable, Iterator, Sequence
 from functools import partial
@@ -47,8 +48,13 @@ _TASKS_MERGED_AT_ONCE = 64
 _IDS_PER_PARTITION = 2**33
 
 
-def boosted_nodes(vectors: DataFrame, settings: "BoostingSettings") -> list[Node]:
-    """The nodes of all trees, for at least 25,000 checkpointed training vectors."""
+def boosted_nodes(
+    vectors: DataFrame, settings: "BoostingSettings", own_cores: Callable[[], float]
+) -> list[Node]:
+    """The nodes of all trees, for at least 25,000 checkpointed training vectors.
+
+    ``own_cores`` tells how many cores other fits now leave to this one. It changes no result.
+    """
     totals = F.count("*").alias("rows"), F.sum("class_weight").cast("double").alias("weight")
     partitions = sorted(vectors.groupBy(F.spark_partition_id()).agg(*totals).collect())
     thresholds = _thresholds(vectors, partitions, settings.seed)
@@ -58,8 +64,10 @@ def boosted_nodes(vectors: DataFrame, settings: "BoostingSettings") -> list[Node
     try:
         for number in range(settings.trees):
             if number % _TREES_PER_CACHE == 0:
-                afresh = number % _TREES_PER_LINEAGE == 0
-                earlier, new = (start, trees) if afresh else (cached[-1], trees[-_TREES_PER_CACHE:])
+                if number % _TREES_PER_LINEAGE == 0:
+                    earlier, new = _for_cores(start, own_cores()), trees
+                else:
+                    earlier, new = cached[-1], trees[-_TREES_PER_CACHE:]
                 blocks = earlier.map(partial(advance, tuple(new), _TREES_PER_LINEAGE))
                 cached.append(blocks.persist(StorageLevel.MEMORY_AND_DISK_DESER))
             latest = trees[number - number % _TREES_PER_CACHE :]
@@ -141,6 +149,12 @@ def _gathered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
         yield pa.Table.from_batches(waiting)
 
 
+def _for_cores(blocks: RDD, cores: float) -> RDD:
+    """The blocks in about one task a core. More would only add the cost of starting them."""
+    partitions = blocks.getNumPartitions()
+    return blocks.coalesce(math.ceil(partitions / math.ceil(partitions / math.ceil(cores))))
+
+
 def _sums(blocks: RDD, *request: object) -> np.ndarray:
     """The total of :func:`bin_sums` over all blocks."""
     sums = blocks.mapPartitions(partial(bin_sums, *request))

@@ -36,6 +36,11 @@ class Allowance:
         self._taken = 0
         self._returned = threading.Condition()
 
+    @property
+    def taken(self) -> int:
+        """What all actions hold at this moment."""
+        return self._taken
+
     @contextmanager
     def take(self, amount: int, limit: int) -> Iterator[None]:
         """Wait until others hold less than ``limit``, then hold any ``amount`` for the block."""

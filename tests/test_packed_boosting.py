@@ -93,3 +93,17 @@ def test_sums_per_bin_do_not_depend_on_how_the_rows_are_divided(monkeypatch):
     expected = [[np.bincount(own, counted * by, 32) for own in bins] for by in (1, targets - 0.5)]
     assert sums(1) == pytest.approx(np.array(expected), abs=1e-9)
     assert sums(1).tolist() == sums(7).tolist()
+
+
+def test_a_fit_beside_others_gets_the_same_trees_from_fewer_tasks(spark, training, monkeypatch):
+    monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", 4)
+
+    def fit(other_rows):
+        with monkeypatch.context() as patch, boosting._cached_rows.take(other_rows, limit=1):
+            patch.setattr(packed_boosting, "_sums", passes := Mock(wraps=packed_boosting._sums))
+            model = fit_boosted_trees(training, FEATURES, replace(SETTINGS, trees=2))
+        return model, {call.args[0].getNumPartitions() for call in passes.call_args_list}
+
+    alone, tasks = fit(other_rows=0)
+    assert tasks == {4}
+    assert fit(other_rows=4 * ROWS) == (alone, {1})
