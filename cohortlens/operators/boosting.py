@@ -31,6 +31,8 @@ _MAX_CURVATURE = 0.25
 # Fits with this many rows in all have a task for every core. More of them at once would only
 # push each other's binned rows out of memory, to be read from disk in every pass.
 _CACHED_ROWS_PER_CORE = _MAX_ROWS_PER_TASK
+# So many packed rows take about the memory of one that Spark ML has binned.
+_PACKED_ROWS_PER_ROW = 4
 
 _cached_rows = Allowance()
 
@@ -91,9 +93,11 @@ def fit_boosted_trees(
     # Without this cut, each of the fit's thousands of stages would carry the whole feature plan.
     vectors = training_vectors(training, features, count).checkpoint()
     cores = training.sparkSession.sparkContext.defaultParallelism
-    with _cached_rows.take(count, limit=cores * _CACHED_ROWS_PER_CORE):
-        if count > _ROWS_WORTH_PACKING:
-            nodes = boosted_nodes(vectors, settings, lambda: cores * count / _cached_rows.taken)
+    packed = count > _ROWS_WORTH_PACKING
+    room = math.ceil(count / _PACKED_ROWS_PER_ROW) if packed else count
+    with _cached_rows.take(room, limit=cores * _CACHED_ROWS_PER_CORE):
+        if packed:
+            nodes = boosted_nodes(vectors, settings, lambda: cores * room / _cached_rows.taken)
         else:
             nodes = _saved_nodes(training.sparkSession, _learner(settings, weight).fit(vectors))
     return TreeEnsemble(tuple(features), tuple(sorted(nodes)))

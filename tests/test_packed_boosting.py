@@ -1,6 +1,8 @@
 """Boosting over packed rows gives the trees of Spark ML, on rows built here."""
 
 from dataclasses import replace
+from functools import partial
+from threading import Barrier
 from unittest.mock import Mock
 
 import numpy as np
@@ -11,6 +13,7 @@ from pyspark.sql import functions as F
 from cohortlens.operators import boosting, packed_boosting, packed_rows
 from cohortlens.operators.boosting import BoostingSettings, fit_boosted_trees
 from cohortlens.operators.trees import ROOT
+from cohortlens.runtime.concurrency import run_together
 from cohortlens.runtime.scratch import materialize
 
 FEATURES = ("wide", "coarse", "flag", "noise", "sparse", "constant", "zero")
@@ -107,3 +110,17 @@ def test_a_fit_beside_others_gets_the_same_trees_from_fewer_tasks(spark, trainin
     alone, tasks = fit(other_rows=0)
     assert tasks == {4}
     assert fit(other_rows=4 * ROWS) == (alone, {1})
+
+
+def test_several_packed_fits_have_room_where_one_unpacked_fit_has(spark, training, monkeypatch):
+    all_running = Barrier(3, timeout=120)
+
+    def meet(*_):
+        all_running.wait()
+        return []
+
+    monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", 1)
+    monkeypatch.setattr(boosting, "_CACHED_ROWS_PER_CORE", ROWS)
+    monkeypatch.setattr(boosting, "boosted_nodes", fits := Mock(wraps=meet))
+    run_together(spark, [partial(fit_boosted_trees, training, FEATURES, SETTINGS)] * 3)
+    assert len(fits.call_args_list) == 3
