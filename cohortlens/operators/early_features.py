@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from cohortlens.domain import CUTOFF_DAY, DAYS_PER_WEEK, ENROLMENT
 from cohortlens.functions import encoding
-from cohortlens.functions.bitsets import count_distinct_below
+from cohortlens.functions.bitsets import WORD_BITS, bit_set, count_distinct_below, set_size
 from cohortlens.functions.numeric import add_up
 from cohortlens.functions.weeks import week_of
 from cohortlens.operators.activity import course_submissions, with_activity_types
@@ -264,19 +264,25 @@ def _activity_events(
 ) -> tuple[DataFrame, list[Column]]:
     """The rows to group by enrolment, and the aggregates that give the activity features.
 
-    Sites are counted through one extra row per distinct enrolment and site, so that no account's
-    sites have to fit into one set.
+    Sites are counted through extra rows, so that no account's sites have to fit into one set.
     """
     early = early_clicks(clicks, cutoff_day)
     typed = with_activity_types(early, sites)
-    visits = early.select(*ENROLMENT, F.col("id_site").alias("visited_site")).distinct()
-    return stack([typed.rows, visits]), [
+    return stack([typed.rows, _visits(early)]), [
         *_click_measures(cutoff_day),
         typed.type_count.alias("activity_diversity_w6"),
-        F.count("visited_site").alias("num_sessions_w6"),
+        F.coalesce(F.sum("visited_sites"), F.lit(0)).alias("num_sessions_w6"),
     ]
 
 
+def _visits(clicks: DataFrame) -> DataFrame:
+    """Each enrolment's number of ``visited_sites``, in a row for every 64 neighbouring ids."""
+    position = F.pmod("id_site", F.lit(WORD_BITS))
+    neighbours = clicks.groupBy(*ENROLMENT, F.col("id_site") - position)
+    visited = set_size(bit_set(position.cast("int"))).alias("visited_sites")
+    return neighbours.agg(visited).select(*ENROLMENT, "visited_sites")
+
+
 def _click_measures(cutoff_day: int) -> list[Column]:
     first_day, last_day = F.min("date_clicked"), F.max("date_clicked")
     return [

@@ -85,3 +85,10 @@ def test_risk_features_know_nothing_of_the_future(odd):
     in_hindsight = features(odd.enrolments, odd.registrations, odd.clicks, odd.submissions)
     assert len(early_features.RISK_FEATURES) == 38
     assert_same_rows(as_of_cutoff, in_hindsight)
+
+
+def test_neighbouring_sites_are_counted_in_one_row(spark, activity):
+    ids = [*range(128), -1, -64, -65, 2**31 - 1, -(2**31)]
+    clicks = table(spark, "student_vle", [(*KEY, site, day, 1) for site in ids for day in (0, 9)])
+    assert early_features.early_activity(clicks, activity[1]).first().num_sessions_w6 == len(ids)
+    assert early_features._visits(clicks).count() == 6
